@@ -1,0 +1,51 @@
+"""A seeded, distributed generator of sensor readings.
+
+Each sensor performs a random walk: it starts at 60 + 20·N(0,1) and adds
+N(0,1) before every reading, one reading per tick.  The Gaussian draws come
+from a hash of (seed, sensor, tick), so the output does not depend on how
+Spark partitions the work, and the walk is a running sum per sensor.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def _uniform(seed: int, *cols) -> F.Column:
+    # xxhash64 of the inputs mapped to (0, 1).
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def _gaussian(seed: int, *cols) -> F.Column:
+    # Box-Muller transform of two hashed uniforms.
+    u1 = _uniform(seed, F.lit(1), *cols)
+    u2 = _uniform(seed, F.lit(2), *cols)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 100,
+                      start_epoch: int = 1_547_718_199, tick_ms: int = 500,
+                      seed: int = 0) -> DataFrame:
+    """``sensors * ticks`` readings of ``sensor_1`` .. ``sensor_N``.
+
+    Columns: id, timestamp (epoch seconds), temperature, event_time (precise
+    timestamp of the tick) and seq (tick-major arrival order).
+    """
+    base = spark.range(sensors * ticks).select(
+        (F.col("id") % sensors + 1).alias("n"), (F.col("id") / sensors).cast("long").alias("tick"))
+    step = _gaussian(seed, F.col("n"), F.col("tick"))
+    start = F.lit(60.0) + F.lit(20.0) * _gaussian(seed, F.col("n"), F.lit(-1))
+    walk = F.sum(step).over(Window.partitionBy("n").orderBy("tick")
+                            .rowsBetween(Window.unboundedPreceding, 0))
+    millis = F.lit(start_epoch * 1000) + F.col("tick") * F.lit(tick_ms)
+    return base.select(
+        F.concat(F.lit("sensor_"), F.col("n").cast("string")).alias("id"),
+        F.floor(millis / 1000).alias("timestamp"),
+        (start + walk).alias("temperature"),
+        F.timestamp_millis(millis).alias("event_time"),
+        (F.col("tick") * sensors + F.col("n") - 1).alias("seq"),
+    )
