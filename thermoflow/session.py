@@ -21,40 +21,27 @@ SESSION_SETTINGS = {
 }
 
 
-_SHIPPED: set[str] = set()
+def ship_package() -> None:
+    """Make this package's functions usable by the session's Python workers.
 
+    Operators that run Python on executors (per-task maps, stateful stream
+    processors, store writers) pickle their functions; registering the
+    package with cloudpickle sends their code by value, so workers need not
+    have the package installed."""
+    from pyspark import cloudpickle
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    import thermoflow
 
-    Operators that run Python on executors (per-task maps, stateful stream
-    processors, store writers) pickle functions by module reference, so the
-    package is zipped once per application and added with ``addPyFile``."""
     try:
-        sc = spark.sparkContext
-    except Exception:
-        return
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    import zipfile
-
-    root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="thermoflow-pkg-"), "thermoflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, names in os.walk(root):
-            for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("thermoflow", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+        cloudpickle.register_pickle_by_value(thermoflow)
+    except ValueError:
+        pass
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to a session created elsewhere, and ship the
     package to its Python workers."""
-    ship_package(spark)
+    ship_package()
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             try:
