@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.parsing import (
-    line_fields, line_reason, parsed_id, parsed_temperature, parsed_timestamp, strict_timestamp,
+    DOUBLE_NUMERAL, FIELD_PADDING, TIMESTAMP_MAX, WHOLE_NUMBER, line_fields, parsed_id,
+    parsed_temperature, strict_timestamp,
 )
 from thermoflow.functions.text import reading_text
 
@@ -19,17 +20,29 @@ def classify_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Every message with its parsed fields and ``reason`` (null when valid).
 
     Keeps the input's other columns (such as seq and arrived_at) unchanged.
+    The parse runs in stages (split once, strip once, cast once); the
+    optimizer keeps the stages apart because each result is used several
+    times, so no line is split more than once.
     """
-    fields = line_fields(F.col(line_col))
-    ts = parsed_timestamp(fields)
-    temp = parsed_temperature(fields)
-    return feed.select(
+    line = F.col(line_col)
+    split = feed.select("*", line_fields(line).alias("_fields"))
+    fields = F.col("_fields")
+    stripped = split.select(
+        "*", F.size(fields).alias("_nfields"), parsed_id(fields).alias("id"),
+        F.btrim(F.get(fields, 1), F.lit(FIELD_PADDING)).alias("_ts_text"),
+        F.btrim(F.get(fields, 2), F.lit(FIELD_PADDING)).alias("_temp_text"))
+    ts_text, temp_text = F.col("_ts_text"), F.col("_temp_text")
+    whole = F.when(ts_text.rlike(WHOLE_NUMBER), ts_text.try_cast("bigint"))
+    typed = stripped.select(
         "*",
-        parsed_id(fields).alias("id"),
-        ts.alias("timestamp"),
-        temp.alias("temperature"),
-        line_reason(F.col(line_col), ts, temp).alias("reason"),
-    )
+        F.when(whole.between(0, TIMESTAMP_MAX), whole).alias("timestamp"),
+        F.when(temp_text.rlike(DOUBLE_NUMERAL), temp_text.try_cast("double")).alias("temperature"))
+    reason = (F.when(line.isNull(), F.lit("null_line"))
+              .when(F.col("_nfields") < 3, F.lit("too_few_fields"))
+              .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
+              .when(F.col("temperature").isNull(), F.lit("bad_temperature")))
+    return (typed.withColumn("reason", reason)
+            .drop("_fields", "_nfields", "_ts_text", "_temp_text"))
 
 
 def parse_readings(feed: DataFrame, line_col: str = "line", keep=("seq", "arrived_at")) -> DataFrame:
