@@ -109,3 +109,48 @@ def test_upsert_and_hash_batches(spark, small_tables, feed_parts, tmp_path):
     got = streams.stream_hash_write(spark, feed_parts, output_dir=str(tmp_path / "h"), max_files=1)
     assert _norm(got, ["field", "value"]) == _norm(batch.latest_temperature_hash(spark, small_tables),
                                                    ["field", "value"])
+
+
+def test_stream_forms_of_live_jobs(spark, small_tables, feed_parts, tmp_path):
+    cols = ["seq", "id", "temperature"]
+    got = streams.table_api_sensor_filter(spark, feed_parts, output_dir=str(tmp_path / "t"), max_files=1)
+    assert _norm(got, cols) == _norm(batch.table_api_sensor_filter(spark, small_tables), cols)
+    cols = ["seq", "id", "previous", "temperature", "message"]
+    got = streams.sensor_alert_job(spark, feed_parts, output_dir=str(tmp_path / "a"), max_files=1)
+    assert _norm(got, cols) == _norm(batch.sensor_alert_job(spark, small_tables), cols)
+    cols = ["id", "window_start", "window_end", "seq", "timestamp", "temperature"]
+    got = streams.arrival_window_min_job(spark, feed_parts, output_dir=str(tmp_path / "w"), max_files=1)
+    assert _norm(got, cols) == _norm(batch.arrival_window_min_job(spark, small_tables), cols)
+
+
+def test_stream_window_firings(spark, small_tables, feed_parts, tmp_path):
+    cols = ["id", "window_start", "window_end", "firing", "timestamp", "temperature", "seq"]
+    out = str(tmp_path / "e")
+    got = streams.event_window_min_job(spark, feed_parts, output_dir=out, max_files=1)
+    assert _norm(got, cols) == _norm(batch.event_window_min_job(spark, small_tables), cols)
+    from thermoflow.streaming import jobs
+
+    side = jobs.too_late_result(spark, os.path.join(out, "state"))
+    cols = ["seq", "id", "timestamp", "temperature"]
+    assert _norm(side, cols) == _norm(batch.too_late_rows(spark, small_tables), cols)
+
+
+def test_stream_window_firings_one_row_per_batch(spark, tmp_path):
+    # The late-data example: one sensor, one row per file, so one per batch.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    rows = [(1, 1, 30), (2, 5, 20), (3, 7, 20), (4, 15, 40), (5, 14, 25), (6, 16, 41),
+            (7, 3, 10), (8, 4, 50), (9, 26, 42), (10, 2, 5), (11, 6, 4)]
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    stamp = time.time() - 1000
+    for i, (seq, ts, t) in enumerate(rows):
+        path = str(folder / f"sensor_feed-{i:03d}.parquet")
+        pq.write_table(pa.table({"seq": [seq], "arrived_at": [dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)],
+                                 "line": [f"s, {ts}, {t}"]}), path)
+        os.utime(path, (stamp + i, stamp + i))
+    got = streams.event_window_min_job(spark, str(folder), output_dir=str(tmp_path / "o"), max_files=1)
+    fires = sorted((r["window_start"], r["firing"], r["timestamp"], r["temperature"]) for r in got.collect())
+    assert fires == [(0, 1, 5, 20.0), (0, 2, 3, 10.0), (0, 3, 3, 10.0), (15, 1, 15, 40.0)]

@@ -234,3 +234,62 @@ def resumable_index_load(spark: SparkSession, tables_dir: str, output_dir: str |
     written = _to_table(spark, docs, out, timeout)
     return index_sink.index_documents(
         written.withColumn("seq", F.col("doc_id")), with_ids=True, order="seq")
+
+
+def table_api_sensor_filter(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+    """Relational select and filter on the reading stream: id and
+    temperature of sensor_6, appended as readings arrive."""
+    out = _out(spark, output_dir, "table_api_sensor_filter")
+    query = rd.table_query(_readings(spark, tables_dir, max_files), "id, temperature", "id = 'sensor_6'")
+    return _to_table(spark, query, out, timeout)
+
+
+def sensor_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     max_files: int | None = None, timeout: float | None = None,
+                     threshold: float = 10.0, print_label: str | None = None) -> DataFrame:
+    """Jump alerts on the reading stream (difference above ``threshold``
+    from the sensor's previous reading).  With ``print_label`` every reading
+    is also printed under that label by a second query on the same source."""
+    out = _out(spark, output_dir, "sensor_alert_job")
+    readings = _readings(spark, tables_dir, max_files)
+    if print_label:
+        from thermoflow.sinks.console import print_stream
+
+        printer = print_stream(readings.select("id", "timestamp", "temperature"), print_label,
+                               os.path.join(out, "print-checkpoint"), {"availableNow": True})
+        jobs.run(printer, timeout)
+    return _to_table(spark, jobs.stream_sensor_alerts(readings, threshold), out, timeout)
+
+
+def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                           max_files: int | None = None, timeout: float | None = None,
+                           size: str = "15 seconds") -> DataFrame:
+    """Coldest reading per sensor in each window of arrival time, on the
+    reading stream; windows are emitted once the arrival clock passes their
+    end, and those still open at input end are included."""
+    out = _out(spark, output_dir, "arrival_window_min_job")
+    readings = _readings(spark, tables_dir, max_files).select(
+        "seq", "arrived_at", "id", "timestamp", "temperature")
+    root = os.path.join(out, "state")
+    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.arrival_window_batches(root, size)), timeout)
+    return jobs.arrival_window_result(spark, root)
+
+
+def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         max_files: int | None = None, timeout: float | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Coldest reading per sensor and 15 s event-time window on the reading
+    stream, with a 1 s watermark delay and 10 s lateness: each window fires
+    when the watermark passes its end and again for every late row;
+    too-late rows go to the side output (``<output_dir>/state/side``).
+    Progress is checkpointed, so a restart neither loses nor repeats a
+    firing.  Returns the firings, with windows still open at input end
+    fired as a bounded input would fire them."""
+    out = _out(spark, output_dir, "event_window_min_job")
+    readings = _readings(spark, tables_dir, max_files).select("seq", "id", "timestamp", "temperature")
+    root = os.path.join(out, "state")
+    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"), trigger=trigger,
+                        foreach_batch=jobs.window_firing_batches(root)), timeout)
+    return jobs.window_firing_result(spark, root)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -249,3 +249,173 @@ def marker_watermark_batches(root: str, marker: str = "sensor_1"):
         tables.write_version(spark.createDataFrame([(seen,)], PROGRESS),
                              os.path.join(root, "progress"), batch_id)
     return write
+
+
+ARRIVAL_WINDOWS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("best", T.StructType([
+        T.StructField("temperature", T.DoubleType()), T.StructField("seq", T.LongType()),
+        T.StructField("timestamp", T.LongType())])),
+])
+ARRIVAL_PROGRESS = T.StructType([T.StructField("seen", T.TimestampType(), True)])
+
+
+def arrival_window_batches(root: str, size: str = "15 seconds", clock: str = "arrived_at"):
+    """foreachBatch writer for coldest readings per window of arrival time.
+
+    Arrival time never goes back, so every reading counts.  Each batch
+    merges its per-window minima into the open windows and emits the
+    windows whose end the latest arrival has passed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.groupBy("id", F.window(clock, size).alias("_w")).agg(
+            F.min(F.struct("temperature", "seq", "timestamp")).alias("best")).select(
+            "id", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "best")
+        opened = tables.read_before(spark, os.path.join(root, "open"), batch_id, ARRIVAL_WINDOWS)
+        merged = fresh if opened is None else fresh.unionByName(opened)
+        merged = merged.groupBy("id", "window_start", "window_end").agg(
+            F.min("best").alias("best")).persist()
+        try:
+            before = tables.read_before(spark, os.path.join(root, "progress"), batch_id, ARRIVAL_PROGRESS)
+            carried = None if before is None else before.first()["seen"]
+            seen = batch.agg(F.max(clock).alias("seen")).first()["seen"]
+            seen = seen if carried is None else (carried if seen is None else max(seen, carried))
+            closed = F.lit(False) if seen is None else (F.col("window_end") <= F.lit(seen))
+            tables.write_version(merged.filter(closed), os.path.join(root, "emitted"), batch_id)
+            tables.write_version(merged.filter(~closed), os.path.join(root, "open"), batch_id)
+            tables.write_version(spark.createDataFrame([(seen,)], ARRIVAL_PROGRESS),
+                                 os.path.join(root, "progress"), batch_id)
+        finally:
+            merged.unpersist()
+    return write
+
+
+def arrival_window_result(spark: SparkSession, root: str, include_open: bool = True) -> DataFrame:
+    rows = spark.read.schema(ARRIVAL_WINDOWS).parquet(os.path.join(root, "emitted", "v=*"))
+    if include_open:
+        opened = tables.read_latest(spark, os.path.join(root, "open"), ARRIVAL_WINDOWS)
+        if opened is not None:
+            rows = rows.unionByName(opened)
+    return rows.select("id", "window_start", "window_end", F.col("best.seq").alias("seq"),
+                       F.col("best.timestamp").alias("timestamp"),
+                       F.col("best.temperature").alias("temperature"))
+
+
+def stream_sensor_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Jump alerts above ``threshold`` as readings arrive; a sensor's first
+    reading is silent."""
+    return stream_jump_alerts(readings, threshold, inclusive=False, initial=None).select(
+        "seq", "id", "previous", "temperature", "message")
+
+
+BEST = T.StructType([T.StructField("temperature", T.DoubleType()), T.StructField("seq", T.LongType()),
+                     T.StructField("timestamp", T.LongType())])
+FIRING_WINDOWS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("window_start", T.LongType()),
+    T.StructField("on_best", BEST), T.StructField("on_count", T.LongType()),
+    T.StructField("late_best", BEST), T.StructField("fired", T.LongType()),
+    T.StructField("closed", T.BooleanType()),
+])
+FIRING_SCHEMA = ("id string, window_start long, window_end long, firing int, timestamp long, "
+                 "temperature double, seq long")
+
+
+def _firing_rows(df: DataFrame, best: str, firing, size: int) -> DataFrame:
+    return df.select("id", "window_start", (F.col("window_start") + F.lit(size)).alias("window_end"),
+                     firing.cast("int").alias("firing"), F.col(best)["timestamp"].alias("timestamp"),
+                     F.col(best)["temperature"].alias("temperature"), F.col(best)["seq"].alias("seq"))
+
+
+def window_firing_batches(root: str, size: int = WINDOW_SECONDS, delay: int = 1, lateness: int = 10):
+    """foreachBatch writer for the windowed job with allowed lateness.
+
+    Per batch: stamp rows with the watermark before each (carried across
+    batches), send too-late rows to the side output, fold on-time rows into
+    their window, fire a window once when the watermark passes its end (over
+    its on-time rows), and fire it again for every late row (over all rows
+    accepted so far).  Windows whose lateness has expired leave the state."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = _carried(spark, root, batch_id)
+        stamped = wmk.with_status(_stamp_batch(batch, F.col("timestamp"), carried, delay),
+                                  size, lateness).persist()
+        try:
+            best = F.struct("temperature", "seq", "timestamp")
+            seen = batch.agg(F.max("timestamp").alias("seen")).first()["seen"]
+            seen = seen if carried is None else (carried if seen is None else max(seen, carried))
+            wm = None if seen is None else seen - delay
+
+            on = stamped.filter(F.col("status") == "on_time").groupBy("id", "window_start").agg(
+                F.min(best).alias("b_on"), F.count(F.lit(1)).alias("b_n"))
+            late = stamped.filter(F.col("status") == "late")
+            late_keys = late.select("id", "window_start").distinct()
+            prev = tables.read_before(spark, os.path.join(root, "windows"), batch_id, FIRING_WINDOWS)
+            if prev is None:
+                prev = spark.createDataFrame([], FIRING_WINDOWS)
+            touched = on.join(late_keys, ["id", "window_start"], "full")
+            state = (prev.join(touched, ["id", "window_start"], "full")
+                     .select("id", "window_start",
+                             F.least("on_best", "b_on").alias("on_best"),
+                             (F.coalesce("on_count", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("on_count"),
+                             "late_best", F.coalesce("fired", F.lit(0)).alias("fired"),
+                             F.coalesce("closed", F.lit(False)).alias("closed")))
+            end = F.col("window_start") + F.lit(size)
+            crossing = (F.lit(False) if wm is None else (~F.col("closed") & (F.lit(wm) >= end)))
+            state = state.withColumn("_fire_now", crossing & (F.col("on_count") > 0)).persist()
+            on_time_firings = _firing_rows(state.filter("_fire_now"), "on_best",
+                                           F.col("fired") + 1, size)
+
+            base = state.select("id", "window_start", "on_best", "late_best",
+                                (F.col("fired") + F.col("_fire_now").cast("long")).alias("_base"))
+            lw = Window.partitionBy("id", "window_start").orderBy("seq", "copy")
+            ranked = late.select("id", "window_start", "seq", "copy",
+                                 F.min(best).over(lw.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+                                 F.row_number().over(lw).alias("_k"))
+            late_firings = ranked.join(base, ["id", "window_start"]).select(
+                "id", "window_start", (F.col("_base") + F.col("_k")).alias("_firing"),
+                F.least("_run", "on_best", "late_best").alias("_best"))
+            firings = on_time_firings.unionByName(
+                _firing_rows(late_firings, "_best", F.col("_firing"), size))
+            tables.write_version(firings, os.path.join(root, "firings"), batch_id)
+            tables.write_version(
+                stamped.filter(F.col("status") == "too_late").select("seq", "id", "timestamp", "temperature"),
+                os.path.join(root, "side"), batch_id)
+
+            late_totals = late.groupBy("id", "window_start").agg(
+                F.min(best).alias("b_late"), F.count(F.lit(1)).alias("b_late_n"))
+            nxt = (state.join(late_totals, ["id", "window_start"], "left")
+                   .select("id", "window_start", "on_best", "on_count",
+                           F.least("late_best", "b_late").alias("late_best"),
+                           (F.col("fired") + F.col("_fire_now").cast("long")
+                            + F.coalesce("b_late_n", F.lit(0))).alias("fired"),
+                           (F.col("closed") | (F.lit(False) if wm is None else F.lit(wm) >= end))
+                           .alias("closed")))
+            if wm is not None:
+                nxt = nxt.filter(F.lit(wm) < end + F.lit(lateness))
+            tables.write_version(nxt, os.path.join(root, "windows"), batch_id)
+            tables.write_version(spark.createDataFrame([(seen,)], PROGRESS),
+                                 os.path.join(root, "progress"), batch_id)
+            state.unpersist()
+        finally:
+            stamped.unpersist()
+    return write
+
+
+def window_firing_result(spark: SparkSession, root: str, size: int = WINDOW_SECONDS,
+                         at_input_end: bool = True) -> DataFrame:
+    """All firings so far; with ``at_input_end``, also the on-time firing of
+    every window the watermark has not yet passed, as when a bounded input
+    ends."""
+    fired = spark.read.schema(FIRING_SCHEMA).parquet(os.path.join(root, "firings", "v=*"))
+    if at_input_end:
+        state = tables.read_latest(spark, os.path.join(root, "windows"), FIRING_WINDOWS)
+        if state is not None:
+            pending = state.filter(~F.col("closed") & (F.col("on_count") > 0))
+            fired = fired.unionByName(_firing_rows(pending, "on_best", F.col("fired") + 1, size))
+    return fired
+
+
+def too_late_result(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("seq long, id string, timestamp long, temperature double").parquet(
+        os.path.join(root, "side", "v=*"))
