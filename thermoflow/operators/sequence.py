@@ -28,10 +28,12 @@ SPLIT = "_split"
 
 
 def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
-               rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+               rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, bool]:
     """Add ``_split``: 0 for ordinary keys, the ordinal of an order range for
-    keys with more than ``rows_per_split`` rows."""
+    keys with more than ``rows_per_split`` rows.  Also says whether any key
+    was cut at all."""
     order = F.col(order_col)
+    spark = df.sparkSession
     if not keys:
         # One global order: cut the whole range.  A single aggregate row of
         # three numbers comes back to the driver.
@@ -39,20 +41,48 @@ def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
                        F.max(order).alias("hi")).first()
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]
         if not n or n <= rows_per_split:
-            return df.withColumn(SPLIT, F.lit(0).cast("long"))
+            return df.withColumn(SPLIT, F.lit(0).cast("long")), False
         width = max(1, ((hi - lo) * rows_per_split) // n + 1)
-        return df.withColumn(SPLIT, F.floor((order - F.lit(lo)) / F.lit(width)).cast("long"))
+        return df.withColumn(SPLIT, F.floor((order - F.lit(lo)) / F.lit(width)).cast("long")), True
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
            .filter(F.col("_n") > rows_per_split)
            .select(*keys, "_lo",
                    (F.floor((F.col("_hi") - F.col("_lo")) * F.lit(rows_per_split) / F.col("_n"))
                     + 1).cast("long").alias("_width")))
-    # At most (rows / rows_per_split) keys pass the filter: a proven bound.
-    joined = df.join(F.broadcast(hot), list(keys), "left")
+    # At most (rows / rows_per_split) keys pass the filter: a proven bound,
+    # so the table may come to the driver and be broadcast back.
+    hot_rows = hot.collect()
+    if not hot_rows:
+        return df.withColumn(SPLIT, F.lit(0).cast("long")), False
+    hot_df = spark.createDataFrame(hot_rows, hot.schema)
+    joined = df.join(F.broadcast(hot_df), list(keys), "left")
     split = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((order - F.col("_lo")) / F.col("_width")).cast("long"))
-    return joined.withColumn(SPLIT, split).drop("_lo", "_width")
+    return joined.withColumn(SPLIT, split).drop("_lo", "_width"), True
+
+
+def _plain_scan(df: DataFrame, keys, order_cols, lag_of, max_of, first_of, flags,
+                exclusive_max, copy_numbers) -> DataFrame:
+    """The scan when no key needs cutting: one window partition per key."""
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = df.withColumn("_n", F.row_number().over(w).cast("long"))
+    if copy_numbers:
+        tie = Window.partitionBy(*keys, order_cols[0]).orderBy(*order_cols)
+        out = out.withColumn("_copy", F.row_number().over(tie))
+    if lag_of is not None:
+        out = out.withColumn("_prev", F.lag(lag_of).over(w))
+    if max_of is not None:
+        before = (Window.partitionBy(*keys) if keys else Window).orderBy(order_cols[0]).rangeBetween(
+            Window.unboundedPreceding, -1)
+        out = out.withColumn("_max", F.max(max_of).over(before if exclusive_max else upto))
+    for c in first_of:
+        out = out.withColumn(f"_first_{c}", F.first(c).over(whole))
+    for flag in flags:
+        out = out.withColumn(f"_cum_{flag}", F.sum(F.col(flag).cast("long")).over(upto))
+    return out
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
@@ -75,7 +105,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     ``order_cols[0]`` must be numeric; later columns only break ties.
     """
-    split_df = add_splits(df, keys, order_cols[0], rows_per_split)
+    split_df, cut = add_splits(df, keys, order_cols[0], rows_per_split)
+    if not cut:
+        return _plain_scan(df, keys, order_cols, lag_of, max_of, first_of, flags,
+                           exclusive_max, copy_numbers)
     part = list(keys) + [SPLIT]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
