@@ -62,7 +62,7 @@ def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
     return joined.withColumn(SPLIT, split).drop("_lo", "_width"), True
 
 
-def _plain_scan(df: DataFrame, keys, order_cols, lag_of, max_of, first_of, flags,
+def _plain_scan(df: DataFrame, keys, order_cols, lag_of, max_of, first_of, flags, sums,
                 exclusive_max, copy_numbers) -> DataFrame:
     """The scan when no key needs cutting: one window partition per key."""
     w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols)
@@ -82,12 +82,15 @@ def _plain_scan(df: DataFrame, keys, order_cols, lag_of, max_of, first_of, flags
         out = out.withColumn(f"_first_{c}", F.first(c).over(whole))
     for flag in flags:
         out = out.withColumn(f"_cum_{flag}", F.sum(F.col(flag).cast("long")).over(upto))
+    for c in sums:
+        out = out.withColumn(f"_sum_{c}", F.sum(c).over(upto))
     return out
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                  lag_of: str | None = None, max_of: str | None = None,
                  first_of: Sequence[str] = (), flags: Sequence[str] = (),
+                 sums: Sequence[str] = (),
                  exclusive_max: bool = False, copy_numbers: bool = False,
                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Walk each key's rows in ``order_cols`` order and add:
@@ -101,13 +104,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     * ``_copy``: with ``copy_numbers``, 1, 2, ... among rows tied on
       ``order_cols[0]`` (identical copies of one message);
     * ``_first_<c>``: column ``c`` of the key's first row, for c in ``first_of``;
-    * ``_cum_<flag>``: running count of true ``flag`` values, this row included.
+    * ``_cum_<flag>``: running count of true ``flag`` values, this row included;
+    * ``_sum_<c>``: running sum of numeric column ``c``, this row included.
 
     ``order_cols[0]`` must be numeric; later columns only break ties.
     """
     split_df, cut = add_splits(df, keys, order_cols[0], rows_per_split)
     if not cut:
-        return _plain_scan(df, keys, order_cols, lag_of, max_of, first_of, flags,
+        return _plain_scan(df, keys, order_cols, lag_of, max_of, first_of, flags, sums,
                            exclusive_max, copy_numbers)
     part = list(keys) + [SPLIT]
     w = Window.partitionBy(*part).orderBy(*order_cols)
@@ -134,6 +138,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     for flag in flags:
         local = local.withColumn(f"_lcum_{flag}", F.sum(F.col(flag).cast("long")).over(upto))
         agg.append(F.sum(F.col(flag).cast("long")).alias(f"_s_{flag}"))
+    for c in sums:
+        local = local.withColumn(f"_lsum_{c}", F.sum(c).over(upto))
+        agg.append(F.sum(c).alias(f"_ss_{c}"))
 
     summary = local.groupBy(*part).agg(*agg)
     sw = Window.partitionBy(*keys).orderBy(SPLIT) if keys else Window.orderBy(SPLIT)
@@ -149,6 +156,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         carried.append(F.first("_sfirst").over(whole).alias("_kfirst"))
     for flag in flags:
         carried.append(F.coalesce(F.sum(f"_s_{flag}").over(prior), F.lit(0)).alias(f"_p_{flag}"))
+    for c in sums:
+        carried.append(F.coalesce(F.sum(f"_ss_{c}").over(prior), F.lit(0)).alias(f"_ps_{c}"))
     summary = summary.select(*carried)
 
     out = local.join(summary, part, "inner").withColumn("_n", F.col("_before") + F.col("_ln"))
@@ -167,4 +176,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     for flag in flags:
         out = out.withColumn(f"_cum_{flag}", F.col(f"_lcum_{flag}") + F.col(f"_p_{flag}"))
         drop += [f"_lcum_{flag}", f"_p_{flag}"]
+    for c in sums:
+        out = out.withColumn(f"_sum_{c}", F.col(f"_lsum_{c}") + F.col(f"_ps_{c}"))
+        drop += [f"_lsum_{c}", f"_ps_{c}"]
     return out.drop(*drop)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoflow.operators.sequence import DEFAULT_ROWS_PER_SPLIT, ordered_scan
+
 
 def _uniform(seed: int, *cols) -> F.Column:
     # xxhash64 of the inputs mapped to (0, 1).
@@ -29,20 +31,22 @@ def _gaussian(seed: int, *cols) -> F.Column:
 
 def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 100,
                       start_epoch: int = 1_547_718_199, tick_ms: int = 500,
-                      seed: int = 0) -> DataFrame:
+                      seed: int = 0, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """``sensors * ticks`` readings of ``sensor_1`` .. ``sensor_N``.
 
     Columns: id, timestamp (epoch seconds), temperature, event_time (precise
-    timestamp of the tick) and seq (tick-major arrival order).
+    timestamp of the tick) and seq (tick-major arrival order).  The walk is a
+    running sum per sensor computed by an ordered scan, so a long-running
+    sensor is summed in tick ranges rather than by one task.
     """
     base = spark.range(sensors * ticks).select(
         (F.col("id") % sensors + 1).alias("n"), (F.col("id") / sensors).cast("long").alias("tick"))
-    step = _gaussian(seed, F.col("n"), F.col("tick"))
+    steps = base.withColumn("_step", _gaussian(seed, F.col("n"), F.col("tick")))
+    scan = ordered_scan(steps, ["n"], ["tick"], sums=["_step"], rows_per_split=rows_per_split)
     start = F.lit(60.0) + F.lit(20.0) * _gaussian(seed, F.col("n"), F.lit(-1))
-    walk = F.sum(step).over(Window.partitionBy("n").orderBy("tick")
-                            .rowsBetween(Window.unboundedPreceding, 0))
+    walk = F.col("_sum__step")
     millis = F.lit(start_epoch * 1000) + F.col("tick") * F.lit(tick_ms)
-    return base.select(
+    return scan.select(
         F.concat(F.lit("sensor_"), F.col("n").cast("string")).alias("id"),
         F.floor(millis / 1000).alias("timestamp"),
         (start + walk).alias("temperature"),
