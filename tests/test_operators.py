@@ -112,7 +112,7 @@ def test_late_data_firings(spark):
     fires = sorted((r["window_start"], r["firing"], r["timestamp"], r["temperature"])
                    for r in watermarks.window_firings(stamped).collect())
     assert fires == [(0, 1, 5, 20.0), (0, 2, 3, 10.0), (0, 3, 3, 10.0), (15, 1, 15, 40.0)]
-    assert seqs(watermarks.too_late(stamped)) == [10, 11]
+    assert seqs(watermarks.late_rows(stamped)) == [10, 11]
 
 
 def test_copies_see_each_other(spark):

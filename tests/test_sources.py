@@ -29,3 +29,23 @@ def test_generator_steps_are_standard_normal(spark):
 def test_from_rows(spark):
     df = from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)])
     assert [tuple(r) for r in df.collect()] == [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)]
+
+
+def test_generator_stream_matches_table(spark, tmp_path):
+    from thermoflow.sources import generate_readings_stream
+    from thermoflow.streaming import jobs
+
+    stream = generate_readings_stream(spark, sensors=3, rows_per_second=50, seed=3)
+    query = jobs.start(stream, str(tmp_path / "ckpt"), str(tmp_path / "out"),
+                       trigger={"processingTime": "1 second"})
+    import time
+
+    time.sleep(8)
+    query.stop()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.count() > 0
+    table = {r["seq"]: r["temperature"] for r in generate_readings(spark, sensors=3, ticks=2000, seed=3).collect()}
+    # The rate source numbers rows 0, 1, 2, ... like the table's seq, so
+    # every streamed reading equals the table's reading of the same seq.
+    for r in got.collect():
+        assert abs(r["temperature"] - table[r["seq"]]) < 1e-6

@@ -101,7 +101,7 @@ def window_firings(status_rows: DataFrame, key: str = "id", order: str = "seq",
                         F.col("_m")[order].alias(order))
 
 
-def too_late(status_rows: DataFrame, order: str = "seq") -> DataFrame:
+def late_rows(status_rows: DataFrame, order: str = "seq") -> DataFrame:
     """The side output: readings whose window's lateness had expired."""
     return (status_rows.filter(F.col("status") == "too_late")
             .select(order, "id", "timestamp", "temperature"))

@@ -225,7 +225,7 @@ def event_window_min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def too_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return watermarks.too_late(watermarks.bounded_watermark(readings(spark, tables_dir)))
+    return watermarks.late_rows(watermarks.bounded_watermark(readings(spark, tables_dir)))
 
 
 def late_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,3 +31,12 @@ def print_stream(df: DataFrame, label: str | None = None, checkpoint: str | None
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def write_console(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
+                  trigger: dict | None = None):
+    """Print a table now, or start a query printing a stream, under ``label``."""
+    if df.isStreaming:
+        return print_stream(df, label, checkpoint, trigger)
+    print_rows(df, label)
+    return None

@@ -72,3 +72,20 @@ def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict,
         raise
     finally:
         conn.close()
+
+
+def upsert_jdbc(readings: DataFrame, url: str, table: str, properties: dict,
+                staging: str | None = None, key: str = "id", order: str = "seq") -> None:
+    """Apply readings in arrival order to ``table``: rows of a known id get
+    its last reading, unknown ids get one row.  One bulk write and two
+    statements, whatever the number of readings."""
+    write_jdbc_upsert(latest_per_id(readings, key, order), url, table, properties, staging, key)
+
+
+def upsert_jdbc_batches(url: str, table: str, properties: dict, staging: str | None = None):
+    """foreachBatch writer applying each micro-batch with :func:`upsert_jdbc`.
+    Spark replays only the last uncommitted batch, and re-applying it leaves
+    the same table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_jdbc(batch, url, table, properties, staging or f"{table}_staging_{batch_id % 2}")
+    return write

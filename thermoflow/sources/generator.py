@@ -53,3 +53,26 @@ def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 100,
         F.timestamp_millis(millis).alias("event_time"),
         (F.col("tick") * sensors + F.col("n") - 1).alias("seq"),
     )
+
+
+def generate_readings_stream(spark: SparkSession, sensors: int = 10, rows_per_second: int = 20,
+                             seed: int = 0) -> DataFrame:
+    """An unbounded stream of readings from the ``rate`` source: row k is
+    tick k div sensors of sensor k mod sensors + 1, stamped with the wall
+    clock; each sensor's walk is carried across micro-batches in keyed
+    state."""
+    from thermoflow.streaming.processors import WalkProcessor
+
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    base = rate.select(
+        (F.col("value") % sensors + 1).alias("n"), (F.col("value") / sensors).cast("long").alias("tick"),
+        F.col("value").alias("seq"), F.col("timestamp").alias("event_time"))
+    steps = base.withColumn("_step", _gaussian(seed, F.col("n"), F.col("tick")))
+    walked = steps.groupBy("n").transformWithStateInPandas(
+        WalkProcessor(), "n long, tick long, seq long, event_time timestamp, _walk double",
+        "Append", "None")
+    start = F.lit(60.0) + F.lit(20.0) * _gaussian(seed, F.col("n"), F.lit(-1))
+    return walked.select(
+        F.concat(F.lit("sensor_"), F.col("n").cast("string")).alias("id"),
+        F.unix_seconds(F.col("event_time")).alias("timestamp"),
+        (start + F.col("_walk")).alias("temperature"), "event_time", "seq")

@@ -90,6 +90,15 @@ def start(df: DataFrame, checkpoint: str, path: str | None = None, fmt: str = "p
     return writer.format(fmt).start(path)
 
 
+def resumable_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                     trigger: dict | None = None, partition_by: tuple = ()):
+    """Start ``df`` into a file sink with a checkpoint: stopped and started
+    again at any point, every row is written exactly once overall (the sink
+    commits each batch in its own log, and the source resumes from the
+    checkpointed offsets)."""
+    return start(df, checkpoint, path, fmt=fmt, trigger=trigger, partition_by=partition_by)
+
+
 def run(query, timeout_seconds: float | None = None) -> None:
     """Wait for an ``availableNow`` query, then stop it."""
     try:

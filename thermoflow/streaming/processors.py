@@ -245,3 +245,22 @@ class RisingProcessor(StatefulProcessor):
         fired = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
         yield pd.DataFrame({"id": [key[0]], "fired_at": [fired],
                             "message": [f"sensor {key[0]}{self.suffix}"]})
+
+
+class WalkProcessor(StatefulProcessor):
+    """Random walk per generated sensor: adds each tick's step to the
+    sensor's running total.  State: the total so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("walk", "total double")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = _sorted_rows(rows, "tick")
+        if batch.empty:
+            return
+        start = self.total.get()[0] if self.total.exists() else 0.0
+        walk = start + np.cumsum(batch["_step"].to_numpy(dtype="float64"))
+        self.total.update((float(walk[-1]),))
+        out = batch.drop(columns=["_step"])
+        out["_walk"] = walk
+        yield out
