@@ -40,9 +40,11 @@ def test_generator_stream_matches_table(spark, tmp_path):
                        trigger={"processingTime": "1 second"})
     import time
 
-    time.sleep(8)
+    deadline = time.time() + 180
+    while time.time() < deadline and sum(p.get("numInputRows", 0) for p in query.recentProgress) == 0:
+        time.sleep(0.5)
     query.stop()
-    got = spark.read.parquet(str(tmp_path / "out"))
+    got = spark.read.schema(stream.schema).parquet(str(tmp_path / "out"))
     assert got.count() > 0
     table = {r["seq"]: r["temperature"] for r in generate_readings(spark, sensors=3, ticks=2000, seed=3).collect()}
     # The rate source numbers rows 0, 1, 2, ... like the table's seq, so

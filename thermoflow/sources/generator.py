@@ -67,7 +67,7 @@ def generate_readings_stream(spark: SparkSession, sensors: int = 10, rows_per_se
     base = rate.select(
         (F.col("value") % sensors + 1).alias("n"), (F.col("value") / sensors).cast("long").alias("tick"),
         F.col("value").alias("seq"), F.col("timestamp").alias("event_time"))
-    steps = base.withColumn("_step", _gaussian(seed, F.col("n"), F.col("tick")))
+    steps = base.withColumn("step", _gaussian(seed, F.col("n"), F.col("tick")))
     walked = steps.groupBy("n").transformWithStateInPandas(
         WalkProcessor(), "n long, tick long, seq long, event_time timestamp, _walk double",
         "Append", "None")

@@ -259,8 +259,8 @@ class WalkProcessor(StatefulProcessor):
         if batch.empty:
             return
         start = self.total.get()[0] if self.total.exists() else 0.0
-        walk = start + np.cumsum(batch["_step"].to_numpy(dtype="float64"))
+        walk = start + np.cumsum(batch["step"].to_numpy(dtype="float64"))
         self.total.update((float(walk[-1]),))
-        out = batch.drop(columns=["_step"])
+        out = batch[["n", "tick", "seq", "event_time"]].copy()
         out["_walk"] = walk
         yield out
