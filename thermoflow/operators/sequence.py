@@ -26,6 +26,10 @@ DEFAULT_ROWS_PER_SPLIT = 1_000_000
 
 SPLIT = "_split"
 
+# Below this many rows a global (keyless) scan runs as one window partition;
+# above it, as at least two ranges per core.
+GLOBAL_MIN_ROWS = DEFAULT_ROWS_PER_SPLIT
+
 
 def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
                rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, bool]:
@@ -40,9 +44,13 @@ def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
         stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
                        F.max(order).alias("hi")).first()
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-        if not n or n <= rows_per_split:
+        # A global order has no key to spread over: past GLOBAL_MIN_ROWS it
+        # is cut into at least a few ranges per core.
+        cores = spark.sparkContext.defaultParallelism
+        splits = max(-(-(n or 0) // rows_per_split), min(2 * cores, (n or 0) // GLOBAL_MIN_ROWS))
+        if splits <= 1:
             return df.withColumn(SPLIT, F.lit(0).cast("long")), False
-        width = max(1, ((hi - lo) * rows_per_split) // n + 1)
+        width = max(1, (hi - lo) // splits + 1)
         return df.withColumn(SPLIT, F.floor((order - F.lit(lo)) / F.lit(width)).cast("long")), True
     hot = (df.groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))

@@ -105,9 +105,9 @@ def stream_freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: st
     """Freezing warnings and healthy readings written to two sinks."""
     out = _out(spark, output_dir, "stream_freezing_monitor")
     freezing, main = os.path.join(out, "freezing"), os.path.join(out, "main")
-    readings = _readings(spark, tables_dir, max_files).select("seq", "id", "timestamp", "temperature")
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.freezing_monitor_batches(freezing, main)), timeout)
+    writer = jobs.parsed_batches(jobs.freezing_monitor_batches(freezing, main), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
     schema = "seq long, id string, temperature double, status string, output string"
     parts = [spark.read.schema(schema).parquet(os.path.join(p, "v=*"))
              for p in (freezing, main) if tables.committed_versions(spark, p)]
@@ -151,9 +151,9 @@ def stream_window_min_by(spark: SparkSession, tables_dir: str, output_dir: str |
     watermark closes the window; rows behind the watermark are dropped.
     Returns the emitted windows plus those still open at input end."""
     out = _out(spark, output_dir, "stream_window_min_by")
-    readings = _readings(spark, tables_dir, max_files).select("seq", "id", "timestamp", "temperature")
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.window_min_batches(os.path.join(out, "state"))), timeout)
+    writer = jobs.parsed_batches(jobs.window_min_batches(os.path.join(out, "state")), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
     return jobs.window_min_result(spark, os.path.join(out, "state"))
 
 
@@ -163,10 +163,10 @@ def stream_marker_watermark(spark: SparkSession, tables_dir: str, output_dir: st
     """Each reading stamped with the marker sensor's progress (carried across
     batches) and its lateness status."""
     out = _out(spark, output_dir, "stream_marker_watermark")
-    readings = _readings(spark, tables_dir, max_files).select("seq", "id", "timestamp", "temperature")
     root = os.path.join(out, "state")
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.marker_watermark_batches(root, marker)), timeout)
+    writer = jobs.parsed_batches(jobs.marker_watermark_batches(root, marker), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
     return spark.read.parquet(os.path.join(root, "stamped", "v=*"))
 
 
@@ -176,9 +176,9 @@ def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | N
     out = _out(spark, output_dir, "stream_jdbc_upsert")
     root = os.path.join(out, "table")
     initial = read_table(spark, tables_dir, "temperature_store")
-    readings = _readings(spark, tables_dir, max_files)
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.table_upsert_batches(root, initial)), timeout)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.parsed_batches(jobs.table_upsert_batches(root, initial))),
+             timeout)
     return tables.read_latest(spark, root, schemas.TEMPERATURE_TABLE) or initial
 
 
@@ -188,9 +188,9 @@ def stream_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = _out(spark, output_dir, "stream_hash_write")
     root = os.path.join(out, "hash")
     initial = read_table(spark, tables_dir, "hash_store")
-    readings = _readings(spark, tables_dir, max_files)
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.hash_batches(root, initial)), timeout)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial))),
+             timeout)
     return tables.read_latest(spark, root, schemas.HASH_ENTRIES) or initial
 
 
@@ -269,11 +269,10 @@ def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str
     reading stream; windows are emitted once the arrival clock passes their
     end, and those still open at input end are included."""
     out = _out(spark, output_dir, "arrival_window_min_job")
-    readings = _readings(spark, tables_dir, max_files).select(
-        "seq", "arrived_at", "id", "timestamp", "temperature")
     root = os.path.join(out, "state")
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.arrival_window_batches(root, size)), timeout)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.parsed_batches(jobs.arrival_window_batches(root, size))),
+             timeout)
     return jobs.arrival_window_result(spark, root)
 
 
@@ -288,8 +287,9 @@ def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str |
     firing.  Returns the firings, with windows still open at input end
     fired as a bounded input would fire them."""
     out = _out(spark, output_dir, "event_window_min_job")
-    readings = _readings(spark, tables_dir, max_files).select("seq", "id", "timestamp", "temperature")
     root = os.path.join(out, "state")
-    jobs.run(jobs.start(readings, os.path.join(out, "checkpoint"), trigger=trigger,
-                        foreach_batch=jobs.window_firing_batches(root)), timeout)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        trigger=trigger,
+                        foreach_batch=jobs.parsed_batches(jobs.window_firing_batches(root), ("seq",))),
+             timeout)
     return jobs.window_firing_result(spark, root)

@@ -99,6 +99,29 @@ def resumable_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return start(df, checkpoint, path, fmt=fmt, trigger=trigger, partition_by=partition_by)
 
 
+def parsed_batches(write, keep=("seq", "arrived_at")):
+    """Wrap a foreachBatch writer of readings so it takes raw messages.
+
+    A micro-batch with fewer partitions than the session has cores (one
+    large file, say) is spread round-robin and cached first, so parsing runs
+    on every core and the parse filter cannot sink back into the scan."""
+    from thermoflow.operators.readings import parse_readings
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        spread = None
+        if batch.rdd.getNumPartitions() < cores:
+            spread = batch.repartition(cores).persist()
+            spread.count()
+            batch = spread
+        try:
+            write(parse_readings(batch, keep=keep), batch_id)
+        finally:
+            if spread is not None:
+                spread.unpersist()
+    return run_batch
+
+
 def run(query, timeout_seconds: float | None = None) -> None:
     """Wait for an ``availableNow`` query, then stop it."""
     try:
