@@ -128,16 +128,26 @@ def stream_rising_alerts(spark: SparkSession, tables_dir: str, output_dir: str |
     query = jobs.start(alerts, os.path.join(out, "checkpoint"), data,
                        trigger={"processingTime": "1 second"})
     try:
-        # The first batch arms the timers; later (empty) batches fire them
-        # once the wall clock passes their deadlines.  Wait for the first
-        # batch with input to commit, then for the delay, within max_wait.
-        deadline = time.time() + max_wait
-        while time.time() < deadline and query.isActive:
-            if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
-                break
+        # The first batch with input arms the timers; a batch that starts
+        # after their deadlines fires them.  Wait for the first, then for the
+        # delay, then for two more batches to finish (so the second of them
+        # began after the delay), all within max_wait.
+        limit = time.time() + max_wait
+        settle = delay_seconds + 1 if wait_seconds is None else wait_seconds
+        armed_at = None
+        batch_at_deadline = None
+        while time.time() < limit and query.isActive:
+            last = query.lastProgress
+            if armed_at is None:
+                if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
+                    armed_at = time.time()
+            elif time.time() >= armed_at + settle:
+                current = last["batchId"] if last else -1
+                if batch_at_deadline is None:
+                    batch_at_deadline = current
+                elif current >= batch_at_deadline + 2:
+                    break
             time.sleep(0.5)
-        settle = delay_seconds + 3 if wait_seconds is None else wait_seconds
-        time.sleep(max(0.0, min(settle, deadline - time.time())))
     finally:
         query.stop()
     if query.exception() is not None:
