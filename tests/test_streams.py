@@ -154,3 +154,18 @@ def test_stream_window_firings_one_row_per_batch(spark, tmp_path):
     got = streams.event_window_min_job(spark, str(folder), output_dir=str(tmp_path / "o"), max_files=1)
     fires = sorted((r["window_start"], r["firing"], r["timestamp"], r["temperature"]) for r in got.collect())
     assert fires == [(0, 1, 5, 20.0), (0, 2, 3, 10.0), (0, 3, 3, 10.0), (15, 1, 15, 40.0)]
+
+
+def test_relay_resume_writes_each_text_once(spark, small_tables, scratch, tmp_path):
+    folder = str(tmp_path / "feed")
+    paths = _write_parts(os.path.join(small_tables, "sensor_feed.parquet"), str(tmp_path / "all"),
+                         "sensor_feed", 3, "seq")
+    os.makedirs(folder)
+    os.link(paths[0], os.path.join(folder, os.path.basename(paths[0])))
+    streams.kafka_relay_resumable(spark, folder, output_dir=scratch)
+    for p in paths[1:]:
+        os.link(p, os.path.join(folder, os.path.basename(p)))
+    streams.kafka_relay_resumable(spark, folder, output_dir=scratch)
+    got = streams.kafka_relay_resumable(spark, folder, output_dir=scratch)
+    cols = ["seq", "value"]
+    assert _norm(got, cols) == _norm(batch.kafka_reading_relay(spark, small_tables), cols)

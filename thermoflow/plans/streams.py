@@ -226,12 +226,20 @@ def resumable_feed_ingest(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def kafka_relay_resumable(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                          max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+                          max_files: int | None = None, timeout: float | None = None,
+                          interval: str | None = None) -> DataFrame:
     """The relay with checkpoints: each reading's text is written exactly
     once across restarts.  Output goes to a file sink, whose commit log
-    makes replays idempotent (a Kafka producer sink is at least once)."""
+    makes replays idempotent (a Kafka producer sink is at least once).
+    With ``interval`` (say ``"600 seconds"``) it runs continuously and
+    commits progress every interval, until ``timeout``."""
     out = _out(spark, output_dir, "kafka_relay_resumable")
-    return _to_table(spark, rd.format_readings(_readings(spark, tables_dir, max_files)), out, timeout)
+    relay = rd.format_readings(_readings(spark, tables_dir, max_files))
+    data = os.path.join(out, "data")
+    trigger = {"processingTime": interval} if interval else None
+    jobs.run(jobs.resumable_stream(relay, data, os.path.join(out, "checkpoint"), trigger=trigger),
+             timeout)
+    return spark.read.schema(relay.schema).parquet(data)
 
 
 def resumable_index_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -288,14 +296,19 @@ def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str
 
 def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          max_files: int | None = None, timeout: float | None = None,
-                         trigger: dict | None = None) -> DataFrame:
+                         interval: str | None = None) -> DataFrame:
     """Coldest reading per sensor and 15 s event-time window on the reading
     stream, with a 1 s watermark delay and 10 s lateness: each window fires
     when the watermark passes its end and again for every late row;
     too-late rows go to the side output (``<output_dir>/state/side``).
     Progress is checkpointed, so a restart neither loses nor repeats a
     firing.  Returns the firings, with windows still open at input end
-    fired as a bounded input would fire them."""
+    fired as a bounded input would fire them.
+
+    By default the job processes the input present and stops; with
+    ``interval`` (say ``"60 seconds"``) it runs continuously, committing a
+    checkpoint every interval, until ``timeout``."""
+    trigger = {"processingTime": interval} if interval else None
     out = _out(spark, output_dir, "event_window_min_job")
     root = os.path.join(out, "state")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
