@@ -108,7 +108,9 @@ def transform_prefix_filter_job(spark: SparkSession, tables_dir: str, prefix: st
 
 
 def labelled_print(spark: SparkSession, tables_dir: str, label: str = "data",
-                   print_output: bool = False) -> DataFrame:
+                   print_output: bool = True) -> DataFrame:
+    """Print every reading as ``label> (seq,id,timestamp,temperature)`` from
+    the tasks holding it, and return the printed rows."""
     out = rd.with_label(readings(spark, tables_dir).select("seq", "id", "timestamp", "temperature"),
                         label)
     if print_output:
@@ -140,14 +142,16 @@ def union_tagged_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     write_outputs: bool = False) -> DataFrame:
-    """Route readings to 'freezing-warning' and 'main'; with
-    ``write_outputs`` both are written as separate tables from one pass."""
+                     write_outputs: bool = True) -> DataFrame:
+    """Route readings to 'freezing-warning' and 'main'.  Both outputs are
+    written from one pass, as the ``output=freezing-warning`` and
+    ``output=main`` folders under ``output_dir``; returns what they hold."""
     routed = routing.freezing_monitor(readings(spark, tables_dir))
-    if write_outputs:
-        out = output_dir or run_folder(spark, "freezing_monitor")
-        routed.write.mode("overwrite").partitionBy("output").parquet(out)
-    return routed
+    if not write_outputs:
+        return routed
+    out = output_dir or run_folder(spark, "freezing_monitor")
+    routed.write.mode("overwrite").partitionBy("output").parquet(out)
+    return spark.read.parquet(out).select("seq", "id", "temperature", "status", "output")
 
 
 def map_with_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
