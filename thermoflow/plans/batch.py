@@ -89,10 +89,12 @@ def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- stateless transforms
 
 def project_id_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading reduced to its seq, id and temperature."""
     return rd.project(readings(spark, tables_dir), ("seq", "id", "temperature"))
 
 
 def filter_id_prefix(spark: SparkSession, tables_dir: str, prefix: str = "sensor_1") -> DataFrame:
+    """Readings whose id starts with ``prefix`` (exact, case-sensitive; 'sensor_1' also keeps 'sensor_10')."""
     return rd.filter_prefix(readings(spark, tables_dir), prefix).select(
         "seq", "id", "timestamp", "temperature")
 
@@ -119,25 +121,30 @@ def labelled_print(spark: SparkSession, tables_dir: str, label: str = "data",
 
 
 def table_api_sensor_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded form of the relational job: seq, id and temperature of sensor_6."""
     return rd.table_query(readings(spark, tables_dir), "id, temperature", "id = 'sensor_6'")
 
 
 def tag_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading tagged ['high'] above 30 degrees, else ['low'] (NaN is low)."""
     return routing.split_tags(readings(spark, tables_dir).select(
         "seq", "id", "timestamp", "temperature"))
 
 
 def select_tagged(spark: SparkSession, tables_dir: str, names=("high",)) -> DataFrame:
+    """Readings carrying any of the tags in ``names``."""
     tagged = routing.split_tags(readings(spark, tables_dir).select(
         "seq", "id", "timestamp", "temperature"))
     return routing.select_tags(tagged, names).drop("tags")
 
 
 def co_map_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High readings as temperature warnings and low ones as health notes, in one output shape."""
     return routing.co_map(readings(spark, tables_dir))
 
 
 def union_tagged_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High, low and all readings unioned with duplicates: two rows per reading."""
     return routing.union_tagged(readings(spark, tables_dir))
 
 
@@ -155,6 +162,7 @@ def freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def map_with_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A per-task user function over every reading (the default returns 0), with set-up and tear-down per task."""
     return _map_with_setup(readings(spark, tables_dir).select("seq", "id", "timestamp", "temperature"))
 
 
@@ -166,56 +174,68 @@ def kafka_reading_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ rolling state
 
 def rolling_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, every intermediate result of the fold (x, y) -> (id, x.timestamp + 1, y.temperature + 10)."""
     return rolling.rolling_reduce(readings(spark, tables_dir))
 
 
 def rolling_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, the running maximum temperature in arrival order, timestamp kept from the first reading."""
     return rolling.rolling_max(readings(spark, tables_dir))
 
 
 def sensor_alert_job(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Bounded form of the alert job: readings more than ``threshold`` away from the sensor's previous one."""
     return alerts.jump_alerts(readings(spark, tables_dir), threshold).select(
         "seq", "id", "previous", "temperature", "message")
 
 
 def jump_alerts_inclusive(spark: SparkSession, tables_dir: str, threshold: float = 10.0,
                           initial: float | None = 0.0) -> DataFrame:
+    """Readings at least ``threshold`` away from the previous one, the first compared with ``initial``."""
     return alerts.jump_alerts_inclusive(readings(spark, tables_dir), threshold, initial)
 
 
 def rising_alerts(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+    """Alerts for sensors that keep rising for ``delay_seconds`` of arrival time without a fall or an equal value."""
     return alerts.rising_alerts(readings(spark, tables_dir), delay_seconds=delay_seconds)
 
 
 def sensor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: readings, high and freezing readings, jump alerts and extreme temperatures."""
     return reports.sensor_alert_summary(readings(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ windows
 
 def window_min_by(spark: SparkSession, tables_dir: str, size: int = 15) -> DataFrame:
+    """Coldest reading per sensor and tumbling event-time window of ``size`` seconds; every reading counts."""
     return windows.window_min_by(readings(spark, tables_dir), size)
 
 
 def window_reduce(spark: SparkSession, tables_dir: str, size: int = 15) -> DataFrame:
+    """Per sensor and window: the last-arriving reading's timestamp and the least temperature."""
     return windows.window_reduce(readings(spark, tables_dir), size)
 
 
 def count_window_min_by(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Coldest reading of every ``n`` consecutive arrivals per sensor; an incomplete last group reports nothing."""
     return windows.count_window_min_by(readings(spark, tables_dir), n)
 
 
 def arrival_window_min_job(spark: SparkSession, tables_dir: str, size: str = "15 seconds") -> DataFrame:
+    """Bounded form of the arrival-time job: coldest reading per sensor per window of arrival time."""
     return windows.arrival_window_min_by(readings(spark, tables_dir), size)
 
 
 def bounded_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the watermark before it (greatest earlier timestamp less 1 s) and its lateness status."""
     stamped = watermarks.bounded_watermark(readings(spark, tables_dir))
     return stamped.select("seq", F.col("copy").cast("int").alias("copy"), "id", "timestamp",
                           "watermark", "status")
 
 
 def marker_watermark(spark: SparkSession, tables_dir: str, marker: str = "sensor_1") -> DataFrame:
+    """Each reading with a watermark advanced only by the ``marker`` sensor, and its lateness status."""
     stamped = watermarks.marker_watermark(readings(spark, tables_dir), marker)
     return stamped.select("seq", F.col("copy").cast("int").alias("copy"), "id", "timestamp",
                           "watermark", "status")
@@ -229,20 +249,24 @@ def event_window_min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def too_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windowed job's side output: readings whose window's lateness had already expired."""
     return watermarks.late_rows(watermarks.bounded_watermark(readings(spark, tables_dir)))
 
 
 def late_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor counts of on-time, late and too-late readings."""
     return reports.late_data_report(watermarks.bounded_watermark(readings(spark, tables_dir)))
 
 
 # -------------------------------------------------------------------- words
 
 def word_count_batch(spark: SparkSession, tables_dir: str, pattern: str = WORD_SEPARATOR) -> DataFrame:
+    """Occurrences of every token over all lines, split at ``pattern`` (empty tokens counted as '')."""
     return words.word_count(_lines(spark, tables_dir), pattern)
 
 
 def word_count_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word count with the literal pattern W+ (runs of capital W), which leaves most lines whole."""
     return words.word_count(_lines(spark, tables_dir), words.LITERAL_W_PATTERN)
 
 
@@ -256,29 +280,35 @@ def word_count_to_text(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def tokenize_lines(spark: SparkSession, tables_dir: str, pattern: str = WORD_SEPARATOR,
                    keep_empty: bool = True) -> DataFrame:
+    """One row per token with its line and 0-based position; ``keep_empty`` keeps empty tokens."""
     return words.tokenize(_lines(spark, tables_dir), pattern, keep_empty).select(
         "line_id", F.col("position").cast("int").alias("position"), "word")
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent non-empty words, ranked by count then word."""
     return words.top_words(_lines(spark, tables_dir), k)
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Estimated top-``k`` words with estimated counts (counted exactly here)."""
     return words.approx_top_words(_lines(spark, tables_dir), k)
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded form of the running word count: each non-empty token with its word's count so far."""
     return words.running_word_count(_lines(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ sketches
 
 def approx_distinct_sensors_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reporting sensors per event-time minute (HyperLogLog++)."""
     return reports.approx_distinct_sensors_per_minute(readings(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile temperature per sensor over non-NaN readings."""
     return reports.approx_temperature_quantiles(readings(spark, tables_dir))
 
 

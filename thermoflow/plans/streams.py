@@ -72,6 +72,7 @@ def stream_word_totals(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def stream_rolling_reduce(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+    """Streaming rolling fold: one folded row per arriving reading, per sensor."""
     out = _out(spark, output_dir, "stream_rolling_reduce")
     return _to_table(spark, jobs.stream_rolling_reduce(_readings(spark, tables_dir, max_files)),
                      out, timeout)
@@ -79,6 +80,7 @@ def stream_rolling_reduce(spark: SparkSession, tables_dir: str, output_dir: str
 
 def stream_rolling_max(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+    """Streaming running maximum per sensor at every arriving reading."""
     out = _out(spark, output_dir, "stream_rolling_max")
     return _to_table(spark, jobs.stream_rolling_max(_readings(spark, tables_dir, max_files)),
                      out, timeout)
@@ -87,6 +89,7 @@ def stream_rolling_max(spark: SparkSession, tables_dir: str, output_dir: str | N
 def stream_count_window_min_by(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                                max_files: int | None = None, timeout: float | None = None,
                                n: int = 2) -> DataFrame:
+    """Streaming coldest reading of every ``n`` consecutive arrivals per sensor."""
     out = _out(spark, output_dir, "stream_count_window_min_by")
     return _to_table(spark, jobs.stream_count_window_min_by(
         _readings(spark, tables_dir, max_files), n), out, timeout)
@@ -95,6 +98,7 @@ def stream_count_window_min_by(spark: SparkSession, tables_dir: str, output_dir:
 def stream_jump_alerts_inclusive(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                                  max_files: int | None = None,
                                  timeout: float | None = None) -> DataFrame:
+    """Streaming jump alerts (difference >= 10 from the previous reading, the first compared with 0.0)."""
     out = _out(spark, output_dir, "stream_jump_alerts_inclusive")
     return _to_table(spark, jobs.stream_jump_alerts(_readings(spark, tables_dir, max_files)),
                      out, timeout)
