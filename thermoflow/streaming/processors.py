@@ -65,8 +65,9 @@ class RollingProcessor(StatefulProcessor):
         batch = _sorted_rows(rows, self.order)
         if batch.empty:
             return
-        if self.state.exists():
-            n0, first_ts, run_max, max_nan = self.state.get()
+        saved = self.state.get()
+        if saved is not None:
+            n0, first_ts, run_max, max_nan = saved
             run_max = float("nan") if max_nan else run_max
         else:
             n0, first_ts, run_max = 0, int(batch["timestamp"].iloc[0]), None
@@ -106,9 +107,10 @@ class CountWindowProcessor(StatefulProcessor):
         batch = _sorted_rows(rows, self.order)
         if batch.empty:
             return
-        done = self.count.get()[0] if self.count.exists() else 0
+        saved = self.count.get()
+        done = saved[0] if saved is not None else 0
         held = ([(s, t, float("nan") if isnan else v) for s, t, v, isnan in self.members.get()]
-                if self.members.exists() else [])
+                if done % self.n else [])
         out = []
         for seq, ts, temp in zip(batch[self.order].tolist(), batch["timestamp"].tolist(),
                                  batch["temperature"].tolist()):
@@ -151,8 +153,9 @@ class JumpProcessor(StatefulProcessor):
         if batch.empty:
             return
         temps = batch["temperature"].to_numpy(dtype="float64")
-        if self.prev.exists():
-            value, was_nan = self.prev.get()
+        saved = self.prev.get()
+        if saved is not None:
+            value, was_nan = saved
             start = float("nan") if was_nan else value
         else:
             start = self.initial
@@ -183,7 +186,8 @@ class RunningCountProcessor(StatefulProcessor):
         batch = _sorted_rows(rows, ["line_id", "position"])
         if batch.empty:
             return
-        start = self.count.get()[0] if self.count.exists() else 0
+        saved = self.count.get()
+        start = saved[0] if saved is not None else 0
         counts = np.arange(start + 1, start + len(batch) + 1, dtype="int64")
         self.count.update((int(counts[-1]),))
         yield pd.DataFrame({"line_id": batch["line_id"].to_numpy(),
@@ -214,8 +218,9 @@ class RisingProcessor(StatefulProcessor):
         if batch.empty:
             return
         now = timerValues.getCurrentProcessingTimeInMs()
-        if self.state.exists():
-            value, was_nan, armed = self.state.get()
+        saved = self.state.get()
+        if saved is not None:
+            value, was_nan, armed = saved
             prev = float("nan") if was_nan else value
         else:
             prev, armed = self.initial, None
@@ -236,8 +241,9 @@ class RisingProcessor(StatefulProcessor):
         self.state.update((None if nan else float(prev), nan, armed))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        if self.state.exists():
-            value, was_nan, _armed = self.state.get()
+        saved = self.state.get()
+        if saved is not None:
+            value, was_nan, _armed = saved
             prev = float("nan") if was_nan else value
         else:
             prev = self.initial
@@ -258,7 +264,8 @@ class WalkProcessor(StatefulProcessor):
         batch = _sorted_rows(rows, "tick")
         if batch.empty:
             return
-        start = self.total.get()[0] if self.total.exists() else 0.0
+        saved = self.total.get()
+        start = saved[0] if saved is not None else 0.0
         walk = start + np.cumsum(batch["step"].to_numpy(dtype="float64"))
         self.total.update((float(walk[-1]),))
         out = batch[["n", "tick", "seq", "event_time"]].copy()
