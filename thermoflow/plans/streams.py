@@ -270,18 +270,25 @@ def table_api_sensor_filter(spark: SparkSession, tables_dir: str, output_dir: st
 def sensor_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      max_files: int | None = None, timeout: float | None = None,
                      threshold: float = 10.0, print_label: str | None = None) -> DataFrame:
-    """Jump alerts on the reading stream (difference above ``threshold``
-    from the sensor's previous reading).  With ``print_label`` every reading
-    is also printed under that label by a second query on the same source."""
+    """Jump alerts on the reading stream: readings more than ``threshold``
+    away from the sensor's previous reading.  Each micro-batch runs on the
+    JVM with busy sensors split across tasks; each sensor's last
+    temperature is carried between batches in a versioned table.  With
+    ``print_label`` every reading is also printed under that label by a
+    second query on the same source."""
     out = _out(spark, output_dir, "sensor_alert_job")
-    readings = _readings(spark, tables_dir, max_files)
     if print_label:
         from thermoflow.sinks.console import print_stream
 
+        readings = _readings(spark, tables_dir, max_files)
         printer = print_stream(readings.select("id", "timestamp", "temperature"), print_label,
                                os.path.join(out, "print-checkpoint"), {"availableNow": True})
         jobs.run(printer, timeout)
-    return _to_table(spark, jobs.stream_sensor_alerts(readings, threshold), out, timeout)
+    root = os.path.join(out, "state")
+    writer = jobs.parsed_batches(jobs.jump_alert_batches(root, threshold), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    return jobs.jump_alert_result(spark, root)
 
 
 def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

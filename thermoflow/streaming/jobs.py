@@ -451,3 +451,44 @@ def window_firing_result(spark: SparkSession, root: str, size: int = WINDOW_SECO
 def too_late_result(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("seq long, id string, timestamp long, temperature double").parquet(
         os.path.join(root, "side", "v=*"))
+
+
+LAST_TEMPERATURES = T.StructType([T.StructField("id", T.StringType()),
+                                  T.StructField("temperature", T.DoubleType())])
+STRICT_JUMP_SCHEMA = "seq long, id string, previous double, temperature double, message string"
+
+
+def jump_alert_batches(root: str, threshold: float = 10.0):
+    """foreachBatch writer for jump alerts with state kept on the JVM.
+
+    Each micro-batch is walked per sensor by the batch ordered scan (busy
+    sensors cut into seq ranges); a sensor's first reading in the batch is
+    compared with its last temperature from earlier batches, which lives in
+    a table of one row per sensor, versioned by batch id.  A sensor's first
+    reading ever is silent; a NaN difference never alerts."""
+    from thermoflow.functions.compare import gt_abs_diff
+    from thermoflow.operators.alerts import JUMP_MESSAGE
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = tables.read_before(spark, os.path.join(root, "last"), batch_id, LAST_TEMPERATURES)
+        scan = ordered_scan(batch.select("seq", "id", "temperature"), ["id"], ["seq"],
+                            lag_of="temperature")
+        previous = F.col("_prev")
+        if last is not None:
+            scan = scan.join(last.withColumnRenamed("temperature", "_carried"), "id", "left")
+            previous = F.when(F.col("_n") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+        alerts = (scan.withColumn("previous", previous)
+                  .filter(F.col("previous").isNotNull()
+                          & gt_abs_diff(F.col("temperature"), F.col("previous"), threshold))
+                  .select("seq", "id", "previous", "temperature", F.lit(JUMP_MESSAGE).alias("message")))
+        tables.write_version(alerts, os.path.join(root, "alerts"), batch_id)
+        newest = batch.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature"))
+        if last is not None:
+            newest = newest.unionByName(last.join(newest.select("id"), "id", "left_anti"))
+        tables.write_version(newest, os.path.join(root, "last"), batch_id)
+    return write
+
+
+def jump_alert_result(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(STRICT_JUMP_SCHEMA).parquet(os.path.join(root, "alerts", "v=*"))
