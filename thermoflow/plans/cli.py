@@ -1,6 +1,6 @@
-"""Run any job standalone, e.g. with spark-submit:
+"""Run any job standalone, e.g. with spark-submit from the repository root:
 
-    spark-submit -m thermoflow.plans.cli sensor_alert_job \\
+    PYTHONPATH=. spark-submit thermoflow/plans/cli.py sensor_alert_job \\
         --tables /data/tables --result /data/out/alerts --set threshold=12
 
 ``--tables`` is the folder of input tables, ``--output`` the job's own sink
