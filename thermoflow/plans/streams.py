@@ -72,18 +72,28 @@ def stream_word_totals(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def stream_rolling_reduce(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           max_files: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Streaming rolling fold: one folded row per arriving reading, per sensor."""
+    """Streaming rolling fold: one folded row per arriving reading, per
+    sensor, with each sensor's count and first timestamp carried between
+    micro-batches."""
     out = _out(spark, output_dir, "stream_rolling_reduce")
-    return _to_table(spark, jobs.stream_rolling_reduce(_readings(spark, tables_dir, max_files)),
-                     out, timeout)
+    root = os.path.join(out, "state")
+    writer = jobs.parsed_batches(jobs.rolling_batches(root, "reduce"), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    return jobs.rolling_result(spark, root)
 
 
 def stream_rolling_max(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        max_files: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Streaming running maximum per sensor at every arriving reading."""
+    """Streaming running maximum per sensor at every arriving reading, with
+    each sensor's count, first timestamp and maximum carried between
+    micro-batches."""
     out = _out(spark, output_dir, "stream_rolling_max")
-    return _to_table(spark, jobs.stream_rolling_max(_readings(spark, tables_dir, max_files)),
-                     out, timeout)
+    root = os.path.join(out, "state")
+    writer = jobs.parsed_batches(jobs.rolling_batches(root, "max"), ("seq",))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    return jobs.rolling_result(spark, root)
 
 
 def stream_count_window_min_by(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

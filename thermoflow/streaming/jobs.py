@@ -492,3 +492,59 @@ def jump_alert_batches(root: str, threshold: float = 10.0):
 
 def jump_alert_result(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STRICT_JUMP_SCHEMA).parquet(os.path.join(root, "alerts", "v=*"))
+
+
+ROLLING_STATE = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("first_ts", T.LongType()), T.StructField("run_max", T.DoubleType()),
+])
+ROLLING_OUTPUT = "id string, n long, seq long, timestamp long, temperature double"
+
+
+def rolling_batches(root: str, mode: str = "max", step_ts: int = 1, step_temp: float = 10.0):
+    """foreachBatch writer for the rolling aggregates with state on the JVM.
+
+    Each micro-batch is numbered and maximised per sensor by the batch
+    ordered scan (busy sensors cut into seq ranges) and offset by the
+    sensor's carried count, first timestamp and running maximum, kept in a
+    table of one row per sensor versioned by batch id.  ``mode='max'`` emits
+    running maxima, ``mode='reduce'`` the fold (id, first + n - 1,
+    temperature + 10)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = tables.read_before(spark, os.path.join(root, "state"), batch_id, ROLLING_STATE)
+        scan = ordered_scan(batch.select("seq", "id", "timestamp", "temperature"), ["id"], ["seq"],
+                            max_of="temperature", first_of=["timestamp"])
+        if state is None:
+            state = spark.createDataFrame([], ROLLING_STATE)
+        joined = scan.join(state, "id", "left")
+        n = F.coalesce(F.col("n"), F.lit(0)) + F.col("_n")
+        first = F.coalesce(F.col("first_ts"), F.col("_first_timestamp"))
+        running = F.greatest(F.col("_max"), F.col("run_max"))
+        rows = joined.select("id", n.alias("_tn"), "seq", "timestamp", "temperature",
+                             first.alias("_first"), running.alias("_run"))
+        if mode == "max":
+            out = rows.select("id", F.col("_tn").alias("n"), "seq", F.col("_first").alias("timestamp"),
+                              F.col("_run").alias("temperature"))
+        else:
+            head = F.col("_tn") == 1
+            out = rows.select(
+                "id", F.col("_tn").alias("n"), "seq",
+                F.when(head, F.col("timestamp"))
+                 .otherwise(F.col("_first") + (F.col("_tn") - 1) * F.lit(step_ts)).alias("timestamp"),
+                F.when(head, F.col("temperature"))
+                 .otherwise(F.col("temperature") + F.lit(step_temp)).alias("temperature"))
+        tables.write_version(out, os.path.join(root, "rows"), batch_id)
+        counts = batch.groupBy("id").agg(
+            F.count(F.lit(1)).alias("_bn"), F.min_by("timestamp", "seq").alias("_bfirst"),
+            F.max("temperature").alias("_bmax"))
+        nxt = counts.join(state, "id", "full").select(
+            "id", (F.coalesce("n", F.lit(0)) + F.coalesce("_bn", F.lit(0))).alias("n"),
+            F.coalesce("first_ts", "_bfirst").alias("first_ts"),
+            F.greatest("run_max", "_bmax").alias("run_max"))
+        tables.write_version(nxt, os.path.join(root, "state"), batch_id)
+    return write
+
+
+def rolling_result(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ROLLING_OUTPUT).parquet(os.path.join(root, "rows", "v=*"))
