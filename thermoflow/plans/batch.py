@@ -8,7 +8,6 @@ root) and return what was written, read back.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
