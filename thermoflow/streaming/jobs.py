@@ -114,9 +114,12 @@ def parsed_batches(write, keep=("seq", "arrived_at")):
             spread = batch.repartition(cores).persist()
             spread.count()
             batch = spread
+        # The writer runs several jobs over the batch; parse it once.
+        readings = parse_readings(batch, keep=keep).persist()
         try:
-            write(parse_readings(batch, keep=keep), batch_id)
+            write(readings, batch_id)
         finally:
+            readings.unpersist()
             if spread is not None:
                 spread.unpersist()
     return run_batch
