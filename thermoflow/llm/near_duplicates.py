@@ -5,9 +5,9 @@ bins of a signature; empty bins borrow from full ones chosen by a hash of the
 bin (optimal densification), so short documents keep unbiased signatures.
 Bands of the signature are buckets.  A bucket links its members to its least
 document only, a star instead of all pairs, and every link is confirmed on
-the full sets.  Buckets that still hold several components afterwards compare
-the members of their smaller components with the rest, so no link is lost to
-the choice of the star's centre.
+the full sets.  Buckets that still hold several components afterwards are
+compared in small random parts, and what stays apart even then meets the other
+components of its bucket, so no link is lost to the choice of the centre.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from thermoflow.session import ship_package
 
 BANDS = 32
 ROWS = 6
+PART = 16
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +126,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     ``component_id`` is the least doc_id reachable over links; that document
     is the one kept.  Documents without words, null texts included, have no
     shingles and are linked with nothing.  Rows with equal sets are one class
-    and never form pairs.  A null doc_id forms a component of its own.
+    and never form pairs.  Rows that share a doc_id are one document with several
+    texts.  A null doc_id forms a component of its own.
     """
     ship_package()
     texts = documents.select("doc_id", "text")
@@ -133,47 +135,61 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     scanned = kept(texts.mapInArrow(
         _scanner(width, bands, rows, False),
         f"doc_id {id_type}, n_shingles long, d1 long, d2 long, bands array<long>"))
-    filled = scanned.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = kept(filled.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("doc_id")))
-    members = (filled.join(classes, ["doc_id", "n_shingles", "d1", "d2"], "left_semi")
-               .dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("bucket")))
+    classes = kept(scanned.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "d1", "d2")
+                   .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")))
+    members = classes.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     centres = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                .where("centre < last").select("bucket", "centre"))
     buckets = kept(members.join(centres, "bucket"))
-    wanted = buckets.select("doc_id").distinct()
-    sets = kept(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = kept(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
                 .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<long>"))
 
-    # One link per document first: most copies join their group with it.
-    nearest = (buckets.where("centre < doc_id").groupBy("doc_id").agg(F.min("centre").alias("b"))
-               .selectExpr("doc_id AS a", "b"))
-    links = kept(confirmed(nearest, sets, percent))
+    # One star link per document first: most copies join their group with it.
+    stars = (buckets.where("centre < doc_id").groupBy("doc_id").agg(F.min("centre").alias("b"))
+             .selectExpr("doc_id AS a", "b"))
+    links = kept(confirmed(stars, sets, percent))
     found = kept(components(links))
 
-    def labelled() -> DataFrame:
-        return (buckets.join(found, buckets.doc_id == found.node, "left")
-                .select("bucket", "doc_id", "centre", F.coalesce("component", "doc_id").alias("component")))
-
-    # Then the other stars, where centre and member are still apart.
-    apart = labelled()
-    middle = found.selectExpr("node AS centre", "component AS centre_component")
-    stars = (apart.where("centre < doc_id").join(middle, "centre", "left")
-             .where("component != coalesce(centre_component, centre)")
-             .selectExpr("doc_id AS a", "centre AS b").distinct().exceptAll(nearest.select("a", "b")))
-    links = kept(links.unionByName(confirmed(stars, sets, percent)))
+    def apart() -> DataFrame:
+        """Members of the buckets that still hold several components, with the
+        component that has most of them and the number of parts to compare."""
+        named = (buckets.join(found, buckets.doc_id == found.node, "left")
+                 .select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+        several = (named.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+                   .agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("of"))
+                   .where("of > 1").selectExpr("bucket", "top.component AS top", f"greatest(1L, n div {PART}) AS parts"))
+        return kept(named.join(several, "bucket"))
+
+    def alike(low: str) -> str:
+        """Fewest shared shingles that link sets of sizes a_size and b_size."""
+        return f"ceil({percent} * (a_size + b_size) / {100 + percent}D - 1e-9) {low}"
+
+    # Then every bucket in parts of a few documents, which joins most others.
+    mixed = apart().withColumn("part", F.expr("pmod(xxhash64(doc_id, bucket), parts)"))
+    left, right = (mixed.selectExpr("bucket", "part", f"doc_id AS {n}", f"size AS {n}_size", f"component AS {n}_part")
+                   for n in "ab")
+    pairs = left.join(right, ["bucket", "part"]).where(f"a > b AND a_part != b_part AND {alike('<= least(a_size, b_size)')}")
+    links = kept(links.unionByName(confirmed(pairs.select("a", "b").distinct(), sets, percent)))
     found = kept(components(links))
 
-    # Last, buckets that hold several components: all but the largest one's
-    # members meet the members of other components.
-    sizes = labelled().groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-             .where("parts > 1").selectExpr("bucket", "top.component AS top"))
-    rest = kept(labelled().join(mixed, "bucket"))
-    few = rest.where("component != top").selectExpr("bucket", "doc_id AS a", "component AS ca")
-    pairs = (few.join(rest.selectExpr("bucket", "doc_id AS b", "component AS cb", "centre", "top"), "bucket")
-             .where("ca != cb AND b != centre AND a != centre AND (cb = top OR a > b)")
-             .select("a", "b").distinct())
-    links = links.unionByName(confirmed(pairs, sets, percent))
+    # What is apart in a larger bucket even now is compared with all documents
+    # around the same component by prefixes: with shingles in one order, linked
+    # sets share one among the first of each.  Shingles that many hold come
+    # last in that order, so copies that differ too much to be linked never meet.
+    mixed = kept(apart().where("parts > 1").select("top", "doc_id", "size", "component").distinct())
+    held = mixed.join(sets, "doc_id")
+    totals = mixed.groupBy("top").agg((F.count("*") / 8).alias("many"))
+    common = (held.select("top", F.explode("shingles").alias("shingle")).groupBy("top", "shingle").count()
+              .join(totals, "top").where("count > many").groupBy("top").agg(F.collect_list("shingle").alias("common")))
+    first = kept(held.join(common, "top", "left").withColumn("common", F.expr("coalesce(common, array())"))
+                 .selectExpr("top", "doc_id", "size", "component", f"""posexplode(slice(concat(
+                     array_sort(array_except(shingles, common)), array_sort(array_intersect(shingles, common))),
+                     1, CAST(size - ceil(size * {percent} / 100D - 1e-9) + 1 AS INT))) AS (at, shingle)"""))
+    left, right = (first.selectExpr("top", "shingle", f"doc_id AS {n}", f"size AS {n}_size", f"component AS {n}_part", f"at AS {n}_at")
+                   for n in "ab")
+    pairs = (left.where("a_part != top").join(right, ["top", "shingle"])
+             .where(f"a_part != b_part AND (b_part = top OR a > b) AND {alike('<= least(a_size - a_at, b_size - b_at)')}"))
+    links = links.unionByName(confirmed(pairs.select("a", "b").distinct(), sets, percent))
     found = components(links).withColumnRenamed("node", "doc_id")
 
     named = (classes.join(found, "doc_id", "left")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import byte_bpe, decontaminate, near_duplicates, personal_data, quality
+from thermoflow.llm import (byte_bpe, decontaminate, language_id, near_duplicates, personal_data,
+                              perplexity_rules, quality, sharding)
 from thermoflow.sources.tables import read_table
 
 
@@ -54,3 +55,23 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(F.expr(named.format(f"filter(spans, s -> s.kind IN ({basic}))")), 256).alias("base_sha256"),
                         F.expr(named.format("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, equal texts together."""
+    return sharding.shard_by_bytes(read_table(spark, tables_dir, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learned from two folds of three."""
+    documents = read_table(spark, tables_dir, "documents")
+    counts = language_id.learn(documents.where(fold("doc_id", 3) != 1))
+    return language_id.identify(documents, counts).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")
+
+
+def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain counts and the perplexity verdict of every document."""
+    return perplexity_rules.judge(read_table(spark, tables_dir, "documents"))
