@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import (byte_bpe, decontaminate, language_id, near_duplicates, personal_data,
-                              perplexity_rules, quality, sharding)
+from thermoflow.llm import (byte_bpe, decontaminate, interpolated_lm, language_id, near_duplicates,
+                              perplexity_rules, personal_data, quality, sharding)
 from thermoflow.sources.tables import read_table
 
 
@@ -75,3 +75,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain counts and the perplexity verdict of every document."""
     return perplexity_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six folds of seven;
+    a tenth of these is held out while the mixture's weights are learned."""
+    held_out = fold("doc_id", 7) == 2
+    tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    return interpolated_lm.score(read_table(spark, tables_dir, "documents"), ~held_out, tuning).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
