@@ -10,6 +10,7 @@ per block, so buckets stay even.  Everything travels as compressed arrays.
 from __future__ import annotations
 
 import io
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -24,11 +25,11 @@ LAYOUT = -1
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed string.  Bytes of equal weight lie together,
     which makes small and sorted numbers small."""
-    out = io.BytesIO()
+    out, codec = io.BytesIO(), pa.Codec("zstd", compression_level=3)
     for a in arrays:
         a = np.ascontiguousarray(a)
         planes = a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()
-        squeezed = pa.compress(planes, codec="zstd", asbytes=True)
+        squeezed = codec.compress(planes, asbytes=True)
         out.write(np.array([len(a), len(squeezed)], np.int64).tobytes() + a.dtype.str.encode().ljust(4) + squeezed)
     return out.getvalue()
 
@@ -45,9 +46,37 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return arrays
 
 
+def short_codes(numbers: np.ndarray) -> list[np.ndarray]:
+    """Numbers in one to three bytes each, small ones shortest, as streams for
+    ``pack``; rare large ones take five."""
+    n = numbers.astype(np.int64)
+    steps = [(n >= 192) & (n < 14_528), (n >= 14_528) & (n < 473_280), n >= 473_280]
+    heads = np.select(steps, [192 + (n - 192) // 256, 248 + (n - 14_528) // 65_536, 255], n)
+    return [heads.astype(np.uint8), ((n[steps[0]] - 192) % 256).astype(np.uint8),
+            ((n[steps[1]] - 14_528) % 65_536).astype(np.uint16), n[steps[2]].astype(np.uint32)]
+
+
+def long_numbers(heads: np.ndarray, *tails: np.ndarray) -> np.ndarray:
+    """The numbers that ``short_codes`` was given."""
+    n = heads.astype(np.int64)
+    steps = [(heads >= 192) & (heads < 248), (heads >= 248) & (heads < 255), heads == 255]
+    n[steps[0]] = 192 + (n[steps[0]] - 192) * 256 + tails[0]
+    n[steps[1]] = 14_528 + (n[steps[1]] - 248) * 65_536 + tails[1]
+    n[steps[2]] = tails[2]
+    return n
+
+
+def by_use(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Old numbers in order of use, most used first, and ``numbers`` renumbered so."""
+    order = np.argsort(-np.bincount(numbers, minlength=size), kind="stable")
+    new = np.empty(size, np.int64)
+    new[order] = np.arange(size)
+    return order, new[numbers]
+
+
 def rows_of(block: str, buckets: int, layout: bytes, asks: list[tuple[int, bytes]]) -> pa.RecordBatch:
     """A block's rows: its layout, then its question to each bucket."""
-    home = sum(block.encode()) % buckets
+    home = zlib.crc32(block.encode()) % buckets
     return pa.RecordBatch.from_arrays([
         pa.array([block] * (len(asks) + 1)), pa.array([home, *(b for b, _ in asks)], pa.int32()),
         pa.array([LAYOUT, *(b for b, _ in asks)], pa.int32()), pa.array([layout, *(p for _, p in asks)], pa.binary())], NAMES)

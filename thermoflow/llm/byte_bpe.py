@@ -62,11 +62,12 @@ def _splitter(buckets: int):
         number = defaultdict(count().__next__)
 
         def block() -> pa.RecordBatch:
-            words = pa.array(number, pa.string())
+            order, numbers = blocks.by_use(np.frombuffer(places, np.uint32), len(number))
+            words = pa.array(number, pa.string()).take(pa.array(order))
             ends = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
             data = np.frombuffer(words.buffers()[2], np.uint8) if ends[-1] else np.zeros(0, np.uint8)
             home = (hasher(data, ends[:-1], ends[1:]) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(home, kind="stable")
+            order = np.argsort(home, kind="stable")  # keeps numbers rising in each bucket
             cuts = np.flatnonzero(np.diff(home[order])) + 1
             asks = []
             for chosen in np.split(order, cuts) if len(order) else []:
@@ -74,13 +75,13 @@ def _splitter(buckets: int):
                 offsets = np.frombuffer(part.buffers()[1], np.int32)[:len(part) + 1]
                 asks.append((int(home[chosen[0]]), blocks.pack(
                     np.diff(offsets).astype(np.uint32), np.frombuffer(part.buffers()[2], np.uint8)[:offsets[-1]],
-                    chosen.astype(np.uint32))))
+                    *blocks.short_codes(np.diff(chosen, prepend=0)))))
             sink = pa.BufferOutputStream()
             keys = pa.RecordBatch.from_arrays([pa.concat_arrays(ids)], ["doc_id"])
             with pa.ipc.new_stream(sink, keys.schema) as out:
                 out.write_batch(keys)
             layout = blocks.pack(np.array([len(words)], np.int64), np.array(lengths, np.int64),
-                                 np.frombuffer(places, np.uint32), np.frombuffer(sink.getvalue(), np.uint8))
+                                 np.frombuffer(sink.getvalue(), np.uint8), *blocks.short_codes(numbers))
             return blocks.rows_of(f"{task}-{ordinal}", buckets, layout, asks)
 
         for batch in batches:
@@ -124,7 +125,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         known: dict[bytes, array] = {}
         replies = []
         for ask in asks:
-            sizes, data, numbers = blocks.unpack(ask)
+            sizes, data, *steps = blocks.unpack(ask)
             data, ends = data.tobytes(), np.cumsum(sizes, dtype=np.int64).tolist()
             counts, found, start = [], array("I"), 0
             for end in ends:
@@ -135,15 +136,17 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 counts.append(len(tokens))
                 found.extend(tokens)
                 start = end
-            replies.append(blocks.pack(numbers, np.array(counts, np.uint32), np.frombuffer(found, np.uint32)))
+            replies.append(blocks.pack(np.array(counts, np.uint32), np.frombuffer(found, np.uint32), *steps))
         return replies
 
     def assemble(table: pa.Table) -> pa.Table:
         layout, replies = blocks.gathered(table)
-        total, lengths, places, keys = blocks.unpack(layout)
+        total, lengths, keys, *codes = blocks.unpack(layout)
+        places = blocks.long_numbers(*codes)
         words = np.full(int(total[0]), None, object)
         for _, reply in replies:
-            numbers, counts, found = blocks.unpack(reply)
+            counts, found, *steps = blocks.unpack(reply)
+            numbers = np.cumsum(blocks.long_numbers(*steps))
             cuts = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]) * 4
             flat = found.tobytes()
             for i, start, end in zip(numbers.tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):

@@ -71,9 +71,9 @@ def _scanner(buckets: int):
 
         def block() -> pa.RecordBatch:
             words, role, size = np.concatenate(tokens), np.concatenate(roles), np.concatenate(sizes)
-            known, number, uses = np.unique(words, return_inverse=True, return_counts=True)
-            rank = np.argsort(-uses, kind="stable")  # frequent words get small numbers
-            known, number = known[rank], np.argsort(rank)[number].astype(np.uint32)
+            known, number = np.unique(words, return_inverse=True)
+            rank, number = blocks.by_use(number, len(known))
+            known = known[rank]
             keys = _Keys(known, number, buckets)
             who = np.repeat(role, size)
             counts = [keys.tally(who == r) for r in (COUNTED, TUNING)]
@@ -83,7 +83,7 @@ def _scanner(buckets: int):
             column = pa.RecordBatch.from_arrays([pa.concat_arrays(ids)], ["doc_id"])
             with pa.ipc.new_stream(sink, column.schema) as out:
                 out.write_batch(column)
-            layout = blocks.pack(role, size, known, number, np.frombuffer(sink.getvalue(), np.uint8))
+            layout = blocks.pack(role, size, known, np.frombuffer(sink.getvalue(), np.uint8), *blocks.short_codes(number))
             return blocks.rows_of(f"{task}-{ordinal}", buckets, layout, asks)
 
         for batch in batches:
@@ -139,9 +139,9 @@ class _Block:
     """A block's documents with the counts of every token."""
 
     def __init__(self, layout: bytes, counts: bytes, buckets: int):
-        self.role, self.size, known, number, ids = blocks.unpack(layout)
+        self.role, self.size, known, ids, *codes = blocks.unpack(layout)
         self.ids = pa.ipc.open_stream(pa.py_buffer(ids)).read_all().column(0).combine_chunks()
-        self.keys = _Keys(known, number, buckets)
+        self.keys = _Keys(known, blocks.long_numbers(*codes), buckets)
         self.rest, self.tuning = blocks.unpack(counts)
         self.starts = np.cumsum(self.size) - self.size
 
