@@ -1,53 +1,6 @@
-import math
-
-from thermoflow.sources import from_rows, generate_readings
-
-
-def test_generator_is_repeatable_and_partition_independent(spark):
-    a = generate_readings(spark, sensors=5, ticks=400, seed=7)
-    b = generate_readings(spark, sensors=5, ticks=400, seed=7, rows_per_split=37).repartition(3)
-    rows_a = sorted((r["id"], r["seq"], round(r["temperature"], 9)) for r in a.collect())
-    rows_b = sorted((r["id"], r["seq"], round(r["temperature"], 9)) for r in b.collect())
-    assert rows_a == rows_b and len(rows_a) == 2000
-    c = generate_readings(spark, sensors=5, ticks=400, seed=8)
-    assert sorted(r["temperature"] for r in c.collect()) != sorted(t for _, _, t in rows_a)
-
-
-def test_generator_steps_are_standard_normal(spark):
-    df = generate_readings(spark, sensors=4, ticks=2500, seed=1).orderBy("id", "seq")
-    by_sensor = {}
-    for r in df.collect():
-        by_sensor.setdefault(r["id"], []).append(r["temperature"])
-    steps = [b - a for temps in by_sensor.values() for a, b in zip(temps, temps[1:])]
-    mean = sum(steps) / len(steps)
-    sd = math.sqrt(sum((s - mean) ** 2 for s in steps) / len(steps))
-    assert abs(mean) < 0.05 and abs(sd - 1.0) < 0.05
-    ids = {r["id"] for r in df.select("id").distinct().collect()}
-    assert ids == {"sensor_1", "sensor_2", "sensor_3", "sensor_4"}
+from thermoflow.sources import from_rows
 
 
 def test_from_rows(spark):
     df = from_rows(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)])
     assert [tuple(r) for r in df.collect()] == [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)]
-
-
-def test_generator_stream_matches_table(spark, tmp_path):
-    from thermoflow.sources import generate_readings_stream
-    from thermoflow.streaming import jobs
-
-    stream = generate_readings_stream(spark, sensors=3, rows_per_second=50, seed=3)
-    query = jobs.start(stream, str(tmp_path / "ckpt"), str(tmp_path / "out"),
-                       trigger={"processingTime": "1 second"})
-    import time
-
-    deadline = time.time() + 180
-    while time.time() < deadline and sum(p.get("numInputRows", 0) for p in query.recentProgress) == 0:
-        time.sleep(0.5)
-    query.stop()
-    got = spark.read.schema(stream.schema).parquet(str(tmp_path / "out"))
-    assert got.count() > 0
-    table = {r["seq"]: r["temperature"] for r in generate_readings(spark, sensors=3, ticks=2000, seed=3).collect()}
-    # The rate source numbers rows 0, 1, 2, ... like the table's seq, so
-    # every streamed reading equals the table's reading of the same seq.
-    for r in got.collect():
-        assert abs(r["temperature"] - table[r["seq"]]) < 1e-6

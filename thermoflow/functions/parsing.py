@@ -18,13 +18,13 @@ FIELD_PADDING = " \t"
 # stamps exceed it and are rejected by the lenient parser.
 TIMESTAMP_MAX = 9_999_999_999
 
-# A whole number, optionally signed.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# A whole number, optionally signed.  \z also refuses a final line break.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # A decimal or exponent numeral, NaN or Infinity, optionally signed.  Spark's
 # own cast also takes forms such as 'inf' or '1d'; this pattern keeps the
 # accepted language to the numerals a JVM double parser reads.
-DOUBLE_NUMERAL = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DOUBLE_NUMERAL = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("null_line", "too_few_fields", "bad_timestamp", "bad_temperature")
@@ -50,22 +50,7 @@ def strict_timestamp(fields: Column) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def parsed_timestamp(fields: Column) -> Column:
-    """Field two as epoch seconds in 0..TIMESTAMP_MAX; null otherwise."""
-    value = strict_timestamp(fields)
-    return F.when(value.between(0, TIMESTAMP_MAX), value)
-
-
 def parsed_temperature(fields: Column) -> Column:
     """Field three as a double; overflow reads as Infinity, junk as null."""
     text = _field(fields, 2)
     return F.when(text.rlike(DOUBLE_NUMERAL), text.try_cast("double"))
-
-
-def line_reason(line: Column, timestamp: Column, temperature: Column) -> Column:
-    """The first rejection reason that applies to a line, or null if valid."""
-    fields = line_fields(line)
-    return (F.when(line.isNull(), F.lit("null_line"))
-            .when(F.size(fields) < 3, F.lit("too_few_fields"))
-            .when(timestamp.isNull(), F.lit("bad_timestamp"))
-            .when(temperature.isNull(), F.lit("bad_temperature")))

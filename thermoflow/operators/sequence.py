@@ -3,15 +3,10 @@
 Rolling aggregates, jump alerts and watermarks all walk a key's rows in
 arrival order.  A plain ``Window.partitionBy(key).orderBy(seq)`` puts every
 row of a key in one task, and a key may hold a third of the data.  Instead,
-a key with more than ``rows_per_split`` rows is cut into ranges of its order
-column ("splits").  Each split is scanned as its own window partition, a
-small per-split summary carries counts, last values and maxima across split
-borders, and one join on (key, split) stitches the two together.
-
-Only keys above the threshold get more than one split, so the hot-key table
-holds at most ``total rows / rows_per_split`` rows; that bound is what makes
-it safe to broadcast.  The summary has one row per split of a hot key and
-one per ordinary key.
+the order column is cut into fixed ranges of ``rows_per_split`` values.  Each
+(key, range) is scanned as its own window partition, a small summary of each
+carries counts, last values and maxima across range borders, and one join on
+(key, range) stitches the two together.  The plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -21,79 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows scanned by one window partition.
+# Values of the order column in one range, and so at most about as many rows
+# (copies aside) in one window partition.
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
 
 SPLIT = "_split"
 
-# Below this many rows a global (keyless) scan runs as one window partition;
-# above it, as at least two ranges per core.
-GLOBAL_MIN_ROWS = DEFAULT_ROWS_PER_SPLIT
-
-
-def add_splits(df: DataFrame, keys: Sequence[str], order_col: str,
-               rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, bool]:
-    """Add ``_split``: 0 for ordinary keys, the ordinal of an order range for
-    keys with more than ``rows_per_split`` rows.  Also says whether any key
-    was cut at all."""
-    order = F.col(order_col)
-    spark = df.sparkSession
-    if not keys:
-        # One global order: cut the whole range.  A single aggregate row of
-        # three numbers comes back to the driver.
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"),
-                       F.max(order).alias("hi")).first()
-        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-        # A global order has no key to spread over: past GLOBAL_MIN_ROWS it
-        # is cut into at least a few ranges per core.
-        cores = spark.sparkContext.defaultParallelism
-        splits = max(-(-(n or 0) // rows_per_split), min(2 * cores, (n or 0) // GLOBAL_MIN_ROWS))
-        if splits <= 1:
-            return df.withColumn(SPLIT, F.lit(0).cast("long")), False
-        width = max(1, (hi - lo) // splits + 1)
-        return df.withColumn(SPLIT, F.floor((order - F.lit(lo)) / F.lit(width)).cast("long")), True
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-           .filter(F.col("_n") > rows_per_split)
-           .select(*keys, "_lo",
-                   (F.floor((F.col("_hi") - F.col("_lo")) * F.lit(rows_per_split) / F.col("_n"))
-                    + 1).cast("long").alias("_width")))
-    # At most (rows / rows_per_split) keys pass the filter: a proven bound,
-    # so the table may come to the driver and be broadcast back.
-    hot_rows = hot.collect()
-    if not hot_rows:
-        return df.withColumn(SPLIT, F.lit(0).cast("long")), False
-    hot_df = spark.createDataFrame(hot_rows, hot.schema)
-    joined = df.join(F.broadcast(hot_df), list(keys), "left")
-    split = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((order - F.col("_lo")) / F.col("_width")).cast("long"))
-    return joined.withColumn(SPLIT, split).drop("_lo", "_width"), True
-
-
-def _plain_scan(df: DataFrame, keys, order_cols, lag_of, max_of, first_of, flags, sums,
-                exclusive_max, copy_numbers) -> DataFrame:
-    """The scan when no key needs cutting: one window partition per key."""
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = df.withColumn("_n", F.row_number().over(w).cast("long"))
-    if copy_numbers:
-        tie = Window.partitionBy(*keys, order_cols[0]).orderBy(*order_cols)
-        out = out.withColumn("_copy", F.row_number().over(tie))
-    if lag_of is not None:
-        out = out.withColumn("_prev", F.lag(lag_of).over(w))
-    if max_of is not None:
-        before = (Window.partitionBy(*keys) if keys else Window).orderBy(order_cols[0]).rangeBetween(
-            Window.unboundedPreceding, -1)
-        out = out.withColumn("_max", F.max(max_of).over(before if exclusive_max else upto))
-    for c in first_of:
-        out = out.withColumn(f"_first_{c}", F.first(c).over(whole))
-    for flag in flags:
-        out = out.withColumn(f"_cum_{flag}", F.sum(F.col(flag).cast("long")).over(upto))
-    for c in sums:
-        out = out.withColumn(f"_sum_{c}", F.sum(c).over(upto))
-    return out
-
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                  lag_of: str | None = None, max_of: str | None = None,
@@ -117,10 +45,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     ``order_cols[0]`` must be numeric; later columns only break ties.
     """
-    split_df, cut = add_splits(df, keys, order_cols[0], rows_per_split)
-    if not cut:
-        return _plain_scan(df, keys, order_cols, lag_of, max_of, first_of, flags, sums,
-                           exclusive_max, copy_numbers)
+    split_df = df.withColumn(SPLIT, F.floor(F.col(order_cols[0]) / F.lit(rows_per_split)).cast("long"))
     part = list(keys) + [SPLIT]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

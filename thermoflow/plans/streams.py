@@ -77,7 +77,7 @@ def stream_rolling_reduce(spark: SparkSession, tables_dir: str, output_dir: str
     micro-batches."""
     out = _out(spark, output_dir, "stream_rolling_reduce")
     root = os.path.join(out, "state")
-    writer = jobs.parsed_batches(jobs.rolling_batches(root, "reduce"), ("seq",))
+    writer = jobs.parsed_batches(jobs.rolling_batches(root, "reduce"), ("seq",), root)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     return jobs.rolling_result(spark, root)
@@ -90,7 +90,7 @@ def stream_rolling_max(spark: SparkSession, tables_dir: str, output_dir: str | N
     micro-batches."""
     out = _out(spark, output_dir, "stream_rolling_max")
     root = os.path.join(out, "state")
-    writer = jobs.parsed_batches(jobs.rolling_batches(root, "max"), ("seq",))
+    writer = jobs.parsed_batches(jobs.rolling_batches(root, "max"), ("seq",), root)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     return jobs.rolling_result(spark, root)
@@ -131,36 +131,32 @@ def stream_freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def stream_rising_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         delay_seconds: int = 10, wait_seconds: float | None = None,
-                         max_wait: float = 300.0) -> DataFrame:
+                         delay_seconds: int = 10, timeout: float | None = None) -> DataFrame:
     """Rising alerts on wall-clock timers.  The query runs on a one-second
     trigger until the input is processed and the timers armed by it have
-    had time to fire, then stops."""
+    fired, then stops; a ``timeout`` that ends it earlier is an error."""
     out = _out(spark, output_dir, "stream_rising_alerts")
-    alerts = jobs.stream_rising_alerts(_readings(spark, tables_dir), delay_seconds)
     data = os.path.join(out, "data")
-    query = jobs.start(alerts, os.path.join(out, "checkpoint"), data,
-                       trigger={"processingTime": "1 second"})
+    if read_table(spark, tables_dir, "sensor_feed*").isEmpty():
+        return spark.createDataFrame([], jobs.RISING_SCHEMA)
+    alerts = jobs.stream_rising_alerts(_readings(spark, tables_dir), delay_seconds)
+    query = jobs.start(alerts, os.path.join(out, "checkpoint"), data, trigger={"processingTime": "1 second"})
+    began, armed_at, batch_at_deadline = time.time(), None, None
     try:
-        # The first batch with input arms the timers; a batch that starts
-        # after their deadlines fires them.  Wait for the first, then for the
-        # delay, then for two more batches to finish (so the second of them
-        # began after the delay), all within max_wait.
-        limit = time.time() + max_wait
-        settle = delay_seconds + 1 if wait_seconds is None else wait_seconds
-        armed_at = None
-        batch_at_deadline = None
-        while time.time() < limit and query.isActive:
+        # The batch with the input arms the timers.  Once the delay has passed,
+        # the second batch to finish began after it and has fired them.
+        while query.isActive:
             last = query.lastProgress
             if armed_at is None:
                 if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
                     armed_at = time.time()
-            elif time.time() >= armed_at + settle:
-                current = last["batchId"] if last else -1
+            elif time.time() > armed_at + delay_seconds + 1:
                 if batch_at_deadline is None:
-                    batch_at_deadline = current
-                elif current >= batch_at_deadline + 2:
+                    batch_at_deadline = last["batchId"]
+                elif last["batchId"] >= batch_at_deadline + 2:
                     break
+            if timeout is not None and time.time() > began + timeout:
+                raise TimeoutError(f"the timers had not fired after {timeout} s")
             time.sleep(0.5)
     finally:
         query.stop()
@@ -175,7 +171,8 @@ def stream_window_min_by(spark: SparkSession, tables_dir: str, output_dir: str |
     watermark closes the window; rows behind the watermark are dropped.
     Returns the emitted windows plus those still open at input end."""
     out = _out(spark, output_dir, "stream_window_min_by")
-    writer = jobs.parsed_batches(jobs.window_min_batches(os.path.join(out, "state")), ("seq",))
+    writer = jobs.parsed_batches(jobs.window_min_batches(os.path.join(out, "state")), ("seq",),
+                                 os.path.join(out, "state"))
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     return jobs.window_min_result(spark, os.path.join(out, "state"))
@@ -188,7 +185,7 @@ def stream_marker_watermark(spark: SparkSession, tables_dir: str, output_dir: st
     batches) and its lateness status."""
     out = _out(spark, output_dir, "stream_marker_watermark")
     root = os.path.join(out, "state")
-    writer = jobs.parsed_batches(jobs.marker_watermark_batches(root, marker), ("seq",))
+    writer = jobs.parsed_batches(jobs.marker_watermark_batches(root, marker), ("seq",), root)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     return spark.read.parquet(os.path.join(root, "stamped", "v=*"))
@@ -201,7 +198,8 @@ def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | N
     root = os.path.join(out, "table")
     initial = read_table(spark, tables_dir, "temperature_store")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.table_upsert_batches(root, initial))),
+                        foreach_batch=jobs.parsed_batches(jobs.table_upsert_batches(root, initial),
+                                                            in_order=os.path.join(out, "state"))),
              timeout)
     return tables.read_latest(spark, root, schemas.TEMPERATURE_TABLE) or initial
 
@@ -213,7 +211,8 @@ def stream_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | No
     root = os.path.join(out, "hash")
     initial = read_table(spark, tables_dir, "hash_store")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial))),
+                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial),
+                                                            in_order=os.path.join(out, "state"))),
              timeout)
     return tables.read_latest(spark, root, schemas.HASH_ENTRIES) or initial
 
@@ -252,7 +251,7 @@ def kafka_relay_resumable(spark: SparkSession, tables_dir: str, output_dir: str
     data = os.path.join(out, "data")
     trigger = {"processingTime": interval} if interval else None
     jobs.run(jobs.resumable_stream(relay, data, os.path.join(out, "checkpoint"), trigger=trigger),
-             timeout)
+             timeout, continuous=bool(interval))
     return spark.read.schema(relay.schema).parquet(data)
 
 
@@ -295,7 +294,7 @@ def sensor_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
                                os.path.join(out, "print-checkpoint"), {"availableNow": True})
         jobs.run(printer, timeout)
     root = os.path.join(out, "state")
-    writer = jobs.parsed_batches(jobs.jump_alert_batches(root, threshold), ("seq",))
+    writer = jobs.parsed_batches(jobs.jump_alert_batches(root, threshold), ("seq",), root)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     return jobs.jump_alert_result(spark, root)
@@ -334,6 +333,6 @@ def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str |
     root = os.path.join(out, "state")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         trigger=trigger,
-                        foreach_batch=jobs.parsed_batches(jobs.window_firing_batches(root), ("seq",))),
-             timeout)
+                        foreach_batch=jobs.parsed_batches(jobs.window_firing_batches(root), ("seq",), root)),
+             timeout, continuous=bool(interval))
     return jobs.window_firing_result(spark, root)

@@ -31,8 +31,3 @@ HASH_ENTRIES = T.StructType([
     T.StructField("field", T.StringType(), False),
     T.StructField("value", T.StringType(), False),
 ])
-
-WORD_COUNT = T.StructType([
-    T.StructField("word", T.StringType(), False),
-    T.StructField("count", T.LongType(), False),
-])

@@ -18,41 +18,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A large table arrives in many file splits and is left alone.  A small
-    table stored as one row group would otherwise be parsed by a single
-    task, and the optimizer would push filters back below a plain
-    repartition, so the spread rows are written once with a reliable
-    checkpoint (to the shared checkpoint folder) and read from there.
-    """
-    from thermoflow.session import checkpoint_root
-
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(cores).checkpoint(eager=True)
-
-
 def read_sensor_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sensor messages: seq, arrived_at, line."""
-    return spread(spark.read.schema(schemas.SENSOR_FEED).parquet(table_path(tables_dir, "sensor_feed")))
+    return spark.read.schema(schemas.SENSOR_FEED).parquet(table_path(tables_dir, "sensor_feed"))
 
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of text files: line_id, path, line_no, line."""
-    return spread(spark.read.schema(schemas.TEXT_LINES).parquet(table_path(tables_dir, "text_lines")))
+    return spark.read.schema(schemas.TEXT_LINES).parquet(table_path(tables_dir, "text_lines"))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files named ``name.parquet`` (or ``name*.parquet``) in ``folder``
-    as an unbounded stream; files added later are picked up by later batches."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """The table ``name`` in ``folder`` as an unbounded stream: every file or
+    folder of part files called ``name*.parquet``; files added later are picked
+    up by later batches."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))

@@ -17,12 +17,10 @@ from thermoflow.operators.windows import WINDOW_SECONDS, window_start
 from thermoflow.sinks import hash as hash_sink, jdbc
 from thermoflow.streaming import tables
 from thermoflow.streaming.processors import (
-    CountWindowProcessor, JumpProcessor, RisingProcessor, RollingProcessor, RunningCountProcessor,
+    CountWindowProcessor, JumpProcessor, RisingProcessor, RunningCountProcessor,
     restore_nan,
 )
 
-ROLLING_SCHEMA = ("id string, n long, seq long, timestamp long, temperature double, "
-                  "temperature_nan boolean")
 COUNT_WINDOW_SCHEMA = ("id string, group_no long, seq long, timestamp long, temperature double, "
                        "temperature_nan boolean")
 JUMP_SCHEMA = "seq long, id string, temperature double, previous double, message string"
@@ -32,18 +30,6 @@ RISING_SCHEMA = "id string, fired_at timestamp, message string"
 
 # ------------------------------------------------------- per-key state (TWS)
 
-def stream_rolling_reduce(readings: DataFrame) -> DataFrame:
-    return restore_nan(readings.select("id", "seq", "timestamp", "temperature").groupBy("id")
-                       .transformWithStateInPandas(RollingProcessor("reduce"), ROLLING_SCHEMA,
-                                                   "Append", "None"))
-
-
-def stream_rolling_max(readings: DataFrame) -> DataFrame:
-    return restore_nan(readings.select("id", "seq", "timestamp", "temperature").groupBy("id")
-                       .transformWithStateInPandas(RollingProcessor("max"), ROLLING_SCHEMA,
-                                                   "Append", "None"))
-
-
 def stream_count_window_min_by(readings: DataFrame, n: int = 2) -> DataFrame:
     return restore_nan(readings.select("id", "seq", "timestamp", "temperature").groupBy("id")
                        .transformWithStateInPandas(CountWindowProcessor(n), COUNT_WINDOW_SCHEMA,
@@ -99,41 +85,54 @@ def resumable_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return start(df, checkpoint, path, fmt=fmt, trigger=trigger, partition_by=partition_by)
 
 
-def parsed_batches(write, keep=("seq", "arrived_at")):
+def parsed_batches(write, keep=("seq", "arrived_at"), in_order: str | None = None):
     """Wrap a foreachBatch writer of readings so it takes raw messages.
 
-    A micro-batch with fewer partitions than the session has cores (one
-    large file, say) is spread round-robin and cached first, so parsing runs
-    on every core and the parse filter cannot sink back into the scan."""
+    ``in_order`` names a state folder for writers that carry state in arrival
+    order: the greatest ``seq`` is carried with it, and a batch that starts
+    below it fails before anything is written.  File streams order files by
+    modification time, which need not follow arrival."""
     from thermoflow.operators.readings import parse_readings
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        spread = None
-        if batch.rdd.getNumPartitions() < cores:
-            spread = batch.repartition(cores).persist()
-            spread.count()
-            batch = spread
+        if in_order:
+            _check_order(batch, batch_id, os.path.join(in_order, "order"))
         # The writer runs several jobs over the batch; parse it once.
         readings = parse_readings(batch, keep=keep).persist()
         try:
             write(readings, batch_id)
         finally:
             readings.unpersist()
-            if spread is not None:
-                spread.unpersist()
     return run_batch
 
 
-def run(query, timeout_seconds: float | None = None) -> None:
-    """Wait for an ``availableNow`` query, then stop it."""
+def _check_order(batch: DataFrame, batch_id: int, root: str) -> None:
+    spark = batch.sparkSession
+    before = tables.read_before(spark, root, batch_id, PROGRESS)
+    reached = None if before is None else before.first()["seen"]
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if reached is not None and low is not None and low < reached:
+        raise ValueError(f"batch {batch_id} starts at seq {low}, but earlier batches reached {reached}; "
+                         "give the files modification times in arrival order, or read them in one batch")
+    seen = max((x for x in (reached, high) if x is not None), default=None)
+    tables.write_version(spark.createDataFrame([(seen,)], PROGRESS), root, batch_id)
+
+
+def run(query, timeout_seconds: float | None = None, continuous: bool = False) -> None:
+    """Wait for a query, then stop it.
+
+    An ``availableNow`` query ends by itself; if ``timeout_seconds`` pass
+    first, its result would be incomplete, so that is an error.  A
+    ``continuous`` query runs until then."""
     try:
-        query.awaitTermination(timeout_seconds)
+        ended = query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if timeout_seconds is not None and not ended and not continuous:
+        raise TimeoutError(f"the stream had input left after {timeout_seconds} s; run it again to resume")
 
 
 def freezing_monitor_batches(freezing_path: str, main_path: str):
@@ -337,13 +336,6 @@ def arrival_window_result(spark: SparkSession, root: str, include_open: bool = T
                        F.col("best.temperature").alias("temperature"))
 
 
-def stream_sensor_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts above ``threshold`` as readings arrive; a sensor's first
-    reading is silent."""
-    return stream_jump_alerts(readings, threshold, inclusive=False, initial=None).select(
-        "seq", "id", "previous", "temperature", "message")
-
-
 BEST = T.StructType([T.StructField("temperature", T.DoubleType()), T.StructField("seq", T.LongType()),
                      T.StructField("timestamp", T.LongType())])
 FIRING_WINDOWS = T.StructType([

@@ -25,19 +25,6 @@ def _sorted_rows(rows, order: str) -> pd.DataFrame:
     return batch.sort_values(order, kind="stable", ignore_index=True)
 
 
-def _running_max_nan_high(values: np.ndarray, start: float | None) -> np.ndarray:
-    """Running maximum where NaN ranks above every number."""
-    nan = np.isnan(values)
-    seen_nan = np.logical_or.accumulate(nan)
-    filled = np.where(nan, -np.inf, values)
-    run = np.maximum.accumulate(filled)
-    if start is not None:
-        if np.isnan(start):
-            return np.full(len(values), np.nan)
-        run = np.maximum(run, start)
-    return np.where(seen_nan, np.nan, run)
-
-
 def restore_nan(df, col: str = "temperature"):
     """Turn the (null, flag) pair emitted by a processor back into NaN."""
     from pyspark.sql import functions as F
@@ -46,49 +33,6 @@ def restore_nan(df, col: str = "temperature"):
     return df.withColumn(col, F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(col))).drop(flag)
 
 
-class RollingProcessor(StatefulProcessor):
-    """Rolling reduce or rolling max per sensor, one row per reading.
-
-    State: (n, first_timestamp, running_max).  ``mode='reduce'`` emits
-    (id, n, seq, first + n - 1, temperature + 10) after the first reading;
-    ``mode='max'`` emits (id, n, seq, first timestamp, running maximum)."""
-
-    def __init__(self, mode: str = "reduce", order: str = "seq"):
-        self.mode = mode
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "rolling", "n long, first_ts long, run_max double, max_nan boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, self.order)
-        if batch.empty:
-            return
-        saved = self.state.get()
-        if saved is not None:
-            n0, first_ts, run_max, max_nan = saved
-            run_max = float("nan") if max_nan else run_max
-        else:
-            n0, first_ts, run_max = 0, int(batch["timestamp"].iloc[0]), None
-        m = len(batch)
-        n = np.arange(n0 + 1, n0 + m + 1, dtype="int64")
-        temps = batch["temperature"].to_numpy(dtype="float64")
-        maxima = _running_max_nan_high(temps, run_max)
-        if self.mode == "reduce":
-            ts = np.where(n == 1, batch["timestamp"].to_numpy(dtype="int64"), first_ts + n - 1)
-            temp = np.where(n == 1, temps, temps + 10.0)
-        else:
-            ts = np.full(m, first_ts, dtype="int64")
-            temp = maxima
-        last = float(maxima[-1])
-        self.state.update((int(n[-1]), int(first_ts), None if np.isnan(last) else last,
-                           bool(np.isnan(last))))
-        yield pd.DataFrame({"id": key[0], "n": n, self.order: batch[self.order].to_numpy(),
-                            "timestamp": ts, "temperature": temp,
-                            "temperature_nan": np.isnan(temp)})
-
-
 class CountWindowProcessor(StatefulProcessor):
     """Tumbling groups of ``n`` arrivals per sensor; emits the coldest
     member of each full group (ties to the earliest).  State: the count so
@@ -251,23 +195,3 @@ class RisingProcessor(StatefulProcessor):
         fired = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
         yield pd.DataFrame({"id": [key[0]], "fired_at": [fired],
                             "message": [f"sensor {key[0]}{self.suffix}"]})
-
-
-class WalkProcessor(StatefulProcessor):
-    """Random walk per generated sensor: adds each tick's step to the
-    sensor's running total.  State: the total so far."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("walk", "total double")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, "tick")
-        if batch.empty:
-            return
-        saved = self.total.get()
-        start = saved[0] if saved is not None else 0.0
-        walk = start + np.cumsum(batch["step"].to_numpy(dtype="float64"))
-        self.total.update((float(walk[-1]),))
-        out = batch[["n", "tick", "seq", "event_time"]].copy()
-        out["_walk"] = walk
-        yield out
