@@ -162,7 +162,8 @@ def _bins(values: np.ndarray) -> np.ndarray:
 
 def learn_weights(cells: np.ndarray, weight: np.ndarray, words: int, steps: int = 200) -> np.ndarray:
     """Mixture weights (bucket x pair, word, any) by expectation-maximisation
-    over cells of (bucket, pair bin, word bin).  Unseen buckets keep a start value."""
+    over cells of (bucket, pair bin, word bin).  A bucket without events takes the
+    weights of the nearest one with some; contexts never seen keep their own."""
     value = np.where(cells[:, 1:] < 0, 0.0, 2.0 ** (-cells[:, 1:] / BINS_PER_DOUBLING))
     each = np.column_stack([value, np.full(len(cells), 1 / (words + 1))])
     shares = np.tile([0.3, 0.6, 0.1], (BUCKETS, 1))
@@ -176,6 +177,10 @@ def learn_weights(cells: np.ndarray, weight: np.ndarray, words: int, steps: int
         shares = new
         if done:
             break
+    seen = np.setdiff1d(cells[:, 0], [0])
+    if len(seen):
+        for bucket in np.setdiff1d(np.arange(1, BUCKETS), seen):
+            shares[bucket] = shares[seen[np.abs(seen - bucket).argmin()]]
     return shares
 
 

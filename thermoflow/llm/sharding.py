@@ -92,6 +92,10 @@ def _cuts(ranges: Ranges, capacity: int, shards: int) -> list[int]:
     for left in range(shards - 1, 0, -1):
         ahead = large[begin:]
         aim = (ranges.size[begin:][~ahead].sum()) / max(1, left + 1 - ahead.sum())
+        if not ahead.all():  # equal shares up to the next large group
+            until = begin + int(ahead.argmax()) if ahead.any() else len(ranges.size)
+            stretch = float(starts[until] - starts[begin])
+            aim = stretch / max(1, round(stretch / max(1.0, aim))) if stretch else aim
         nearest = int(np.searchsorted(starts, starts[begin] + aim))
         if nearest > begin + 1 and starts[nearest] - starts[begin] - aim > starts[begin] + aim - starts[nearest - 1]:
             nearest -= 1
