@@ -138,8 +138,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = kept(scanned.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "d1", "d2")
                    .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")))
     members = classes.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-               .where("centre < last").select("bucket", "centre"))
+    centres = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
+               .where("n > 1").select("bucket", "centre"))
     buckets = kept(members.join(centres, "bucket"))
     sets = kept(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
                 .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<long>"))
