@@ -77,7 +77,9 @@ def _scanner(buckets: int):
             keys = _Keys(known, number, buckets)
             who = np.repeat(role, size)
             counts = [keys.tally(who == r) for r in (COUNTED, TUNING)]
-            asks = [(home, blocks.pack(np.diff(keys.ordered[a:b], prepend=np.uint64(0)), keys.single[a:b], *(c[a:b] for c in counts)))
+            # All keys of a bucket leave the same remainder, so the quotient names them.
+            asks = [(home, blocks.pack(np.diff(keys.ordered[a:b] // np.uint64(buckets), prepend=np.uint64(0)), keys.single[a:b],
+                                       *(c[a:b] for c in counts)))
                     for home, a, b in keys.parts()]
             sink = pa.BufferOutputStream()
             column = pa.RecordBatch.from_arrays([pa.concat_arrays(ids)], ["doc_id"])
