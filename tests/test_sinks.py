@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import readings_frame
+from thermoflow.plans import batch, streams
 from thermoflow.sinks import hash as hash_sink, index as index_sink, jdbc
 
 
@@ -68,10 +69,30 @@ class RejectingIndex:
         return {"errors": True, "items": [{"index": {"error": "mapping"}} for _ in actions]}
 
 
-def test_index_documents_and_rejection(spark):
+def test_index_documents_and_rejection(spark, small_tables):
     df = readings_frame(spark, [(1, "sensor_1", 1547718199, 32.0), (1, "sensor_1", 1547718199, 32.0)])
     docs = index_sink.index_documents(df).collect()
     assert [tuple(d) for d in docs] == [("sensor_1", "32.0", "1547718199")] * 2
     assert index_sink.index_documents(df, with_ids=True).count() == 1
     with pytest.raises(Exception, match="rejected"):
         index_sink.write_index(index_sink.index_documents(df), RejectingIndex)
+    with pytest.raises(Exception, match="rejected"):
+        batch.es_reading_index(spark, small_tables, client_factory=RejectingIndex)
+
+
+def test_hash_jobs_write_to_a_given_store(spark, small_tables, tmp_path):
+    for job in (batch.latest_temperature_hash, streams.stream_hash_write):
+        path = str(tmp_path / f"{job.__name__}.tsv")
+        stored = {r["field"]: r["value"] for r in job(
+            spark, small_tables, client_factory=lambda: RecordingRedis(path)).collect()}
+        with open(path) as f:
+            calls = [line.rstrip("\n").split("\t") for line in f]
+        sent = {field: value for _, field, value in calls}
+        assert len(sent) == len(calls) > 0 and sent.items() <= stored.items()
+
+
+def test_upsert_statements_quote_by_dialect():
+    for url, column in (("jdbc:mysql://db/x", "`timestamp`"), ("jdbc:postgresql://db/x", '"timestamp"')):
+        update, insert = jdbc.upsert_statements(url, "temperature", "staging")
+        assert column in update and column in insert
+        assert ("BINARY s.id" in update) == ("BINARY s.id" in insert) == ("mysql" in url)

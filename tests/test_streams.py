@@ -62,6 +62,25 @@ def test_count_windows_batches(spark, small_tables, feed_parts, scratch):
     assert _norm(got, cols) == _norm(batch.count_window_min_by(spark, small_tables), cols)
 
 
+def test_running_word_count_batches_and_restart(spark, small_tables, scratch, tmp_path):
+    folder = str(tmp_path / "lines")
+    paths = _write_parts(os.path.join(small_tables, "text_lines.parquet"), str(tmp_path / "all"),
+                         "text_lines", 3, "line_id")
+    os.makedirs(folder)
+    for part in (paths[:2], paths[2:]):
+        for p in part:
+            os.link(p, os.path.join(folder, os.path.basename(p)))
+        got = streams.stream_word_count(spark, folder, output_dir=scratch, max_files=1)
+    cols = ["line_id", "position", "word", "count"]
+    assert _norm(got, cols) == _norm(batch.running_word_count(spark, small_tables), cols)
+
+
+def test_count_windows_of_five_over_batches(spark, feed_parts, small_tables, scratch):
+    cols = ["id", "group_no", "seq", "timestamp", "temperature"]
+    got = streams.stream_count_window_min_by(spark, feed_parts, output_dir=scratch, max_files=1, n=5)
+    assert _norm(got, cols) == _norm(batch.count_window_min_by(spark, small_tables, 5), cols)
+
+
 def test_window_min_by_batches(spark, small_tables, feed_parts, scratch):
     from thermoflow.operators import watermarks, windows
 

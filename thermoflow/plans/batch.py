@@ -326,21 +326,26 @@ def jdbc_temperature_upsert(spark: SparkSession, tables_dir: str, output_dir: st
     return spark.read.parquet(out)
 
 
-def redis_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The hash as the original job writes it: the temperature text is the
-    field and the sensor id the value."""
+def redis_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     client_factory=None) -> DataFrame:
+    """The hash with the temperature text as field and the sensor id as value.
+    ``client_factory`` names a store to write the entries to as well."""
     entries = hash_sink.hash_entries(readings(spark, tables_dir),
                                      field=F.col("temperature").cast("string"), value=F.col("id"))
-    return _store_hash(spark, tables_dir, entries, output_dir, "redis_hash_write")
+    return _store_hash(spark, tables_dir, entries, output_dir, "redis_hash_write", client_factory)
 
 
-def latest_temperature_hash(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The hash with field = sensor id, value = its last temperature text."""
+def latest_temperature_hash(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            client_factory=None) -> DataFrame:
+    """The hash with field = sensor id, value = its last temperature text.
+    ``client_factory`` names a store to write the entries to as well."""
     entries = hash_sink.hash_entries(readings(spark, tables_dir))
-    return _store_hash(spark, tables_dir, entries, output_dir, "latest_temperature_hash")
+    return _store_hash(spark, tables_dir, entries, output_dir, "latest_temperature_hash", client_factory)
 
 
-def _store_hash(spark, tables_dir, entries, output_dir, name) -> DataFrame:
+def _store_hash(spark, tables_dir, entries, output_dir, name, client_factory) -> DataFrame:
+    if client_factory is not None:
+        hash_sink.write_hash(entries, client_factory)
     current = read_table(spark, tables_dir, "hash_store")
     merged = hash_sink.merge_hash(current, entries)
     out = output_dir or run_folder(spark, name)
@@ -348,6 +353,10 @@ def _store_hash(spark, tables_dir, entries, output_dir, name) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def es_reading_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of the reading index: one per reading, no document ids."""
-    return index_sink.index_documents(readings(spark, tables_dir))
+def es_reading_index(spark: SparkSession, tables_dir: str, client_factory=None) -> DataFrame:
+    """Documents of the reading index: one per reading, no document ids.  With
+    ``client_factory`` they are sent to that index; a rejected one fails the job."""
+    documents = index_sink.index_documents(readings(spark, tables_dir))
+    if client_factory is not None:
+        index_sink.write_index(documents, client_factory)
+    return documents

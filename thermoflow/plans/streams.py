@@ -53,7 +53,10 @@ def stream_word_count(spark: SparkSession, tables_dir: str, output_dir: str | No
                       max_files: int | None = None, timeout: float | None = None) -> DataFrame:
     """Running word count: one row per token occurrence with its count so far."""
     out = _out(spark, output_dir, "stream_word_count")
-    return _to_table(spark, jobs.stream_word_count(_lines(spark, tables_dir, max_files)), out, timeout)
+    root = os.path.join(out, "state")
+    jobs.run(jobs.start(_lines(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.running_count_batches(root)), timeout)
+    return jobs.running_count_result(spark, root)
 
 
 def stream_word_totals(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -101,8 +104,11 @@ def stream_count_window_min_by(spark: SparkSession, tables_dir: str, output_dir:
                                n: int = 2) -> DataFrame:
     """Streaming coldest reading of every ``n`` consecutive arrivals per sensor."""
     out = _out(spark, output_dir, "stream_count_window_min_by")
-    return _to_table(spark, jobs.stream_count_window_min_by(
-        _readings(spark, tables_dir, max_files), n), out, timeout)
+    root = os.path.join(out, "state")
+    writer = jobs.parsed_batches(jobs.count_window_batches(root, n), ("seq",), root)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    return jobs.count_window_result(spark, root, n)
 
 
 def stream_jump_alerts_inclusive(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -110,8 +116,11 @@ def stream_jump_alerts_inclusive(spark: SparkSession, tables_dir: str, output_di
                                  timeout: float | None = None) -> DataFrame:
     """Streaming jump alerts (difference >= 10 from the previous reading, the first compared with 0.0)."""
     out = _out(spark, output_dir, "stream_jump_alerts_inclusive")
-    return _to_table(spark, jobs.stream_jump_alerts(_readings(spark, tables_dir, max_files)),
-                     out, timeout)
+    root = os.path.join(out, "state")
+    writer = jobs.parsed_batches(jobs.jump_alert_batches(root, inclusive=True, initial=0.0), ("seq",), root)
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    return jobs.jump_alert_result(spark, root).select("seq", "id", "temperature", "previous", "message")
 
 
 def stream_freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -205,13 +214,15 @@ def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def stream_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      max_files: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Write each batch's latest temperature per id to the hash."""
+                      max_files: int | None = None, timeout: float | None = None,
+                      client_factory=None) -> DataFrame:
+    """Write each batch's latest temperature per id to the hash, and to the
+    store of ``client_factory`` where one is given."""
     out = _out(spark, output_dir, "stream_hash_write")
     root = os.path.join(out, "hash")
     initial = read_table(spark, tables_dir, "hash_store")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial),
+                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial, client_factory),
                                                             in_order=os.path.join(out, "state"))),
              timeout)
     return tables.read_latest(spark, root, schemas.HASH_ENTRIES) or initial

@@ -37,6 +37,23 @@ def upsert_result(table: DataFrame, latest: DataFrame, key: str = "id") -> DataF
     return updated.unionByName(inserted.select(key, "timestamp", "temperature"))
 
 
+def upsert_statements(url: str, table: str, staging: str, key: str = "id") -> tuple[str, str]:
+    """The UPDATE and the INSERT that apply ``staging`` to ``table``.  MySQL and
+    MariaDB read double quotes as text and compare ids without regard to case
+    by default, so they get backquotes and a binary comparison."""
+    mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+    time = "`timestamp`" if mysql else '"timestamp"'
+
+    def same(alias: str) -> str:
+        return f"{'BINARY ' if mysql else ''}s.{key} = {alias}.{key}"
+
+    match = f"FROM {staging} s WHERE {same(table)}"
+    return (f"UPDATE {table} SET {time} = (SELECT s.{time} {match}), temperature = (SELECT s.temperature {match}) "
+            f"WHERE EXISTS (SELECT 1 {match})",
+            f"INSERT INTO {table} ({key}, {time}, temperature) SELECT s.{key}, s.{time}, s.temperature "
+            f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same('t')})")
+
+
 def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict,
                       staging: str | None = None, key: str = "id") -> None:
     """Apply one-row-per-id ``latest`` to ``table`` at ``url``.
@@ -58,14 +75,8 @@ def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict,
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(
-            f'UPDATE {table} SET "timestamp" = (SELECT s."timestamp" FROM {staging} s '
-            f'WHERE s.{key} = {table}.{key}), temperature = (SELECT s.temperature FROM {staging} s '
-            f'WHERE s.{key} = {table}.{key}) WHERE {key} IN (SELECT {key} FROM {staging})')
-        stmt.executeUpdate(
-            f'INSERT INTO {table} ({key}, "timestamp", temperature) SELECT s.{key}, s."timestamp", '
-            f's.temperature FROM {staging} s WHERE NOT EXISTS '
-            f'(SELECT 1 FROM {table} t WHERE t.{key} = s.{key})')
+        for statement in upsert_statements(url, table, staging, key):
+            stmt.executeUpdate(statement)
         conn.commit()
     except Exception:
         conn.rollback()

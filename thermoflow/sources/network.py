@@ -20,9 +20,10 @@ def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                group_id: str | None = None, starting_offsets: str = "latest",
                options: dict | None = None) -> DataFrame:
-    """Message values of ``topic`` as strings, starting from the latest
-    offsets unless a checkpoint (or the group's committed offsets) says
-    otherwise.  Needs the spark-sql-kafka package on the classpath."""
+    """Message values of ``topic`` as strings, from ``starting_offsets`` on a
+    first run and from the checkpoint afterwards.  ``group_id`` only names the
+    consumer group; its committed offsets are not read.  Needs the
+    spark-sql-kafka package on the classpath."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)

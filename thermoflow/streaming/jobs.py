@@ -16,41 +16,14 @@ from thermoflow.operators.sequence import ordered_scan
 from thermoflow.operators.windows import WINDOW_SECONDS, window_start
 from thermoflow.sinks import hash as hash_sink, jdbc
 from thermoflow.streaming import tables
-from thermoflow.streaming.processors import (
-    CountWindowProcessor, JumpProcessor, RisingProcessor, RunningCountProcessor,
-    restore_nan,
-)
-
-COUNT_WINDOW_SCHEMA = ("id string, group_no long, seq long, timestamp long, temperature double, "
-                       "temperature_nan boolean")
-JUMP_SCHEMA = "seq long, id string, temperature double, previous double, message string"
+from thermoflow.streaming.processors import RisingProcessor
+
 RUNNING_COUNT_SCHEMA = "line_id long, position int, word string, count long"
 RISING_SCHEMA = "id string, fired_at timestamp, message string"
 
 
 # ------------------------------------------------------- per-key state (TWS)
 
-def stream_count_window_min_by(readings: DataFrame, n: int = 2) -> DataFrame:
-    return restore_nan(readings.select("id", "seq", "timestamp", "temperature").groupBy("id")
-                       .transformWithStateInPandas(CountWindowProcessor(n), COUNT_WINDOW_SCHEMA,
-                                                   "Append", "None"))
-
-
-def stream_jump_alerts(readings: DataFrame, threshold: float = 10.0, inclusive: bool = True,
-                       initial: float | None = 0.0) -> DataFrame:
-    return (readings.select("id", "seq", "temperature").groupBy("id")
-            .transformWithStateInPandas(JumpProcessor(threshold, inclusive, initial),
-                                        JUMP_SCHEMA, "Append", "None"))
-
-
-def stream_word_count(lines: DataFrame, pattern: str = WORD_SEPARATOR) -> DataFrame:
-    """One row per non-empty token with the word's running count."""
-    tokens = words.tokenize(lines, pattern, keep_empty=False).select(
-        "line_id", F.col("position").cast("int").alias("position"), "word")
-    return (tokens.groupBy("word")
-            .transformWithStateInPandas(RunningCountProcessor(), RUNNING_COUNT_SCHEMA, "Append", "None"))
-
-
 def stream_rising_alerts(readings: DataFrame, delay_seconds: int = 10, initial: float = 0.0) -> DataFrame:
     """Rising alerts on wall-clock timers: fires as soon as the processing
     clock passes a deadline, without waiting for the sensor's next reading."""
@@ -106,13 +79,13 @@ def parsed_batches(write, keep=("seq", "arrived_at"), in_order: str | None = Non
     return run_batch
 
 
-def _check_order(batch: DataFrame, batch_id: int, root: str) -> None:
+def _check_order(batch: DataFrame, batch_id: int, root: str, order: str = "seq") -> None:
     spark = batch.sparkSession
     before = tables.read_before(spark, root, batch_id, PROGRESS)
     reached = None if before is None else before.first()["seen"]
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    low, high = batch.agg(F.min(order), F.max(order)).first()
     if reached is not None and low is not None and low < reached:
-        raise ValueError(f"batch {batch_id} starts at seq {low}, but earlier batches reached {reached}; "
+        raise ValueError(f"batch {batch_id} starts at {order} {low}, but earlier batches reached {reached}; "
                          "give the files modification times in arrival order, or read them in one batch")
     seen = max((x for x in (reached, high) if x is not None), default=None)
     tables.write_version(spark.createDataFrame([(seen,)], PROGRESS), root, batch_id)
@@ -180,14 +153,18 @@ def table_upsert_batches(state_root: str, initial: DataFrame):
     return write
 
 
-def hash_batches(state_root: str, initial: DataFrame):
+def hash_batches(state_root: str, initial: DataFrame, client_factory=None):
     """foreachBatch writer keeping the hash sensor_temperature as one version
-    per batch (field = id, value = temperature text of the latest reading)."""
+    per batch (field = id, value = temperature text of the latest reading).
+    With ``client_factory`` each batch's entries also go to that store."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = tables.read_before(spark, state_root, batch_id, schemas.HASH_ENTRIES)
         current = initial if current is None else current
-        nxt = hash_sink.merge_hash(current, hash_sink.hash_entries(batch))
+        entries = hash_sink.hash_entries(batch)
+        if client_factory is not None:
+            hash_sink.write_hash(entries, client_factory)
+        nxt = hash_sink.merge_hash(current, entries)
         tables.write_version(nxt, state_root, batch_id)
     return write
 
@@ -453,17 +430,21 @@ LAST_TEMPERATURES = T.StructType([T.StructField("id", T.StringType()),
 STRICT_JUMP_SCHEMA = "seq long, id string, previous double, temperature double, message string"
 
 
-def jump_alert_batches(root: str, threshold: float = 10.0):
+def jump_alert_batches(root: str, threshold: float = 10.0, inclusive: bool = False,
+                       initial: float | None = None):
     """foreachBatch writer for jump alerts with state kept on the JVM.
 
     Each micro-batch is walked per sensor by the batch ordered scan (busy
     sensors cut into seq ranges); a sensor's first reading in the batch is
     compared with its last temperature from earlier batches, which lives in
     a table of one row per sensor, versioned by batch id.  A sensor's first
-    reading ever is silent; a NaN difference never alerts."""
-    from thermoflow.functions.compare import gt_abs_diff
+    reading ever is compared with ``initial`` (None: silent); ``inclusive``
+    alerts at the threshold itself; a NaN difference never alerts."""
+    from thermoflow.functions.compare import ge_abs_diff, gt_abs_diff
     from thermoflow.operators.alerts import JUMP_MESSAGE
 
+    differs = ge_abs_diff if inclusive else gt_abs_diff
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         last = tables.read_before(spark, os.path.join(root, "last"), batch_id, LAST_TEMPERATURES)
@@ -473,9 +454,11 @@ def jump_alert_batches(root: str, threshold: float = 10.0):
         if last is not None:
             scan = scan.join(last.withColumnRenamed("temperature", "_carried"), "id", "left")
             previous = F.when(F.col("_n") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+        if initial is not None:
+            previous = F.coalesce(previous, F.lit(float(initial)))
         alerts = (scan.withColumn("previous", previous)
                   .filter(F.col("previous").isNotNull()
-                          & gt_abs_diff(F.col("temperature"), F.col("previous"), threshold))
+                          & differs(F.col("temperature"), F.col("previous"), threshold))
                   .select("seq", "id", "previous", "temperature", F.lit(JUMP_MESSAGE).alias("message")))
         tables.write_version(alerts, os.path.join(root, "alerts"), batch_id)
         newest = batch.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature"))
@@ -543,3 +526,76 @@ def rolling_batches(root: str, mode: str = "max", step_ts: int = 1, step_temp: f
 
 def rolling_result(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ROLLING_OUTPUT).parquet(os.path.join(root, "rows", "v=*"))
+
+
+COUNT_GROUPS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("group_no", T.LongType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("best", T.StructType([
+        T.StructField("temperature", T.DoubleType()), T.StructField("at", T.LongType()),
+        T.StructField("seq", T.LongType()), T.StructField("timestamp", T.LongType())])),
+])
+
+
+def count_window_batches(root: str, n: int = 2):
+    """foreachBatch writer for the coldest of every ``n`` consecutive arrivals.
+
+    Rows are numbered per sensor by the batch ordered scan and continue the
+    sensor's carried count.  The carried table holds each sensor's latest group
+    (its number, size and coldest member), which gives both the count and the
+    part of an open group seen so far."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = tables.read_before(spark, os.path.join(root, "last"), batch_id, COUNT_GROUPS)
+        if last is None:
+            last = spark.createDataFrame([], COUNT_GROUPS)
+        done = last.select("id", (F.col("group_no") * n + F.col("size")).alias("_done"))
+        fresh = (ordered_scan(batch.select("id", "seq", "timestamp", "temperature"), ["id"], ["seq"])
+                 .join(done, "id", "left")
+                 .withColumn("at", F.coalesce("_done", F.lit(0)) + F.col("_n"))
+                 .groupBy("id", F.expr(f"(at - 1) div {int(n)}").alias("group_no"))
+                 .agg(F.count(F.lit(1)).alias("size"),
+                      F.min(F.struct("temperature", "at", "seq", "timestamp")).alias("best")))
+        groups = fresh.unionByName(last.filter(F.col("size") < n)).groupBy("id", "group_no").agg(
+            F.sum("size").alias("size"), F.min("best").alias("best"))
+        tables.write_version(groups, os.path.join(root, "groups"), batch_id)
+        written = spark.read.schema(COUNT_GROUPS).parquet(
+            tables.version_path(os.path.join(root, "groups"), batch_id))
+        newest = written.unionByName(last).groupBy("id").agg(
+            F.max(F.struct("group_no", "size", "best")).alias("_g")).select("id", "_g.*")
+        tables.write_version(newest, os.path.join(root, "last"), batch_id)
+    return write
+
+
+def count_window_result(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """The full groups; open ones are written again by later batches."""
+    return (spark.read.schema(COUNT_GROUPS).parquet(os.path.join(root, "groups", "v=*"))
+            .filter(F.col("size") == n)
+            .select("id", "group_no", "best.seq", "best.timestamp", "best.temperature"))
+
+
+WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+
+
+def running_count_batches(root: str, pattern: str = WORD_SEPARATOR):
+    """foreachBatch writer giving every non-empty token its word's count so
+    far: the batch ordered scan, so frequent words are split across tasks, plus
+    the counts carried from earlier batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _check_order(batch, batch_id, os.path.join(root, "order"), "line_id")
+        before = tables.read_before(spark, os.path.join(root, "counts"), batch_id, WORD_COUNTS)
+        if before is None:
+            before = spark.createDataFrame([], WORD_COUNTS)
+        counted = words.running_word_count(batch, pattern)
+        rows = counted.join(before.withColumnRenamed("count", "_before"), "word", "left").select(
+            "line_id", "position", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
+        tables.write_version(rows, os.path.join(root, "rows"), batch_id)
+        totals = words.word_count(batch, pattern, keep_empty=False).unionByName(before)
+        tables.write_version(totals.groupBy("word").agg(F.sum("count").alias("count")),
+                             os.path.join(root, "counts"), batch_id)
+    return write
+
+
+def running_count_result(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(RUNNING_COUNT_SCHEMA).parquet(os.path.join(root, "rows", "v=*"))

@@ -1,13 +1,9 @@
-"""Stateful processors for ``groupBy(key).transformWithStateInPandas``.
+"""The stateful processor of the wall-clock rising alert, the one job that
+needs timers and so ``groupBy(key).transformWithStateInPandas``.
 
-Every processor receives a key's rows of one micro-batch in one or more
-pandas chunks, concatenates and sorts them by arrival number, folds them
-with the key's state and emits one output row per input row (or per full
-group or alert).  State never expires, as in the original jobs.
-
-The pandas-to-Arrow hand-over turns NaN into null, so a temperature that
-may be NaN travels with a ``temperature_nan`` flag (and state keeps a
-separate NaN marker); :func:`restore_nan` puts the NaN back on the JVM side.
+It receives a key's rows of one micro-batch in one or more pandas chunks and
+sorts them by arrival number.  The pandas-to-Arrow hand-over turns NaN into
+null, so its state keeps a separate NaN marker.
 """
 
 from __future__ import annotations
@@ -25,120 +21,6 @@ def _sorted_rows(rows, order: str) -> pd.DataFrame:
     return batch.sort_values(order, kind="stable", ignore_index=True)
 
 
-def restore_nan(df, col: str = "temperature"):
-    """Turn the (null, flag) pair emitted by a processor back into NaN."""
-    from pyspark.sql import functions as F
-
-    flag = f"{col}_nan"
-    return df.withColumn(col, F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(col))).drop(flag)
-
-
-class CountWindowProcessor(StatefulProcessor):
-    """Tumbling groups of ``n`` arrivals per sensor; emits the coldest
-    member of each full group (ties to the earliest).  State: the count so
-    far and the members of the open group."""
-
-    def __init__(self, n: int = 2, order: str = "seq"):
-        self.n = n
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count long")
-        self.members = handle.getListState(
-            "members", "seq long, timestamp long, temperature double, temperature_nan boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, self.order)
-        if batch.empty:
-            return
-        saved = self.count.get()
-        done = saved[0] if saved is not None else 0
-        held = ([(s, t, float("nan") if isnan else v) for s, t, v, isnan in self.members.get()]
-                if done % self.n else [])
-        out = []
-        for seq, ts, temp in zip(batch[self.order].tolist(), batch["timestamp"].tolist(),
-                                 batch["temperature"].tolist()):
-            held.append((int(seq), int(ts), float(temp)))
-            done += 1
-            if len(held) == self.n:
-                best = min(range(self.n), key=lambda i: (np.isnan(held[i][2]),
-                                                        0.0 if np.isnan(held[i][2]) else held[i][2], i))
-                s, t, v = held[best]
-                out.append((key[0], done // self.n - 1, s, t, v, bool(np.isnan(v))))
-                held = []
-        self.count.update((done,))
-        if held:
-            self.members.put([(s, t, None if np.isnan(v) else v, bool(np.isnan(v)))
-                              for s, t, v in held])
-        else:
-            self.members.clear()
-        if out:
-            yield pd.DataFrame(out, columns=["id", "group_no", self.order, "timestamp", "temperature",
-                                             "temperature_nan"])
-
-
-class JumpProcessor(StatefulProcessor):
-    """Jump alerts per sensor.  State: the previous temperature.
-    ``inclusive`` alerts at ``>=`` and compares the first reading with
-    ``initial``; otherwise ``>`` and the first reading is silent."""
-
-    def __init__(self, threshold: float = 10.0, inclusive: bool = True,
-                 initial: float | None = 0.0, order: str = "seq"):
-        self.threshold = threshold
-        self.inclusive = inclusive
-        self.initial = initial
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.prev = handle.getValueState("previous", "previous double, previous_nan boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, self.order)
-        if batch.empty:
-            return
-        temps = batch["temperature"].to_numpy(dtype="float64")
-        saved = self.prev.get()
-        if saved is not None:
-            value, was_nan = saved
-            start = float("nan") if was_nan else value
-        else:
-            start = self.initial
-        previous = np.concatenate([[np.nan if start is None else start], temps[:-1]])
-        has_prev = np.ones(len(temps), dtype=bool)
-        if start is None:
-            has_prev[0] = False
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(temps - previous)
-            hit = (diff >= self.threshold) if self.inclusive else (diff > self.threshold)
-        hit &= has_prev & ~np.isnan(diff)
-        last = float(temps[-1])
-        self.prev.update((None if np.isnan(last) else last, bool(np.isnan(last))))
-        if hit.any():
-            yield pd.DataFrame({self.order: batch[self.order].to_numpy()[hit], "id": key[0],
-                                "temperature": temps[hit], "previous": previous[hit],
-                                "message": "change too much"})
-
-
-class RunningCountProcessor(StatefulProcessor):
-    """Per word, the count so far at every occurrence, in (line_id,
-    position) order.  State: the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "count long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, ["line_id", "position"])
-        if batch.empty:
-            return
-        saved = self.count.get()
-        start = saved[0] if saved is not None else 0
-        counts = np.arange(start + 1, start + len(batch) + 1, dtype="int64")
-        self.count.update((int(counts[-1]),))
-        yield pd.DataFrame({"line_id": batch["line_id"].to_numpy(),
-                            "position": batch["position"].to_numpy(dtype="int32"),
-                            "word": key[0], "count": counts})
-
-
 class RisingProcessor(StatefulProcessor):
     """Rising-temperature alert on wall-clock timers.
 
