@@ -8,6 +8,7 @@ import pytest
 
 from thermoflow.operators.readings import classify_lines
 from thermoflow.plans import batch, streams
+from thermoflow.streaming import jobs
 from tests.conftest import feed_frame
 from tests.test_streams import _norm
 
@@ -70,3 +71,11 @@ def test_a_line_break_after_a_number_is_refused(spark, end):
     lines = [f"a,5{end},3.5", f"a,5,3.5{end}", "a, 5 ,\t3.5 "]
     rows = classify_lines(feed_frame(spark, lines)).orderBy("seq").collect()
     assert [r["reason"] for r in rows] == ["bad_timestamp", "bad_temperature", None]
+
+
+def test_results_are_empty_where_no_batch_was_written(spark, tmp_path):
+    root = str(tmp_path)
+    for result in (jobs.rolling_result, jobs.jump_alert_result, jobs.count_window_result, jobs.running_count_result,
+                   jobs.window_firing_result, jobs.window_min_result, jobs.arrival_window_result,
+                   jobs.too_late_result, jobs.word_totals):
+        assert result(spark, root).count() == 0

@@ -132,11 +132,7 @@ def stream_freezing_monitor(spark: SparkSession, tables_dir: str, output_dir: st
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
     schema = "seq long, id string, temperature double, status string, output string"
-    parts = [spark.read.schema(schema).parquet(os.path.join(p, "v=*"))
-             for p in (freezing, main) if tables.committed_versions(spark, p)]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return tables.read_all(spark, freezing, schema).unionByName(tables.read_all(spark, main, schema))
 
 
 def stream_rising_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -197,7 +193,7 @@ def stream_marker_watermark(spark: SparkSession, tables_dir: str, output_dir: st
     writer = jobs.parsed_batches(jobs.marker_watermark_batches(root, marker), ("seq",), root)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
-    return spark.read.parquet(os.path.join(root, "stamped", "v=*"))
+    return tables.read_all(spark, os.path.join(root, "stamped"), jobs.STAMPED)
 
 
 def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -136,7 +136,7 @@ def word_totals_batches(updates_path: str):
 
 def word_totals(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current totals from the update log."""
-    log = spark.read.parquet(os.path.join(updates_path, "v=*"))
+    log = tables.read_all(spark, updates_path, "word string, count long, batch_id long")
     return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
@@ -232,7 +232,7 @@ def window_min_batches(root: str, size: int = WINDOW_SECONDS, delay: int = 1):
 def window_min_result(spark: SparkSession, root: str, size: int = WINDOW_SECONDS,
                       include_open: bool = True) -> DataFrame:
     """Emitted windows (plus, at input end, the windows still open)."""
-    parts = [spark.read.schema(OPEN_WINDOWS).parquet(os.path.join(root, "emitted", "v=*"))]
+    parts = [tables.read_all(spark, os.path.join(root, "emitted"), OPEN_WINDOWS)]
     if include_open:
         opened = tables.read_latest(spark, os.path.join(root, "open"), OPEN_WINDOWS)
         if opened is not None:
@@ -303,7 +303,7 @@ def arrival_window_batches(root: str, size: str = "15 seconds", clock: str = "ar
 
 
 def arrival_window_result(spark: SparkSession, root: str, include_open: bool = True) -> DataFrame:
-    rows = spark.read.schema(ARRIVAL_WINDOWS).parquet(os.path.join(root, "emitted", "v=*"))
+    rows = tables.read_all(spark, os.path.join(root, "emitted"), ARRIVAL_WINDOWS)
     if include_open:
         opened = tables.read_latest(spark, os.path.join(root, "open"), ARRIVAL_WINDOWS)
         if opened is not None:
@@ -411,7 +411,7 @@ def window_firing_result(spark: SparkSession, root: str, size: int = WINDOW_SECO
     """All firings so far; with ``at_input_end``, also the on-time firing of
     every window the watermark has not yet passed, as when a bounded input
     ends."""
-    fired = spark.read.schema(FIRING_SCHEMA).parquet(os.path.join(root, "firings", "v=*"))
+    fired = tables.read_all(spark, os.path.join(root, "firings"), FIRING_SCHEMA)
     if at_input_end:
         state = tables.read_latest(spark, os.path.join(root, "windows"), FIRING_WINDOWS)
         if state is not None:
@@ -421,8 +421,7 @@ def window_firing_result(spark: SparkSession, root: str, size: int = WINDOW_SECO
 
 
 def too_late_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("seq long, id string, timestamp long, temperature double").parquet(
-        os.path.join(root, "side", "v=*"))
+    return tables.read_all(spark, os.path.join(root, "side"), "seq long, id string, timestamp long, temperature double")
 
 
 LAST_TEMPERATURES = T.StructType([T.StructField("id", T.StringType()),
@@ -469,9 +468,11 @@ def jump_alert_batches(root: str, threshold: float = 10.0, inclusive: bool = Fal
 
 
 def jump_alert_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STRICT_JUMP_SCHEMA).parquet(os.path.join(root, "alerts", "v=*"))
+    return tables.read_all(spark, os.path.join(root, "alerts"), STRICT_JUMP_SCHEMA)
 
 
+STAMPED = "seq long, copy int, id string, timestamp long, watermark long, status string"
+
 ROLLING_STATE = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("first_ts", T.LongType()), T.StructField("run_max", T.DoubleType()),
@@ -525,7 +526,7 @@ def rolling_batches(root: str, mode: str = "max", step_ts: int = 1, step_temp: f
 
 
 def rolling_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ROLLING_OUTPUT).parquet(os.path.join(root, "rows", "v=*"))
+    return tables.read_all(spark, os.path.join(root, "rows"), ROLLING_OUTPUT)
 
 
 COUNT_GROUPS = T.StructType([
@@ -569,7 +570,7 @@ def count_window_batches(root: str, n: int = 2):
 
 def count_window_result(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """The full groups; open ones are written again by later batches."""
-    return (spark.read.schema(COUNT_GROUPS).parquet(os.path.join(root, "groups", "v=*"))
+    return (tables.read_all(spark, os.path.join(root, "groups"), COUNT_GROUPS)
             .filter(F.col("size") == n)
             .select("id", "group_no", "best.seq", "best.timestamp", "best.temperature"))
 
@@ -598,4 +599,4 @@ def running_count_batches(root: str, pattern: str = WORD_SEPARATOR):
 
 
 def running_count_result(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(RUNNING_COUNT_SCHEMA).parquet(os.path.join(root, "rows", "v=*"))
+    return tables.read_all(spark, os.path.join(root, "rows"), RUNNING_COUNT_SCHEMA)

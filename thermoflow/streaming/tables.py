@@ -53,5 +53,12 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of every version; none where no batch has been written."""
+    if not committed_versions(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(root, "v=*"))
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
