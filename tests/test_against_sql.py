@@ -35,10 +35,13 @@ def duck(small_tables):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracles.ORACLE_SQL))
-def test_job_matches_sql(spark, duck, small_tables, name):
-    job = getattr(batch, name, None) or getattr(streams, name)
-    df = job(spark, small_tables)
+JOBS = [(module, name) for name in sorted(oracles.ORACLE_SQL) for module in (batch, streams) if hasattr(module, name)]
+
+
+@pytest.mark.parametrize("module, name", JOBS, ids=[f"{m.__name__.split('.')[-1]}-{n}" for m, n in JOBS])
+def test_job_matches_sql(spark, duck, small_tables, module, name):
+    """Jobs that exist in a bounded and a streaming form are run in both."""
+    df = getattr(module, name)(spark, small_tables)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
     rel = duck.execute(oracles.ORACLE_SQL[name])
     assert df.columns == [d[0] for d in rel.description]

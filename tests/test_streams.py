@@ -56,6 +56,12 @@ def test_rolling_max_batches(spark, small_tables, feed_parts, scratch):
     assert _norm(got, ROLLING) == _norm(batch.rolling_max(spark, small_tables), ROLLING)
 
 
+def test_sensor_totals_batches(spark, small_tables, feed_parts, scratch):
+    cols = ["id", "readings", "high", "freezing", "jumps", "min_temperature", "max_temperature"]
+    got = streams.stream_sensor_alert_summary(spark, feed_parts, output_dir=scratch, max_files=1)
+    assert _norm(got, cols) == _norm(batch.sensor_alert_summary(spark, small_tables), cols)
+
+
 def test_count_windows_batches(spark, small_tables, feed_parts, scratch):
     cols = ["id", "group_no", "seq", "timestamp", "temperature"]
     got = streams.stream_count_window_min_by(spark, feed_parts, output_dir=scratch, max_files=1)

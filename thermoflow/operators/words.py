@@ -51,6 +51,14 @@ def running_word_count(lines: DataFrame, pattern: str = WORD_SEPARATOR,
                        F.col("_n").alias("count"))
 
 
+def word_index(lines: DataFrame, pattern: str = WORD_SEPARATOR, line_col: str = "line") -> DataFrame:
+    """Per non-empty word and file: its occurrences there and the distinct
+    numbers of the lines that hold it, ascending."""
+    tokens = tokenize(lines, pattern, keep_empty=False, line_col=line_col, keep=("path", "line_no"))
+    return tokens.groupBy("word", "path").agg(F.count(F.lit(1)).alias("count"),
+                                              F.array_sort(F.collect_set("line_no")).alias("lines"))
+
+
 def top_words(lines: DataFrame, k: int = 100, pattern: str = WORD_SEPARATOR,
               line_col: str = "line") -> DataFrame:
     """The ``k`` most frequent non-empty words, ties broken by word, ranked.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import WORD_SEPARATOR
-from thermoflow.operators import alerts, readings as rd, reports, rolling, routing
+from thermoflow.operators import alerts, audit, episodes, readings as rd, reports, rolling, routing
 from thermoflow.operators import watermarks, windows, words
 from thermoflow.operators.udf import map_with_setup as _map_with_setup
 from thermoflow.session import configure, run_folder
@@ -257,8 +257,49 @@ def late_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_data_report(watermarks.bounded_watermark(readings(spark, tables_dir)))
 
 
+def window_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose live minimum is wrong because readings came too late, with the right minimum."""
+    return audit.window_corrections(watermarks.bounded_watermark(readings(spark, tables_dir)))
+
+
+# ------------------------------------------------------- histories and audits
+
+def freezing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, unbroken runs of freezing readings with start, recovery and coldest temperature."""
+    return episodes.freezing_episodes(readings(spark, tables_dir))
+
+
+def reporting_sessions(spark: SparkSession, tables_dir: str, gap: int = episodes.SESSION_GAP_SECONDS) -> DataFrame:
+    """Per sensor, the stretches of event time in which it kept reporting, and the silences between them."""
+    return episodes.reporting_sessions(readings(spark, tables_dir), gap)
+
+
+def reading_archive_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every distinct reading once, written in one folder per event day; returns the archive."""
+    archive = audit.distinct_readings(readings(spark, tables_dir))
+    out = output_dir or run_folder(spark, "reading_archive_job")
+    # Rebalancing gathers a day's rows in few files and still splits a busy day.
+    archive.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(out)
+    return spark.read.schema(archive.schema).parquet(out).select(archive.columns)
+
+
+def store_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every sensor, whether the temperature table and the hash hold its last reading."""
+    return audit.store_audit(readings(spark, tables_dir), read_table(spark, tables_dir, "temperature_store"),
+                             read_table(spark, tables_dir, "hash_store"))
+
+
 # -------------------------------------------------------------------- words
 
+def word_index_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                   pattern: str = WORD_SEPARATOR) -> DataFrame:
+    """For every word, the files and line numbers where it occurs; written sorted
+    by word, so that a lookup skips most of each file.  Returns the index."""
+    out = output_dir or run_folder(spark, "word_index_job")
+    files.write_table(words.word_index(_lines(spark, tables_dir), pattern).sortWithinPartitions("word", "path"), out)
+    return spark.read.parquet(out)
+
+
 def word_count_batch(spark: SparkSession, tables_dir: str, pattern: str = WORD_SEPARATOR) -> DataFrame:
     """Occurrences of every token over all lines, split at ``pattern`` (empty tokens counted as '')."""
     return words.word_count(_lines(spark, tables_dir), pattern)

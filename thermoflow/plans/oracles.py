@@ -316,6 +316,73 @@ SELECT line_id, position::INTEGER AS position, word,
 FROM ({TOKENS_SQL}) WHERE word <> ''
 """
 
+WORD_INDEX_SQL = f"""
+SELECT word, path, count(*)::BIGINT AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM ({TOKENS_SQL}) JOIN text_lines USING (line_id) WHERE word <> '' GROUP BY word, path
+"""
+
+FREEZING_EPISODES_SQL = f"""
+WITH numbered AS (
+  SELECT *, {FREEZING} AS cold, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM ({READINGS_SQL})
+), runs AS (
+  SELECT *, sum(CASE WHEN cold THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY n) AS healthy_before FROM numbered
+), episodes AS (
+  SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(arrived_at, n) AS started_at,
+    count(*)::BIGINT AS readings, min(temperature) AS min_temperature, max(n) AS last_n
+  FROM runs WHERE cold GROUP BY id, healthy_before
+)
+SELECT e.id, first_seq, last_seq, started_at, r.arrived_at AS recovered_at, readings, min_temperature
+FROM episodes e LEFT JOIN numbered r ON r.id = e.id AND r.n = e.last_n + 1
+"""
+
+REPORTING_SESSIONS_SQL = f"""
+WITH steps AS (
+  SELECT id, "timestamp" AS t, "timestamp" - lag("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") AS silence
+  FROM ({READINGS_SQL})
+), numbered AS (
+  SELECT *, sum(CASE WHEN silence IS NULL OR silence > 900 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY t) AS session
+  FROM steps
+)
+SELECT id, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS readings,
+  max(silence) FILTER (WHERE silence > 900) AS silence_before
+FROM numbered GROUP BY id, session
+"""
+
+DISTINCT_READINGS_SQL = f"""
+SELECT DATE '1970-01-01' + CAST("timestamp" // 86400 AS INTEGER) AS event_day, id, "timestamp", temperature,
+  min(seq) AS first_seq, arg_min(arrived_at, seq) AS first_arrived_at, count(*)::BIGINT AS deliveries
+FROM (SELECT seq, arrived_at, id, "timestamp", temperature + 0.0 AS temperature FROM ({READINGS_SQL}))
+GROUP BY id, "timestamp", temperature
+"""
+
+STORE_AUDIT_SQL = f"""
+WITH latest AS ({LATEST_PER_ID_SQL}), ids AS (
+  SELECT id FROM latest UNION SELECT id FROM temperature_store UNION SELECT field FROM hash_store
+), joined AS (
+  SELECT i.id, l."timestamp" AS last_timestamp, l.temperature AS last_temperature,
+    (SELECT count(*) FROM temperature_store s WHERE s.id = i.id) AS table_rows,
+    (SELECT count(*) FROM temperature_store s
+     WHERE s.id = i.id AND s."timestamp" = l."timestamp" AND s.temperature = l.temperature) AS right_rows,
+    h.field, h.value
+  FROM ids i LEFT JOIN latest l ON l.id = i.id LEFT JOIN hash_store h ON h.field = i.id
+)
+SELECT id, last_timestamp, last_temperature, table_rows::BIGINT AS table_rows,
+  CASE WHEN last_timestamp IS NULL THEN 'no_reading' WHEN table_rows = 0 THEN 'missing'
+       WHEN right_rows = table_rows THEN 'current' ELSE 'stale' END AS table_state,
+  CASE WHEN last_timestamp IS NULL THEN 'no_reading' WHEN field IS NULL THEN 'missing'
+       WHEN value = {JVM_TEXT.format(x='last_temperature')} THEN 'current' ELSE 'stale' END AS hash_state
+FROM joined WHERE id IS NOT NULL
+"""
+
+WINDOW_CORRECTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT id, window_end - 15 AS window_start, window_end,
+    min(temperature) FILTER (WHERE status <> 'too_late') AS live_temperature,
+    min(temperature) AS corrected_temperature, count(*) FILTER (WHERE status = 'too_late')::BIGINT AS too_late
+  FROM ({STAMPED_READINGS_SQL}) GROUP BY id, window_end
+) WHERE live_temperature IS DISTINCT FROM corrected_temperature
+"""
+
 ORACLE_SQL = {
     "bad_line_report": BAD_LINES_SQL,
     "sensor_feed_ingest": READINGS_SQL,
@@ -344,6 +411,13 @@ ORACLE_SQL = {
     "jump_alerts_inclusive": INCLUSIVE_JUMP_ALERTS_SQL,
     "stream_jump_alerts_inclusive": INCLUSIVE_JUMP_ALERTS_SQL,
     "sensor_alert_summary": SENSOR_SUMMARY_SQL,
+    "stream_sensor_alert_summary": SENSOR_SUMMARY_SQL,
+    "freezing_episodes": FREEZING_EPISODES_SQL,
+    "reporting_sessions": REPORTING_SESSIONS_SQL,
+    "reading_archive_job": DISTINCT_READINGS_SQL,
+    "store_audit_job": STORE_AUDIT_SQL,
+    "window_correction_job": WINDOW_CORRECTIONS_SQL,
+    "word_index_job": WORD_INDEX_SQL,
     "window_min_by": WINDOW_COLDEST_SQL,
     "window_reduce": WINDOW_REDUCE_SQL,
     "count_window_min_by": COUNT_WINDOW_COLDEST_SQL,

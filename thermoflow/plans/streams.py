@@ -307,6 +307,19 @@ def sensor_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return jobs.jump_alert_result(spark, root)
 
 
+def stream_sensor_alert_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                                max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+    """Per sensor totals of readings, high and freezing readings and jump
+    alerts, kept current batch by batch."""
+    out = _out(spark, output_dir, "stream_sensor_alert_summary")
+    root = os.path.join(out, "totals")
+    writer = jobs.parsed_batches(jobs.sensor_total_batches(root), ("seq",), os.path.join(out, "state"))
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=writer), timeout)
+    totals = tables.read_latest(spark, root, jobs.SENSOR_TOTALS)
+    return (spark.createDataFrame([], jobs.SENSOR_TOTALS) if totals is None else totals).drop("last")
+
+
 def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                            max_files: int | None = None, timeout: float | None = None,
                            size: str = "15 seconds") -> DataFrame:

@@ -471,6 +471,43 @@ def jump_alert_result(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_all(spark, os.path.join(root, "alerts"), STRICT_JUMP_SCHEMA)
 
 
+SENSOR_TOTALS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("readings", T.LongType()),
+    T.StructField("high", T.LongType()), T.StructField("freezing", T.LongType()),
+    T.StructField("jumps", T.LongType()), T.StructField("min_temperature", T.DoubleType()),
+    T.StructField("max_temperature", T.DoubleType()), T.StructField("last", T.DoubleType()),
+])
+
+
+def sensor_total_batches(root: str, threshold: float = 10.0):
+    """foreachBatch writer keeping per-sensor totals of readings and alerts.
+
+    Each batch is summed up like a bounded table; its totals and a jump from
+    the sensor's last earlier temperature to its first one here are added to
+    the previous version."""
+    from thermoflow.functions.compare import gt_abs_diff
+    from thermoflow.operators.reports import sensor_alert_summary
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = tables.read_before(batch.sparkSession, root, batch_id, SENSOR_TOTALS)
+        if before is None:
+            before = batch.sparkSession.createDataFrame([], SENSOR_TOTALS)
+        ends = batch.groupBy("id").agg(F.min_by("temperature", "seq").alias("first"),
+                                       F.max_by("temperature", "seq").alias("last"))
+        new, old = sensor_alert_summary(batch, jump=threshold).join(ends, "id").alias("new"), before.alias("old")
+        border = F.coalesce(gt_abs_diff(F.col("new.first"), F.col("old.last"), threshold), F.lit(False)).cast("long")
+
+        def total(name: str) -> F.Column:
+            return F.coalesce(f"new.{name}", F.lit(0)) + F.coalesce(f"old.{name}", F.lit(0))
+
+        tables.write_version(new.join(old, "id", "full").select(
+            "id", *(total(c).alias(c) for c in ("readings", "high", "freezing")), (total("jumps") + border).alias("jumps"),
+            F.least("new.min_temperature", "old.min_temperature").alias("min_temperature"),
+            F.greatest("new.max_temperature", "old.max_temperature").alias("max_temperature"),
+            F.coalesce("new.last", "old.last").alias("last")), root, batch_id)
+    return write
+
+
 STAMPED = "seq long, copy int, id string, timestamp long, watermark long, status string"
 
 ROLLING_STATE = T.StructType([
