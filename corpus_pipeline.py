@@ -26,11 +26,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document of least doc_id of each group whose five-word shingles
-    overlap by 80 % or more; of rows that share a doc_id, one."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    overlap by 80 % or more; of rows that share a doc_id, the one of least text.
+    Rows without a doc_id belong to no group and stay."""
+    groups = near_duplicates.near_duplicate_groups(docs)
+    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    # The join and the window deal rows by the same key, so texts move once.
+    return (docs.join(kept, "doc_id", "left_semi")
             .withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-            .where("_copy = 1").drop("_copy"))
+            .where("_copy = 1").select(docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
