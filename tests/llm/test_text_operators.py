@@ -217,6 +217,18 @@ def test_perplexity_band_rejects_strange_texts(spark):
     assert not got[200].kept and sum(got[i].kept for i in range(200)) >= 198, (got[200].perplexity, got[0].perplexity, got[1].perplexity)
 
 
+def test_perplexity_band_rejects_common_junk(spark):
+    good, base = sentences(14, 200, 80), sentences(15, 20, 80)
+    junk = [t.replace(" ", "### " if i % 2 else " | ") for i, t in enumerate(base)]  # damaged for the test
+    got = {r.doc_id: r.kept for r in perplexity_rules.judge(frame(spark, [*good, *junk])).collect()}
+    assert not any(got[i] for i in range(200, 220)) and sum(got[i] for i in range(200)) >= 198
+
+
+def test_texts_of_a_language_full_of_symbols_stay(spark):
+    code = [t.replace(" ", " & ") for t in sentences(16, 100, 80)]
+    assert sum(r.kept for r in perplexity_rules.judge(frame(spark, code)).collect()) >= 98
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     import numpy as np
 
