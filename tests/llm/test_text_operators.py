@@ -133,6 +133,18 @@ def test_checksums_and_context_add_kinds(spark):
     assert got == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
 
 
+def test_context_words_serve_lists_and_stand_on_both_sides(spark):
+    one, two = "0123456789abcdef" * 2, "fedcba9876543210" * 4  # made-up secrets
+    texts = ["SSN: 123-45-6789, 234-56-7890", "123-45-6789 is the ssn", f"tokens {one}, {two}", f"{one} {two} (password)",
+             "ssn " + "x" * 40 + " 123-45-6789 " + "x" * 40 + " ssn", "ssn: " + ", ".join(["123-45-6789"] * 50)]
+    want = [["ssn"] * 2, ["ssn"], ["secret"] * 2, ["secret"] * 2, [], ["ssn"] * 50]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_spans(frame(spark, texts)).collect()}
+    assert got == dict(enumerate(want))
+    clean = {r.doc_id: r.text for r in personal_data.redact(frame(spark, texts)).collect()}
+    assert [clean[i].count("[SSN]") + clean[i].count("[SECRET]") for i in range(6)] == [len(w) for w in want]
+    assert clean[0] == "SSN: [SSN], [SSN]" and clean[4] == texts[4]
+
+
 def test_redacted_texts_hold_no_base_spans(spark):
     rows = {r.doc_id: r.text for r in personal_data.redact(frame(spark, PERSONAL)).collect()}
     for doc_id, text in enumerate(PERSONAL):

@@ -2,7 +2,7 @@
 
 Patterns propose spans.  Checksums (Luhn for payment cards, mod 97 for bank
 accounts), digit counts and number ranges confirm them, and words standing
-close before a span raise its score.  Quantifiers are possessive, so a text's
+close before or after a span raise its score.  Quantifiers are possessive, so a text's
 scan takes time in proportion to its length.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+BETWEEN = r"[^\p{L}\p{N}]{1,8}"  # parts the numbers of a list
 ACCEPTED = 0.6
 
 
@@ -56,21 +57,43 @@ KINDS = [
 BASE = [k.name for k in KINDS[:4]]
 
 
+def _near(kind: Kind) -> str:
+    """Whether a context word stands within ``CONTEXT_CHARS`` before or after a
+    match or the list it is in.  Other lists of the kind count as one character;
+    thus half as many gaps as characters are enough."""
+    if not kind.context:
+        return "false"
+    most = CONTEXT_CHARS // 2 + 1
+    sides = [("right", f"slice(gaps, greatest(gap.at + 2 - {most}, 1), least(gap.at + 1, {most}))"),
+             ("left", f"slice(gaps, gap.at + 2, {most})")]
+    return " OR ".join(f"lower({side}(array_join(transform({gaps}, g -> {side}(g, {CONTEXT_CHARS})), ' '), {CONTEXT_CHARS})) "
+                       f"RLIKE '{kind.context}'" for side, gaps in sides)
+
+
 def _score(kind: Kind) -> str:
-    """Score of a match ``found`` after the text ``gap``; null if it is refused."""
-    near = f"lower(right(gap, {CONTEXT_CHARS})) RLIKE '{kind.context}'" if kind.context else "false"
-    return f"CASE WHEN found IS NULL THEN NULL WHEN {kind.check} THEN {kind.score} + IF({near}, 0.4, 0.0) END"
+    """Score of a match ``found`` after ``gap``, one of ``gaps``; null if it is refused."""
+    return f"CASE WHEN found IS NULL THEN NULL WHEN {kind.check} THEN {kind.score} + IF({_near(kind)}, 0.4, 0.0) END"
 
 
 def _matches(kind: Kind, text: str, each: str) -> Column:
     """``each`` of (gap, found) for all matches of a kind, in order, ending with
-    the text after the last one, whose ``found`` is null.  Null for texts that
-    cannot hold the kind."""
+    the text after the last one, whose ``found`` is null.  A gap has its ``text``
+    and ``at``, the place in ``gaps`` of the text before its match's list.  Null
+    for texts that cannot hold the kind."""
     pattern = kind.pattern.replace("\\", "\\\\").replace("'", "\\'")
+    between = BETWEEN.replace("\\", "\\\\")
     test = f"contains({text}, '{kind.trigger}')" if kind.trigger else "true"
     digits = "true" if kind.name == "email" else f"{text} RLIKE '[0-9][-. (]?[0-9a-f(]'"
-    return F.expr(f"CASE WHEN {test} AND {digits} THEN zip_with(split({text}, '{pattern}', -1), "
-                  f"regexp_extract_all({text}, '{pattern}', 0), (gap, found) -> {each}) END")
+    if not kind.context:
+        return F.expr(f"CASE WHEN {test} AND {digits} THEN zip_with(transform(split({text}, '{pattern}', -1), g -> struct(g AS text)), "
+                      f"regexp_extract_all({text}, '{pattern}', 0), (gap, found) -> {each}) END")
+    lists = f"(?:{pattern})(?:{between}(?:{pattern}))*+"
+    members = (f"zip_with(transform(slice(split(list, '{pattern}', -1), 1, greatest(regexp_count(list, '{pattern}'), 1)), "
+               "(g, i) -> struct(IF(i = 0, before.text, g) AS text, before.at AS at)), "
+               f"regexp_extract_all(list, '{pattern}', 0), (gap, found) -> {each})")
+    return F.expr(f"CASE WHEN {test} AND {digits} THEN flatten(transform(array(split({text}, '{lists}', -1)), gaps -> "
+                  "zip_with(transform(gaps, (g, i) -> struct(g AS text, i AS at)), "
+                  f"concat(regexp_extract_all({text}, '{lists}', 0), array('')), (before, list) -> {members}))[0]) END")
 
 
 def find_spans(documents: DataFrame) -> DataFrame:
@@ -81,7 +104,7 @@ def find_spans(documents: DataFrame) -> DataFrame:
     spans.  Rows that share a doc_id are searched one by one.
     """
     found = [F.coalesce(_matches(
-        kind, "text", f"struct({i} AS rank, '{kind.name}' AS kind, length(gap) AS gap, length(found) AS size, "
+        kind, "text", f"struct({i} AS rank, '{kind.name}' AS kind, length(gap.text) AS gap, length(found) AS size, "
                       f"CAST({_score(kind)} AS DOUBLE) AS score)"),
         F.expr("CAST(array() AS array<struct<rank:int,kind:string,gap:int,size:int,score:double>>)"))
         for i, kind in enumerate(KINDS)]
@@ -105,7 +128,7 @@ def redact(documents: DataFrame) -> DataFrame:
     order = {"phone": 1, "ip": 2, "card": 3}
     for kind in sorted(KINDS, key=lambda k: order.get(k.name, 0 if k.name == "email" else 4)):
         least = 0 if kind.name in BASE else ACCEPTED
-        each = (f"concat(gap, CASE WHEN found IS NULL THEN '' WHEN coalesce({_score(kind)}, -1) >= {least} "
+        each = (f"concat(gap.text, CASE WHEN found IS NULL THEN '' WHEN coalesce({_score(kind)}, -1) >= {least} "
                 f"THEN '[{kind.name.upper()}]' ELSE found END)")
         documents = documents.withColumn("text", F.coalesce(F.array_join(_matches(kind, "text", each), ""), "text"))
     return documents
