@@ -24,6 +24,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return quality.keep_good(docs, quality.fit(docs, read_table(spark, tables_dir, "labels")))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row's own in ``_row``, as ids can be null or
+    repeated.  Keys follow the order of rows, so ``docs`` must come from files,
+    which are read in the same order each time."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document of least doc_id of each group whose five-word shingles
     overlap by 80 % or more; of rows that share a doc_id, the one of least text.
@@ -39,8 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no ten-word window with a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    hits = decontaminate.benchmark_hits(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                        read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,3 +15,12 @@ def test_one_document_of_each_group_stays(spark):
     found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
     assert found == [(0, ""), (0, text), (1, text + " more"), (2, "another text of seven words in all"),
                      (4, "a few words here"), (5, ""), (6, "")]
+
+
+def test_benchmark_passages_go_from_rows_without_or_with_shared_ids(spark, scratch):
+    item = " ".join(f"item{i}" for i in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"so {item} on"), (None, "clean"), (1, item), (1, "other"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (1, "other"), (2, "")]
