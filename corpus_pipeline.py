@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm import byte_bpe, decontaminate, near_duplicates, personal_data, quality
@@ -32,16 +32,15 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of least doc_id of each group whose five-word shingles
-    overlap by 80 % or more; of rows that share a doc_id, the one of least text.
-    Rows without a doc_id belong to no group and stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    # The join and the window deal rows by the same key, so texts move once.
-    return (docs.join(kept, "doc_id", "left_semi")
-            .withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-            .where("_copy = 1").select(docs.columns)
-            .unionByName(docs.where("doc_id IS NULL")))
+    """One document of each group whose five-word shingles overlap by 80 % or
+    more: the one of least doc_id, or one without a doc_id if none has any.
+    Different texts under one doc_id all stay."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    ids = keyed.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_first"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+            .groupBy("component_id").agg(F.min("_first").alias("_first")).select("_first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     found = sorted((r.doc_id or 0, r.text or "") for r in kept.collect())
-    assert found == [(0, ""), (0, text), (1, text + " more"), (2, "another text of seven words in all"),
-                     (4, "a few words here"), (5, ""), (6, "")]
+    assert found == [(0, ""), (1, text + " more"), (2, "another text of seven words in all"),
+                     (4, "a few words here"), (4, "b other words here"), (5, ""), (6, "")]
 
 
 def test_benchmark_passages_go_from_rows_without_or_with_shared_ids(spark, scratch):
