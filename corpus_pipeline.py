@@ -62,12 +62,20 @@ def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return byte_bpe.encode(docs, byte_bpe.read_ranks())
 
 
+def add_decoded_digest(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Encoded documents with the digest of the text that their ids decode to.  A
+    stage of its own, so that a task never runs two Python workers."""
+    decoded = byte_bpe.decode(docs, byte_bpe.read_ranks())
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 STAGES = [
     ("quality", keep_good_texts),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark", drop_benchmark_passages),
     ("personal_data", redact_personal_data),
     ("token_ids", to_token_ids),
+    ("decoded", add_decoded_digest),
 ]
 
 

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
+import hashlib
+
 import corpus_pipeline
 
 
@@ -24,3 +26,12 @@ def test_benchmark_passages_go_from_rows_without_or_with_shared_ids(spark, scrat
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch)
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (1, "other"), (2, "")]
+
+
+def test_token_ids_come_with_the_digest_of_their_text(spark):
+    texts = ["Zwei Wörter", "", "a  b\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[corpus_pipeline.STAGES.index(("token_ids", corpus_pipeline.to_token_ids)):]:
+        docs = stage(spark, docs, "")
+    got = {r.doc_id: r.decoded_sha256 for r in docs.collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
