@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import (byte_bpe, decontaminate, interpolated_lm, language_id, near_duplicates,
-                              perplexity_rules, personal_data, quality, sharding)
+from thermoflow.llm import (byte_bpe, decontaminate, importance, interpolated_lm, language_id, near_duplicates,
+                              perplexity_rules, personal_data, quality, sharding, toxicity)
 from thermoflow.sources.tables import read_table
 
 
@@ -84,3 +84,16 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
     return interpolated_lm.score(read_table(spark, tables_dir, "documents"), ~held_out, tuning).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labels of three folds of four."""
+    documents, labels = (read_table(spark, tables_dir, x) for x in ("documents", "labels"))
+    model = toxicity.fit(documents, labels.where(fold("doc_id", 4) != 2))
+    return toxicity.score(documents, model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn to resemble the benchmark's texts."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
