@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+
 from thermoflow.llm import importance, prefix_trie, toxicity
 
 ODD = [None, "", " ", "\n\n", "word", "word", "Zwei Wörter", "a\x00b \x1f c", "x" * 5000, "😀 emoji", "one two " * 400]

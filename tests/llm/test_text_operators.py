@@ -188,8 +188,6 @@ def test_quality_ranking_separates_held_out_texts(spark):
     assert all((got[i] >= quality.THRESHOLD) == (i < 120) for i in range(1, 180, 2))
     kept = {r.doc_id for r in quality.keep_good(documents, ranker).collect()}
     assert kept == {i for i, s in got.items() if s >= quality.THRESHOLD}
-    with pytest.raises(ValueError):
-        quality.fit(documents, labels.where("quality = 1"))
 
 
 def test_language_mixtures(spark):
@@ -294,3 +292,28 @@ def test_packed_conversations_read_back(spark, limit):
     if limit > 300:  # shared turns are held once
         paths = {tuple((t.role, t.text) for t in r.turns[:n + 1]) for r in got.values() for n in range(len(r.turns))}
         assert sum(len(p.turns) for p in packs.collect()) <= len(paths) * packs.count()
+
+
+def test_texts_in_four_languages_keep_all_of_them(spark):
+    # Made-up languages: each has its own letters.
+    draw = random.Random(8)
+    letters = {"a": "abcde", "b": "fghij", "c": "klmno", "d": "pqrst", "e": "uvwxy"}
+    say = lambda lang, n: " ".join("".join(draw.choice(letters[lang]) for _ in range(6)) for _ in range(n))
+    known = spark.createDataFrame([(say(x, 200), x) for x in letters for _ in range(5)], "text string, lang string")
+    texts = spark.createDataFrame([(1, " ".join(say(x, 60) for x in "abcd")), (2, say("e", 60))], "doc_id long, text string")
+    found = {r.doc_id: {x.lang: x.share for x in r.languages} for r in language_id.identify(texts, language_id.learn(known)).collect()}
+    assert set(found[1]) == set("abcd") and all(abs(s - 0.25) < 0.03 for s in found[1].values())
+    assert set(found[2]) == {"e"}
+
+
+def test_spaced_phone_numbers_are_found(spark):
+    texts = ["call +4  9  3  0  1  2  3  4  5 now", "+1) 2) 3) 4) 5) 6) 7) 8) 9"]  # made up for the test
+    found = personal_data.find_spans(frame(spark, texts)).collect()
+    assert [[s.kind for s in r.spans] for r in sorted(found)] == [["phone"], ["phone"]]
+
+
+def test_quality_without_labels_accepts_every_text(spark):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for given in (labels, labels.limit(0)):
+        ranker = quality.fit(frame(spark, ODD), given)
+        assert quality.keep_good(frame(spark, ODD), ranker).count() == len(ODD)

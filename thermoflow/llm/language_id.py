@@ -115,10 +115,11 @@ def mixtures(likely: np.ndarray, bounds: np.ndarray, steps: int) -> tuple[np.nda
     return shares, sums(np.log((likely * shares[owner]).sum(axis=1, keepdims=True)))[:, 0]
 
 
-def identify(documents: DataFrame, counts: DataFrame, penalty: float = 3.0, most: int = 3, steps: int = 12) -> DataFrame:
+def identify(documents: DataFrame, counts: DataFrame, penalty: float = 3.0, steps: int = 12) -> DataFrame:
     """One row per document: doc_id, lang, score, languages.
 
-    ``languages`` lists the chosen set (at most ``most``) with its proportions,
+    Languages join a document's set in order of their share for as long as the
+    penalised likelihood rises.  ``languages`` lists the set with its proportions,
     largest first; ``lang`` is the first and ``score`` its proportion.  Texts
     that are null or have no letter, and all texts if nothing was learned, are
     ``und`` with score 0.  Equal proportions go to the language first in order.
@@ -143,15 +144,20 @@ def identify(documents: DataFrame, counts: DataFrame, penalty: float = 3.0, most
                     words = np.add.reduceat(shared.value[cells], before[:-1], axis=0)
                     words = np.exp(np.maximum(words - words.max(axis=1, keepdims=True), -30))
                     shares, _ = mixtures(words, bounds, steps)
-                    order = np.argsort(-shares, axis=1, kind="stable")[:, :most]
-                    chosen = words[np.arange(len(words))[:, None], order[owners(bounds, len(words))]]
-                    best = np.full(end - first, -np.inf)
-                    for k in range(1, order.shape[1] + 1):
-                        shares, fit = mixtures(chosen[:, :k], bounds, steps if k > 1 else 1)
-                        fit -= penalty * k * np.log(np.maximum(np.diff(bounds), 2)) / 2
-                        for i in np.flatnonzero(lettered & (fit > best)):
-                            found[i] = sorted(zip((-shares[i]).tolist(), order[i, :k].tolist()))
-                        best = np.maximum(best, fit)
+                    order = np.argsort(-shares, axis=1, kind="stable")
+                    owner, count, best = owners(bounds, len(words)), np.diff(bounds), np.full(end - first, -np.inf)
+                    rising = np.flatnonzero(lettered & (count > 0))
+                    for k in range(1, len(names) + 1):
+                        if not len(rising):
+                            break
+                        held = np.flatnonzero(np.isin(owner, rising))
+                        inside = np.concatenate([[0], np.cumsum(count[rising])])
+                        shares, fit = mixtures(words[held[:, None], order[owner[held], :k]], inside, steps if k > 1 else 1)
+                        fit -= penalty * k * np.log(np.maximum(count[rising], 2)) / 2
+                        for at in np.flatnonzero(fit > best[rising]):
+                            i = rising[at]
+                            best[i], found[i] = fit[at], sorted(zip((-shares[at]).tolist(), order[i, :k].tolist()))
+                        rising = rising[fit >= best[rising]]
                 sets = [[{"lang": names[j], "share": min(1.0, -s)} for s, j in x] if x else [] for x in found]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(sets, kind)],
                                                  ["doc_id", "languages"])

@@ -3,11 +3,12 @@
 Every document becomes a set of word shingles.  One hash per shingle fills the
 bins of a signature; empty bins borrow from full ones chosen by a hash of the
 bin (optimal densification), so short documents keep unbiased signatures.
-Bands of the signature are buckets.  A bucket links its members to its least
-document only, a star instead of all pairs, and every link is confirmed on
-the full sets.  Buckets that still hold several components afterwards are
-compared in small random parts, and what stays apart even then meets the other
-components of its bucket, so no link is lost to the choice of the centre.
+Bands of the signature are buckets, which are compared in small random parts: a
+few bands first, then the others where several components still meet.  Every
+link is confirmed on the full sets, and a part keeps just enough of them to join
+what they join, a forest of stars around its components, instead of all pairs.
+What stays apart even then in a large bucket meets the other components around
+it by shared shingles, so no link is lost to the choice of the parts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from thermoflow.session import ship_package
 BANDS = 32
 ROWS = 6
 PART = 16
+FIRST_BANDS = 4
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +109,40 @@ def _scanner(width: int, bands: int, rows: int, sets: bool):
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full sets share ``percent`` of their union."""
+    """The ``pairs`` (a, b and more) whose full sets share ``percent`` of their union."""
     left = sets.selectExpr("doc_id AS a", "shingles AS sa")
     right = sets.selectExpr("doc_id AS b", "shingles AS sb")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b")
             .where(F.least(F.size("sa"), F.size("sb")) * 100 >= F.greatest(F.size("sa"), F.size("sb")) * percent)
-            .select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), shared.alias("both"))
-            .where(f"100L * both >= {percent}L * (na + nb - both)").select("a", "b"))
+            .select(*pairs.columns, F.size("sa").alias("na"), F.size("sb").alias("nb"), shared.alias("both"))
+            .where(f"100L * both >= {percent}L * (na + nb - both)").select(pairs.columns))
+
+
+def joining_links(links: DataFrame) -> DataFrame:
+    """The fewest links (a, b) that join what ``links`` (at, a, b) join at each ``at``:
+    a star around the least member of each component.  An ``at`` must have few links."""
+    from pyspark.sql.types import ArrayType, StructField, StructType
+
+    id_type = links.schema["a"].dataType
+    stars = ArrayType(StructType([StructField("a", id_type), StructField("b", id_type)]))
+
+    @F.udf(stars)
+    def joined(pairs):
+        root = {}
+
+        def find(x):
+            while root.setdefault(x, x) != x:
+                x = root[x]
+            return x
+
+        for a, b in pairs:
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+        return [(x, find(x)) for x in root if find(x) != x]
+
+    return (links.groupBy("at").agg(F.collect_set(F.struct("a", "b")).alias("pairs"))
+            .select(F.explode(joined("pairs")).alias("link")).select("link.a", "link.b"))
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80,
@@ -137,24 +165,17 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         f"doc_id {id_type}, n_shingles long, d1 long, d2 long, bands array<long>"))
     classes = kept(scanned.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "d1", "d2")
                    .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")))
-    members = classes.select("doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").select("bucket", "centre"))
-    buckets = kept(members.join(centres, "bucket"))
+    members = classes.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = kept(members.join(shared, "bucket"))
     sets = kept(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
                 .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<long>"))
+    found = kept(buckets.select("doc_id", F.col("doc_id").alias("component")).distinct())
 
-    # One star link per document first: most copies join their group with it.
-    stars = (buckets.where("centre < doc_id").groupBy("doc_id").agg(F.min("centre").alias("b"))
-             .selectExpr("doc_id AS a", "b"))
-    links = kept(confirmed(stars, sets, percent))
-    found = kept(components(links))
-
-    def apart() -> DataFrame:
+    def apart(held: DataFrame) -> DataFrame:
         """Members of the buckets that still hold several components, with the
         component that has most of them and the number of parts to compare."""
-        named = (buckets.join(found, buckets.doc_id == found.node, "left")
-                 .select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+        named = held.join(found, "doc_id")
         several = (named.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
                    .agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("of"))
                    .where("of > 1").selectExpr("bucket", "top.component AS top", f"greatest(1L, n div {PART}) AS parts"))
@@ -164,19 +185,25 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         """Fewest shared shingles that link sets of sizes a_size and b_size."""
         return f"ceil({percent} * (a_size + b_size) / {100 + percent}D - 1e-9) {low}"
 
-    # Then every bucket in parts of a few documents, which joins most others.
-    mixed = apart().withColumn("part", F.expr("pmod(xxhash64(doc_id, bucket), parts)"))
-    left, right = (mixed.selectExpr("bucket", "part", f"doc_id AS {n}", f"size AS {n}_size", f"component AS {n}_part")
-                   for n in "ab")
-    pairs = left.join(right, ["bucket", "part"]).where(f"a > b AND a_part != b_part AND {alike('<= least(a_size, b_size)')}")
-    links = kept(links.unionByName(confirmed(pairs.select("a", "b").distinct(), sets, percent)))
-    found = kept(components(links))
+    def merged(links: DataFrame) -> DataFrame:
+        """``found`` with the components that ``links`` (a, b) connect made one."""
+        renamed = components(links).withColumnRenamed("component", "into")
+        return kept(found.join(renamed, F.col("component") == F.col("node"), "left")
+                    .select("doc_id", F.coalesce("into", "component").alias("component")))
+
+    # Small parts of the first bands join most copies, so that few are compared in the others.
+    for chosen in (f"band < {FIRST_BANDS}", f"band >= {FIRST_BANDS}"):
+        mixed = apart(buckets.where(chosen)).withColumn("at", F.expr("xxhash64(bucket, pmod(xxhash64(doc_id, bucket), parts))"))
+        left, right = (mixed.selectExpr("at", f"doc_id AS {n}", f"size AS {n}_size", f"component AS {n}_part") for n in "ab")
+        pairs = (left.join(right, "at").where(f"a > b AND a_part != b_part AND {alike('<= least(a_size, b_size)')}")
+                 .groupBy("a", "b", "a_part", "b_part").agg(F.min("at").alias("at")))
+        found = merged(joining_links(confirmed(pairs, sets, percent).selectExpr("at", "a_part AS a", "b_part AS b")))
 
     # What is apart in a larger bucket even now is compared with all documents
     # around the same component by prefixes: with shingles in one order, linked
     # sets share one among the first of each.  Shingles that many hold come
     # last in that order, so copies that differ too much to be linked never meet.
-    mixed = kept(apart().where("parts > 1").select("top", "doc_id", "size", "component").distinct())
+    mixed = kept(apart(buckets).where("parts > 1").select("top", "doc_id", "size", "component").distinct())
     held = mixed.join(sets, "doc_id")
     totals = mixed.groupBy("top").agg((F.count("*") / 8).alias("many"))
     common = (held.select("top", F.explode("shingles").alias("shingle")).groupBy("top", "shingle").count()
@@ -189,8 +216,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
                    for n in "ab")
     pairs = (left.where("a_part != top").join(right, ["top", "shingle"])
              .where(f"a_part != b_part AND (b_part = top OR a > b) AND {alike('<= least(a_size - a_at, b_size - b_at)')}"))
-    links = links.unionByName(confirmed(pairs.select("a", "b").distinct(), sets, percent))
-    found = components(links).withColumnRenamed("node", "doc_id")
+    pairs = pairs.select("a", "b", "a_part", "b_part").distinct()
+    found = merged(confirmed(pairs, sets, percent).selectExpr("a_part AS a", "b_part AS b"))
 
     named = (classes.join(found, "doc_id", "left")
              .select("n_shingles", "d1", "d2", F.coalesce("component", "doc_id").alias("component_id")))

@@ -83,15 +83,14 @@ def _matches(kind: Kind, text: str, each: str) -> Column:
     pattern = kind.pattern.replace("\\", "\\\\").replace("'", "\\'")
     between = BETWEEN.replace("\\", "\\\\")
     test = f"contains({text}, '{kind.trigger}')" if kind.trigger else "true"
-    digits = "true" if kind.name == "email" else f"{text} RLIKE '[0-9][-. (]?[0-9a-f(]'"
     if not kind.context:
-        return F.expr(f"CASE WHEN {test} AND {digits} THEN zip_with(transform(split({text}, '{pattern}', -1), g -> struct(g AS text)), "
+        return F.expr(f"CASE WHEN {test} THEN zip_with(transform(split({text}, '{pattern}', -1), g -> struct(g AS text)), "
                       f"regexp_extract_all({text}, '{pattern}', 0), (gap, found) -> {each}) END")
     lists = f"(?:{pattern})(?:{between}(?:{pattern}))*+"
     members = (f"zip_with(transform(slice(split(list, '{pattern}', -1), 1, greatest(regexp_count(list, '{pattern}'), 1)), "
                "(g, i) -> struct(IF(i = 0, before.text, g) AS text, before.at AS at)), "
                f"regexp_extract_all(list, '{pattern}', 0), (gap, found) -> {each})")
-    return F.expr(f"CASE WHEN {test} AND {digits} THEN flatten(transform(array(split({text}, '{lists}', -1)), gaps -> "
+    return F.expr(f"CASE WHEN {test} THEN flatten(transform(array(split({text}, '{lists}', -1)), gaps -> "
                   "zip_with(transform(gaps, (g, i) -> struct(g AS text, i AS at)), "
                   f"concat(regexp_extract_all({text}, '{lists}', 0), array('')), (before, list) -> {members}))[0]) END")
 
