@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm import byte_bpe, decontaminate, near_duplicates, personal_data, quality
+from thermoflow.llm.components import kept
 from thermoflow.session import run_folder
 from thermoflow.sources.tables import read_table
 
@@ -24,31 +26,38 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return quality.keep_good(docs, quality.fit(docs, read_table(spark, tables_dir, "labels")))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of each row's own in ``_row``, as ids can be null or
-    repeated.  Keys follow the order of rows, so ``docs`` must come from files,
-    which are read in the same order each time."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of each row's own, as ids can be null or repeated, and
+    the key's column name.  A row read from Parquet is named by its file and place
+    in it, which no later scan changes; other rows are numbered and stored once."""
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    try:
+        place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+        return docs.select("*", place.alias(key)), key
+    except AnalysisException:
+        return kept(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 80 % or
     more: the one of least doc_id, or one without a doc_id if none has any.
     Different texts under one doc_id all stay."""
-    keyed = with_row_key(docs)
-    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    ids = keyed.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_first"))
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
-            .groupBy("component_id").agg(F.min("_first").alias("_first")).select("_first._row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    ids = keyed.select(F.col(key).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("row")).alias("first"))
+    stays = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+             .groupBy("component_id").agg(F.min("first").alias("first")).select(F.col("first.row").alias(key)))
+    return keyed.join(stays, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no ten-word window with a benchmark item."""
-    keyed = with_row_key(docs)
-    hits = decontaminate.benchmark_hits(keyed.select(F.col("_row").alias("doc_id"), "text"),
+    keyed, key = with_row_key(docs)
+    hits = decontaminate.benchmark_hits(keyed.select(F.col(key).alias("doc_id"), "text"),
                                         read_table(spark, tables_dir, "benchmark"))
-    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,14 +67,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id, n_tokens and packed token ids of every document."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks())
-
-
-def add_decoded_digest(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encoded documents with the digest of the text that their ids decode to.  A
-    stage of its own, so that a task never runs two Python workers."""
-    decoded = byte_bpe.decode(docs, byte_bpe.read_ranks())
+    """doc_id, n_tokens, packed token ids and the digest of the text they decode
+    to, of every document.  The ids are stored before they are decoded, so that a
+    task never runs two Python workers."""
+    ranks = byte_bpe.read_ranks()
+    decoded = byte_bpe.decode(kept(byte_bpe.encode(docs, ranks)), ranks)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
@@ -75,7 +81,6 @@ STAGES = [
     ("benchmark", drop_benchmark_passages),
     ("personal_data", redact_personal_data),
     ("token_ids", to_token_ids),
-    ("decoded", add_decoded_digest),
 ]
 
 
