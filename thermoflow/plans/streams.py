@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from thermoflow import schemas
 from thermoflow.operators import readings as rd
+from thermoflow.operators.topics import unread_positions
 from thermoflow.session import configure, run_folder
 from thermoflow.sinks import index as index_sink
 from thermoflow.sources.tables import read_table, stream_table
-from thermoflow.streaming import jobs, tables
+from thermoflow.streaming import jobs, tables, topics
 
 
 def _feed(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -203,10 +204,10 @@ def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | N
     root = os.path.join(out, "table")
     initial = read_table(spark, tables_dir, "temperature_store")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.table_upsert_batches(root, initial),
+                        foreach_batch=jobs.parsed_batches(jobs.latest_reading_batches(root),
                                                             in_order=os.path.join(out, "state"))),
              timeout)
-    return tables.read_latest(spark, root, schemas.TEMPERATURE_TABLE) or initial
+    return jobs.upserted_table(initial, root)
 
 
 def stream_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -218,10 +219,10 @@ def stream_hash_write(spark: SparkSession, tables_dir: str, output_dir: str | No
     root = os.path.join(out, "hash")
     initial = read_table(spark, tables_dir, "hash_store")
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, initial, client_factory),
+                        foreach_batch=jobs.parsed_batches(jobs.hash_batches(root, client_factory),
                                                             in_order=os.path.join(out, "state"))),
              timeout)
-    return tables.read_latest(spark, root, schemas.HASH_ENTRIES) or initial
+    return jobs.written_hash(initial, root)
 
 
 def resumable_feed_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -316,8 +317,7 @@ def stream_sensor_alert_summary(spark: SparkSession, tables_dir: str, output_dir
     writer = jobs.parsed_batches(jobs.sensor_total_batches(root), ("seq",), os.path.join(out, "state"))
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
                         foreach_batch=writer), timeout)
-    totals = tables.read_latest(spark, root, jobs.SENSOR_TOTALS)
-    return (spark.createDataFrame([], jobs.SENSOR_TOTALS) if totals is None else totals).drop("last")
+    return tables.KeyedTable(root, jobs.SENSOR_TOTALS).latest(spark).drop("last")
 
 
 def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -356,3 +356,44 @@ def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str |
                         foreach_batch=jobs.parsed_batches(jobs.window_firing_batches(root), ("seq",), root)),
              timeout, continuous=bool(interval))
     return jobs.window_firing_result(spark, root)
+
+
+def topic_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    max_files: int | None = None, timeout: float | None = None, threshold: float = 10.0,
+                    source: DataFrame | None = None, publish=None) -> DataFrame:
+    """Temperature jumps in the unread messages of a partitioned topic.
+
+    The consumer group's offsets (``group_offsets``) tell where each partition was
+    left; they are looked up once, on the first run.  Earlier messages are read as
+    well, for the temperatures they leave behind.  ``source`` replaces the stored
+    topic by any stream with its columns, such as one of ``read_kafka``, and
+    ``publish`` sends each batch of alerts on, for example ``sinks.kafka.publish_alerts``.
+    Committed offsets: ``streaming.topics.committed_offsets(spark, <output_dir>/state)``.
+    """
+    configure(spark)
+    out = _out(spark, output_dir, "topic_alert_job")
+    root, starts = os.path.join(out, "state"), os.path.join(out, "starts")
+    if not tables.committed_versions(spark, starts):
+        stored = read_table(spark, tables_dir, "sensor_topic*")
+        tables.write_version(unread_positions(stored, read_table(spark, tables_dir, "group_offsets")), starts, 0)
+    begun = tables.read_latest(spark, starts, "partition long, start long")
+    messages = stream_table(spark, tables_dir, "sensor_topic", schemas.SENSOR_TOPIC, max_files) if source is None else source
+    jobs.run(jobs.start(messages, os.path.join(out, "checkpoint"),
+                        foreach_batch=topics.alert_batches(root, begun, threshold, publish)), timeout)
+    return tables.read_all(spark, os.path.join(root, "alerts"), topics.ALERTS)
+
+
+def topic_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         max_files: int | None = None, timeout: float | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
+    """Coldest reading per sensor and 15 s window of a partitioned topic.
+
+    Each partition has a watermark of its own, so one that runs behind loses
+    nothing to the others.  Too-late readings go to ``<output_dir>/state/side``.
+    ``source`` is as in :func:`topic_alert_job`."""
+    configure(spark)
+    out = _out(spark, output_dir, "topic_window_min_job")
+    root = os.path.join(out, "state")
+    messages = stream_table(spark, tables_dir, "sensor_topic", schemas.SENSOR_TOPIC, max_files) if source is None else source
+    jobs.run(jobs.start(messages, os.path.join(out, "checkpoint"), foreach_batch=topics.window_batches(root)), timeout)
+    return topics.window_result(spark, root)

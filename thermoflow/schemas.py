@@ -31,3 +31,11 @@ HASH_ENTRIES = T.StructType([
     T.StructField("field", T.StringType(), False),
     T.StructField("value", T.StringType(), False),
 ])
+
+SENSOR_TOPIC = T.StructType([
+    T.StructField("message_id", T.LongType(), False),
+    T.StructField("partition", T.LongType(), False),
+    T.StructField("offset", T.LongType(), False),
+    T.StructField("published_at", T.TimestampType(), False),
+    T.StructField("value", T.StringType(), True),
+])

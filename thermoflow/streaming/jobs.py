@@ -80,15 +80,13 @@ def parsed_batches(write, keep=("seq", "arrived_at"), in_order: str | None = Non
 
 
 def _check_order(batch: DataFrame, batch_id: int, root: str, order: str = "seq") -> None:
-    spark = batch.sparkSession
-    before = tables.read_before(spark, root, batch_id, PROGRESS)
-    reached = None if before is None else before.first()["seen"]
+    reached = tables.value_before(batch.sparkSession, root, batch_id)
     low, high = batch.agg(F.min(order), F.max(order)).first()
     if reached is not None and low is not None and low < reached:
         raise ValueError(f"batch {batch_id} starts at {order} {low}, but earlier batches reached {reached}; "
                          "give the files modification times in arrival order, or read them in one batch")
     seen = max((x for x in (reached, high) if x is not None), default=None)
-    tables.write_version(spark.createDataFrame([(seen,)], PROGRESS), root, batch_id)
+    tables.write_value(batch.sparkSession, root, batch_id, seen)
 
 
 def run(query, timeout_seconds: float | None = None, continuous: bool = False) -> None:
@@ -140,36 +138,42 @@ def word_totals(spark: SparkSession, updates_path: str) -> DataFrame:
     return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def table_upsert_batches(state_root: str, initial: DataFrame):
-    """foreachBatch writer keeping the temperature table as one version per
-    batch: each batch's last reading per id is upserted into the previous
-    version.  A replayed batch rebuilds the same version."""
+def latest_reading_batches(root: str):
+    """foreachBatch writer keeping each id's last reading; a batch writes those of
+    its own ids.  Laid over the stored table they give the table after the upsert."""
+    state = tables.KeyedTable(root, schemas.TEMPERATURE_TABLE)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = tables.read_before(spark, state_root, batch_id, schemas.TEMPERATURE_TABLE)
-        current = initial if current is None else current
-        nxt = jdbc.upsert_result(current, jdbc.latest_per_id(batch))
-        tables.write_version(nxt, state_root, batch_id)
+        state.write(jdbc.latest_per_id(batch), batch_id)
     return write
 
 
-def hash_batches(state_root: str, initial: DataFrame, client_factory=None):
-    """foreachBatch writer keeping the hash sensor_temperature as one version
-    per batch (field = id, value = temperature text of the latest reading).
-    With ``client_factory`` each batch's entries also go to that store."""
+def upserted_table(initial: DataFrame, root: str) -> DataFrame:
+    """``initial`` with the last readings kept under ``root`` upserted into it."""
+    latest = tables.KeyedTable(root, schemas.TEMPERATURE_TABLE).latest(initial.sparkSession)
+    return jdbc.upsert_result(initial, latest)
+
+
+def hash_batches(root: str, client_factory=None):
+    """foreachBatch writer keeping the entries written to the hash
+    sensor_temperature (field = id, value = temperature text of the latest
+    reading); a batch writes those of its own fields.  With ``client_factory``
+    each batch's entries also go to that store."""
+    state = tables.KeyedTable(root, schemas.HASH_ENTRIES, ["field"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = tables.read_before(spark, state_root, batch_id, schemas.HASH_ENTRIES)
-        current = initial if current is None else current
         entries = hash_sink.hash_entries(batch)
         if client_factory is not None:
             hash_sink.write_hash(entries, client_factory)
-        nxt = hash_sink.merge_hash(current, entries)
-        tables.write_version(nxt, state_root, batch_id)
+        state.write(entries, batch_id)
     return write
 
 
-PROGRESS = T.StructType([T.StructField("seen", T.LongType(), True)])
+def written_hash(initial: DataFrame, root: str) -> DataFrame:
+    """The hash ``initial`` after the writes kept under ``root``."""
+    return hash_sink.merge_hash(initial, tables.KeyedTable(root, schemas.HASH_ENTRIES, ["field"]).latest(initial.sparkSession))
+
+
 OPEN_WINDOWS = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("window_start", T.LongType()),
     T.StructField("best", T.StructType([
@@ -179,8 +183,7 @@ OPEN_WINDOWS = T.StructType([
 
 
 def _carried(spark: SparkSession, root: str, batch_id: int):
-    before = tables.read_before(spark, os.path.join(root, "progress"), batch_id, PROGRESS)
-    return None if before is None else before.first()["seen"]
+    return tables.value_before(spark, os.path.join(root, "progress"), batch_id)
 
 
 def _stamp_batch(batch: DataFrame, advance, carried, delay: int) -> DataFrame:
@@ -221,9 +224,8 @@ def window_min_batches(root: str, size: int = WINDOW_SECONDS, delay: int = 1):
             closed = (F.lit(False) if wm is None
                       else (F.col("window_start") + F.lit(size) <= F.lit(wm)))
             tables.write_version(merged.filter(closed), os.path.join(root, "emitted"), batch_id)
-            tables.write_version(merged.filter(~closed), os.path.join(root, "open"), batch_id)
-            tables.write_version(spark.createDataFrame([(seen,)], PROGRESS),
-                                 os.path.join(root, "progress"), batch_id)
+            tables.replace_version(merged.filter(~closed), os.path.join(root, "open"), batch_id)
+            tables.write_value(spark, os.path.join(root, "progress"), batch_id, seen)
         finally:
             merged.unpersist()
     return write
@@ -257,8 +259,7 @@ def marker_watermark_batches(root: str, marker: str = "sensor_1"):
             os.path.join(root, "stamped"), batch_id)
         seen = batch.agg(F.max(advance).alias("seen")).first()["seen"]
         seen = seen if carried is None else (carried if seen is None else max(seen, carried))
-        tables.write_version(spark.createDataFrame([(seen,)], PROGRESS),
-                             os.path.join(root, "progress"), batch_id)
+        tables.write_value(spark, os.path.join(root, "progress"), batch_id, seen)
     return write
 
 
@@ -269,7 +270,6 @@ ARRIVAL_WINDOWS = T.StructType([
         T.StructField("temperature", T.DoubleType()), T.StructField("seq", T.LongType()),
         T.StructField("timestamp", T.LongType())])),
 ])
-ARRIVAL_PROGRESS = T.StructType([T.StructField("seen", T.TimestampType(), True)])
 
 
 def arrival_window_batches(root: str, size: str = "15 seconds", clock: str = "arrived_at"):
@@ -288,15 +288,13 @@ def arrival_window_batches(root: str, size: str = "15 seconds", clock: str = "ar
         merged = merged.groupBy("id", "window_start", "window_end").agg(
             F.min("best").alias("best")).persist()
         try:
-            before = tables.read_before(spark, os.path.join(root, "progress"), batch_id, ARRIVAL_PROGRESS)
-            carried = None if before is None else before.first()["seen"]
-            seen = batch.agg(F.max(clock).alias("seen")).first()["seen"]
+            carried = _carried(spark, root, batch_id)
+            seen = batch.agg(F.unix_micros(F.max(clock)).alias("seen")).first()["seen"]
             seen = seen if carried is None else (carried if seen is None else max(seen, carried))
-            closed = F.lit(False) if seen is None else (F.col("window_end") <= F.lit(seen))
+            closed = F.lit(False) if seen is None else (F.unix_micros("window_end") <= F.lit(seen))
             tables.write_version(merged.filter(closed), os.path.join(root, "emitted"), batch_id)
-            tables.write_version(merged.filter(~closed), os.path.join(root, "open"), batch_id)
-            tables.write_version(spark.createDataFrame([(seen,)], ARRIVAL_PROGRESS),
-                                 os.path.join(root, "progress"), batch_id)
+            tables.replace_version(merged.filter(~closed), os.path.join(root, "open"), batch_id)
+            tables.write_value(spark, os.path.join(root, "progress"), batch_id, seen)
         finally:
             merged.unpersist()
     return write
@@ -397,9 +395,8 @@ def window_firing_batches(root: str, size: int = WINDOW_SECONDS, delay: int = 1,
                            .alias("closed")))
             if wm is not None:
                 nxt = nxt.filter(F.lit(wm) < end + F.lit(lateness))
-            tables.write_version(nxt, os.path.join(root, "windows"), batch_id)
-            tables.write_version(spark.createDataFrame([(seen,)], PROGRESS),
-                                 os.path.join(root, "progress"), batch_id)
+            tables.replace_version(nxt, os.path.join(root, "windows"), batch_id)
+            tables.write_value(spark, os.path.join(root, "progress"), batch_id, seen)
             state.unpersist()
         finally:
             stamped.unpersist()
@@ -436,23 +433,21 @@ def jump_alert_batches(root: str, threshold: float = 10.0, inclusive: bool = Fal
     Each micro-batch is walked per sensor by the batch ordered scan (busy
     sensors cut into seq ranges); a sensor's first reading in the batch is
     compared with its last temperature from earlier batches, which lives in
-    a table of one row per sensor, versioned by batch id.  A sensor's first
+    a keyed table that takes the batch's own sensors.  A sensor's first
     reading ever is compared with ``initial`` (None: silent); ``inclusive``
     alerts at the threshold itself; a NaN difference never alerts."""
     from thermoflow.functions.compare import ge_abs_diff, gt_abs_diff
     from thermoflow.operators.alerts import JUMP_MESSAGE
 
     differs = ge_abs_diff if inclusive else gt_abs_diff
+    state = tables.KeyedTable(os.path.join(root, "last"), LAST_TEMPERATURES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = tables.read_before(spark, os.path.join(root, "last"), batch_id, LAST_TEMPERATURES)
+        last = state.before(batch.sparkSession, batch_id, batch).withColumnRenamed("temperature", "_carried")
         scan = ordered_scan(batch.select("seq", "id", "temperature"), ["id"], ["seq"],
                             lag_of="temperature")
-        previous = F.col("_prev")
-        if last is not None:
-            scan = scan.join(last.withColumnRenamed("temperature", "_carried"), "id", "left")
-            previous = F.when(F.col("_n") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+        scan = scan.join(last, "id", "left")
+        previous = F.when(F.col("_n") == 1, F.col("_carried")).otherwise(F.col("_prev"))
         if initial is not None:
             previous = F.coalesce(previous, F.lit(float(initial)))
         alerts = (scan.withColumn("previous", previous)
@@ -460,10 +455,7 @@ def jump_alert_batches(root: str, threshold: float = 10.0, inclusive: bool = Fal
                           & differs(F.col("temperature"), F.col("previous"), threshold))
                   .select("seq", "id", "previous", "temperature", F.lit(JUMP_MESSAGE).alias("message")))
         tables.write_version(alerts, os.path.join(root, "alerts"), batch_id)
-        newest = batch.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature"))
-        if last is not None:
-            newest = newest.unionByName(last.join(newest.select("id"), "id", "left_anti"))
-        tables.write_version(newest, os.path.join(root, "last"), batch_id)
+        state.write(batch.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature")), batch_id)
     return write
 
 
@@ -484,14 +476,14 @@ def sensor_total_batches(root: str, threshold: float = 10.0):
 
     Each batch is summed up like a bounded table; its totals and a jump from
     the sensor's last earlier temperature to its first one here are added to
-    the previous version."""
+    those of its sensors so far."""
     from thermoflow.functions.compare import gt_abs_diff
     from thermoflow.operators.reports import sensor_alert_summary
 
+    state = tables.KeyedTable(root, SENSOR_TOTALS)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = tables.read_before(batch.sparkSession, root, batch_id, SENSOR_TOTALS)
-        if before is None:
-            before = batch.sparkSession.createDataFrame([], SENSOR_TOTALS)
+        before = state.before(batch.sparkSession, batch_id, batch)
         ends = batch.groupBy("id").agg(F.min_by("temperature", "seq").alias("first"),
                                        F.max_by("temperature", "seq").alias("last"))
         new, old = sensor_alert_summary(batch, jump=threshold).join(ends, "id").alias("new"), before.alias("old")
@@ -500,11 +492,11 @@ def sensor_total_batches(root: str, threshold: float = 10.0):
         def total(name: str) -> F.Column:
             return F.coalesce(f"new.{name}", F.lit(0)) + F.coalesce(f"old.{name}", F.lit(0))
 
-        tables.write_version(new.join(old, "id", "full").select(
+        state.write(new.join(old, "id", "left").select(
             "id", *(total(c).alias(c) for c in ("readings", "high", "freezing")), (total("jumps") + border).alias("jumps"),
             F.least("new.min_temperature", "old.min_temperature").alias("min_temperature"),
             F.greatest("new.max_temperature", "old.max_temperature").alias("max_temperature"),
-            F.coalesce("new.last", "old.last").alias("last")), root, batch_id)
+            F.col("new.last").alias("last")), batch_id)
     return write
 
 
@@ -523,16 +515,15 @@ def rolling_batches(root: str, mode: str = "max", step_ts: int = 1, step_temp: f
     Each micro-batch is numbered and maximised per sensor by the batch
     ordered scan (busy sensors cut into seq ranges) and offset by the
     sensor's carried count, first timestamp and running maximum, kept in a
-    table of one row per sensor versioned by batch id.  ``mode='max'`` emits
+    keyed table that takes the batch's own sensors.  ``mode='max'`` emits
     running maxima, ``mode='reduce'`` the fold (id, first + n - 1,
     temperature + 10)."""
+    carried = tables.KeyedTable(os.path.join(root, "state"), ROLLING_STATE)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = tables.read_before(spark, os.path.join(root, "state"), batch_id, ROLLING_STATE)
+        state = carried.before(batch.sparkSession, batch_id, batch)
         scan = ordered_scan(batch.select("seq", "id", "timestamp", "temperature"), ["id"], ["seq"],
                             max_of="temperature", first_of=["timestamp"])
-        if state is None:
-            state = spark.createDataFrame([], ROLLING_STATE)
         joined = scan.join(state, "id", "left")
         n = F.coalesce(F.col("n"), F.lit(0)) + F.col("_n")
         first = F.coalesce(F.col("first_ts"), F.col("_first_timestamp"))
@@ -554,11 +545,11 @@ def rolling_batches(root: str, mode: str = "max", step_ts: int = 1, step_temp: f
         counts = batch.groupBy("id").agg(
             F.count(F.lit(1)).alias("_bn"), F.min_by("timestamp", "seq").alias("_bfirst"),
             F.max("temperature").alias("_bmax"))
-        nxt = counts.join(state, "id", "full").select(
-            "id", (F.coalesce("n", F.lit(0)) + F.coalesce("_bn", F.lit(0))).alias("n"),
+        nxt = counts.join(state, "id", "left").select(
+            "id", (F.coalesce("n", F.lit(0)) + F.col("_bn")).alias("n"),
             F.coalesce("first_ts", "_bfirst").alias("first_ts"),
             F.greatest("run_max", "_bmax").alias("run_max"))
-        tables.write_version(nxt, os.path.join(root, "state"), batch_id)
+        carried.write(nxt, batch_id)
     return write
 
 
@@ -582,11 +573,11 @@ def count_window_batches(root: str, n: int = 2):
     sensor's carried count.  The carried table holds each sensor's latest group
     (its number, size and coldest member), which gives both the count and the
     part of an open group seen so far."""
+    state = tables.KeyedTable(os.path.join(root, "last"), COUNT_GROUPS)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = tables.read_before(spark, os.path.join(root, "last"), batch_id, COUNT_GROUPS)
-        if last is None:
-            last = spark.createDataFrame([], COUNT_GROUPS)
+        last = state.before(spark, batch_id, batch)
         done = last.select("id", (F.col("group_no") * n + F.col("size")).alias("_done"))
         fresh = (ordered_scan(batch.select("id", "seq", "timestamp", "temperature"), ["id"], ["seq"])
                  .join(done, "id", "left")
@@ -599,9 +590,8 @@ def count_window_batches(root: str, n: int = 2):
         tables.write_version(groups, os.path.join(root, "groups"), batch_id)
         written = spark.read.schema(COUNT_GROUPS).parquet(
             tables.version_path(os.path.join(root, "groups"), batch_id))
-        newest = written.unionByName(last).groupBy("id").agg(
-            F.max(F.struct("group_no", "size", "best")).alias("_g")).select("id", "_g.*")
-        tables.write_version(newest, os.path.join(root, "last"), batch_id)
+        newest = written.groupBy("id").agg(F.max(F.struct("group_no", "size", "best")).alias("_g")).select("id", "_g.*")
+        state.write(newest, batch_id)
     return write
 
 
@@ -619,19 +609,18 @@ def running_count_batches(root: str, pattern: str = WORD_SEPARATOR):
     """foreachBatch writer giving every non-empty token its word's count so
     far: the batch ordered scan, so frequent words are split across tasks, plus
     the counts carried from earlier batches."""
+    state = tables.KeyedTable(os.path.join(root, "counts"), WORD_COUNTS, ["word"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         _check_order(batch, batch_id, os.path.join(root, "order"), "line_id")
-        before = tables.read_before(spark, os.path.join(root, "counts"), batch_id, WORD_COUNTS)
-        if before is None:
-            before = spark.createDataFrame([], WORD_COUNTS)
+        fresh = words.word_count(batch, pattern, keep_empty=False)
+        before = state.before(batch.sparkSession, batch_id, fresh)
         counted = words.running_word_count(batch, pattern)
         rows = counted.join(before.withColumnRenamed("count", "_before"), "word", "left").select(
             "line_id", "position", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
         tables.write_version(rows, os.path.join(root, "rows"), batch_id)
-        totals = words.word_count(batch, pattern, keep_empty=False).unionByName(before)
-        tables.write_version(totals.groupBy("word").agg(F.sum("count").alias("count")),
-                             os.path.join(root, "counts"), batch_id)
+        totals = fresh.unionByName(before).groupBy("word").agg(F.sum("count").alias("count"))
+        state.write(totals, batch_id)
     return write
 
 
