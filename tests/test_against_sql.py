@@ -11,7 +11,7 @@ import pytest
 
 from thermoflow.plans import batch, oracles, streams
 
-TABLES = ["sensor_feed", "text_lines", "temperature_store", "hash_store"]
+TABLES = ["sensor_feed", "text_lines", "temperature_store", "hash_store", "sensor_topic", "group_offsets"]
 
 
 def _norm(v):

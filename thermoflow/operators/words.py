@@ -82,3 +82,20 @@ def approx_top_words(lines: DataFrame, k: int = 100, pattern: str = WORD_SEPARAT
     """
     top = top_words(lines, k, pattern, line_col)
     return top.select("word", F.col("count").cast("double").alias("count"))
+
+
+def file_keywords(lines: DataFrame, k: int = 10, pattern: str = WORD_SEPARATOR) -> DataFrame:
+    """Per file, the ``k`` words that set it apart, ranked by score, then word.
+
+    The score is the word's count in the file times the logarithm of how many
+    files there are for each that holds it, rounded to 6 decimals; words that all
+    files hold score 0 and are left out."""
+    counts = (tokenize(lines, pattern, keep_empty=False, keep=("path",)).groupBy("path", "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("path").alias("total"))  # one row
+    scored = (counts.join(spread, "word").crossJoin(F.broadcast(total))
+              .withColumn("score", F.round(F.col("count") * F.log(F.col("total") / F.col("files")), 6)).where("score > 0"))
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("score"), "word"))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("path", "rank", "word", "count", "files", "score"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.text import WORD_SEPARATOR
-from thermoflow.operators import alerts, audit, episodes, readings as rd, reports, rolling, routing
+from thermoflow.operators import alerts, audit, episodes, folds, history, readings as rd, reports, rolling, routing
 from thermoflow.operators import watermarks, windows, words
 from thermoflow.operators.udf import map_with_setup as _map_with_setup
 from thermoflow.session import configure, run_folder
-from thermoflow.sinks import console, files, hash as hash_sink, index as index_sink, jdbc
-from thermoflow.sources.tables import read_sensor_feed, read_table, read_text_lines
+from thermoflow.sinks import console, files, hash as hash_sink, index as index_sink, jdbc, kafka
+from thermoflow.sources.tables import read_sensor_feed, read_table, read_text_lines, table_path
+from thermoflow.sources.text import numbered_lines
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,9 +166,14 @@ def map_with_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _map_with_setup(readings(spark, tables_dir).select("seq", "id", "timestamp", "temperature"))
 
 
-def kafka_reading_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The relay's payload: each reading as ``SensorReading(...)`` text."""
-    return rd.format_readings(readings(spark, tables_dir))
+def kafka_reading_relay(spark: SparkSession, tables_dir: str, brokers: str | None = None,
+                        topic: str | None = None) -> DataFrame:
+    """Each reading as ``SensorReading(...)`` text, published to ``topic`` of
+    ``brokers`` where these are given."""
+    texts = rd.format_readings(readings(spark, tables_dir))
+    if topic:
+        kafka.write_kafka(kafka.with_message_id(texts, "seq"), brokers, topic)
+    return texts
 
 
 # ------------------------------------------------------------ rolling state
@@ -354,14 +360,18 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 # -------------------------------------------------------------------- sinks
 
-def jdbc_temperature_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def jdbc_temperature_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            url: str | None = None, table: str = "temperature", properties: dict | None = None) -> DataFrame:
     """The temperature table after applying the readings in arrival order.
 
-    The new table is written as parquet under ``output_dir`` and returned;
-    :func:`thermoflow.sinks.jdbc.write_jdbc_upsert` applies the same
-    one-row-per-id payload to a database table."""
+    The new table is written as parquet under ``output_dir`` and returned.  With
+    ``url`` (and the driver's ``properties``) the same one row per id is applied to
+    ``table`` of that database as well."""
     store = read_table(spark, tables_dir, "temperature_store")
-    result = jdbc.upsert_result(store, jdbc.latest_per_id(readings(spark, tables_dir)))
+    latest = jdbc.latest_per_id(readings(spark, tables_dir))
+    if url:
+        jdbc.write_jdbc_upsert(latest, url, table, properties or {})
+    result = jdbc.upsert_result(store, latest)
     out = output_dir or run_folder(spark, "jdbc_temperature_upsert")
     files.write_table(result, out)
     return spark.read.parquet(out)
@@ -401,3 +411,48 @@ def es_reading_index(spark: SparkSession, tables_dir: str, client_factory=None)
     if client_factory is not None:
         index_sink.write_index(documents, client_factory)
     return documents
+
+
+# ------------------------------------------------------------- text and folds
+
+def text_folder_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every line of the text files in the folder ``tables_dir`` with its
+    file and line number.
+
+    The result is the table ``text_lines`` in ``output_dir``, so all word jobs run on
+    that folder afterwards."""
+    configure(spark)
+    out = output_dir or run_folder(spark, "text_folder_ingest")
+    lines = numbered_lines(spark, tables_dir, run_folder(spark, "text_parts"))
+    files.write_table(lines, table_path(out, "text_lines"))
+    return read_text_lines(spark, out).select("path", "line_no", "line")
+
+
+def smoothed_temperature(spark: SparkSession, tables_dir: str, alpha: float = 0.1) -> DataFrame:
+    """Exponentially smoothed temperature of each sensor after every reading."""
+    return folds.smoothed_temperature(readings(spark, tables_dir), alpha)
+
+
+# ------------------------------------------------------------------- history
+
+def sensor_rollup_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Temperature summaries per sensor by minute, hour and day, written in one folder per grain."""
+    rollups = history.temperature_rollups(readings(spark, tables_dir))
+    out = output_dir or run_folder(spark, "sensor_rollup_job")
+    rollups.write.mode("overwrite").partitionBy("grain").parquet(out)
+    return spark.read.schema(rollups.schema).parquet(out).select(rollups.columns)
+
+
+def fleet_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every minute, how many sensors are known, high, freezing or silent."""
+    return history.fleet_status(readings(spark, tables_dir))
+
+
+def temperature_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that stand out by more than 10 degrees from the sensor's others of the same quarter hour."""
+    return history.temperature_spikes(readings(spark, tables_dir))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each text file apart from the others."""
+    return words.file_keywords(_lines(spark, tables_dir), k)

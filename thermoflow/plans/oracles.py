@@ -383,7 +383,101 @@ SELECT * FROM (
 ) WHERE live_temperature IS DISTINCT FROM corrected_temperature
 """
 
+TOPIC_READINGS_SQL = f"""
+WITH sensor_feed AS (
+  SELECT {{'message_id': message_id, 'partition': "partition", 'offset': "offset"}} AS seq,
+         published_at AS arrived_at, value AS line
+  FROM sensor_topic
+)
+SELECT seq.message_id AS message_id, seq."partition" AS "partition", seq."offset" AS "offset", id, "timestamp", temperature
+FROM ({READINGS_SQL})
+"""
+
+TOPIC_ALERTS_SQL = f"""
+WITH starts AS (
+  SELECT "partition", CASE WHEN any_value(next_offset) >= min("offset") THEN any_value(next_offset)
+                           ELSE max("offset") + 1 END AS start
+  FROM sensor_topic LEFT JOIN group_offsets USING ("partition") GROUP BY "partition"
+), walked AS (
+  SELECT *, lag(temperature) OVER (PARTITION BY "partition", id ORDER BY "offset", message_id) AS previous
+  FROM ({TOPIC_READINGS_SQL})
+)
+SELECT message_id, "partition", "offset", id, previous, temperature, 'change too much' AS message
+FROM walked JOIN starts USING ("partition")
+WHERE "offset" >= start AND NOT isnan(temperature - previous) AND abs(temperature - previous) > 10
+"""
+
+TOPIC_WINDOWS_SQL = f"""
+WITH stamped AS (
+  SELECT *, "timestamp" // 15 * 15 AS window_start, max("timestamp") OVER (
+    PARTITION BY "partition" ORDER BY "offset" RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS watermark
+  FROM ({TOPIC_READINGS_SQL})
+), judged AS (SELECT *, coalesce(watermark >= window_start + 25, false) AS late FROM stamped)
+SELECT id, window_start, window_start + 15 AS window_end, min(temperature) FILTER (WHERE NOT late) AS temperature,
+  count(*) FILTER (WHERE NOT late)::BIGINT AS readings, count(*) FILTER (WHERE late)::BIGINT AS too_late
+FROM judged GROUP BY id, window_start
+"""
+
+TEMPERATURE_ROLLUPS_SQL = f"""
+SELECT id, grain, to_timestamp("timestamp" // seconds * seconds) AS period_start, count(*)::BIGINT AS readings,
+  min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+  round(sum(temperature) / count(*), 6) AS mean_temperature
+FROM (SELECT DISTINCT id, "timestamp", temperature + 0.0 AS temperature FROM ({READINGS_SQL}) WHERE isfinite(temperature)),
+  (VALUES ('minute', 60), ('hour', 3600), ('day', 86400)) AS grains (grain, seconds)
+GROUP BY id, grain, seconds, "timestamp" // seconds
+"""
+
+TEMPERATURE_SPIKES_SQL = f"""
+WITH placed AS (
+  SELECT id, "timestamp", temperature, count(*) OVER w AS n,
+    quantile_disc(temperature, 0.5) OVER w AS typical
+  FROM (SELECT DISTINCT id, "timestamp", temperature + 0.0 AS temperature FROM ({READINGS_SQL}) WHERE NOT isnan(temperature))
+  WINDOW w AS (PARTITION BY id, "timestamp" // 900)
+)
+SELECT id, "timestamp", temperature, typical FROM placed
+WHERE n >= 3 AND temperature <> typical AND abs(temperature - typical) > 10
+"""
+
+FLEET_STATUS_SQL = f"""
+WITH readings AS ({READINGS_SQL}), minutes AS (
+  SELECT unnest(generate_series(date_trunc('minute', min(arrived_at)), max(arrived_at), INTERVAL 1 MINUTE)) AS minute_start
+  FROM readings
+), per_minute AS (
+  SELECT id, date_trunc('minute', arrived_at) AS minute, arg_max(temperature, seq) AS temperature, max(arrived_at) AS arrived_at
+  FROM readings GROUP BY ALL
+), latest AS (
+  SELECT minute_start, id, arg_max(temperature, minute) AS temperature, max(arrived_at) AS arrived_at
+  FROM minutes JOIN per_minute ON minute <= minute_start GROUP BY minute_start, id
+)
+SELECT minute_start, count(*)::BIGINT AS sensors,
+  count(*) FILTER (WHERE temperature > 30 AND NOT isnan(temperature))::BIGINT AS high,
+  count(*) FILTER (WHERE temperature < 32)::BIGINT AS freezing,
+  count(*) FILTER (WHERE minute_start + INTERVAL 1 MINUTE - arrived_at > INTERVAL 900 SECONDS)::BIGINT AS silent
+FROM latest GROUP BY minute_start
+"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT path, word, count(*)::BIGINT AS count FROM ({TOKENS_SQL}) JOIN text_lines USING (line_id)
+  WHERE word <> '' GROUP BY path, word
+), scored AS (
+  SELECT *, round(count * ln((SELECT count(DISTINCT path) FROM text_lines) / files), 6) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS files FROM counts)
+)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word)::INTEGER AS rank, word, count, files, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+LANDED_LINES_SQL = "SELECT row_number() OVER (ORDER BY line_id)::BIGINT AS number, line FROM text_lines"
+
 ORACLE_SQL = {
+    "topic_alert_job": TOPIC_ALERTS_SQL,
+    "topic_window_min_job": TOPIC_WINDOWS_SQL,
+    "socket_landing_job": LANDED_LINES_SQL,
+    "sensor_rollup_job": TEMPERATURE_ROLLUPS_SQL,
+    "temperature_spikes": TEMPERATURE_SPIKES_SQL,
+    "fleet_status_job": FLEET_STATUS_SQL,
+    "file_keywords": FILE_KEYWORDS_SQL,
     "bad_line_report": BAD_LINES_SQL,
     "sensor_feed_ingest": READINGS_SQL,
     "resumable_feed_ingest": READINGS_SQL,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from thermoflow import schemas
 from thermoflow.operators import readings as rd
 from thermoflow.operators.topics import unread_positions
 from thermoflow.session import configure, run_folder
-from thermoflow.sinks import index as index_sink
+from thermoflow.sinks import jdbc, kafka
+from thermoflow.sinks.console import print_rows, printing_batches
 from thermoflow.sources.tables import read_table, stream_table
-from thermoflow.streaming import jobs, tables, topics
+from thermoflow.streaming import jobs, landing, tables, topics
 
 
 def _feed(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -198,13 +200,17 @@ def stream_marker_watermark(spark: SparkSession, tables_dir: str, output_dir: st
 
 
 def stream_jdbc_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                       max_files: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Upsert each batch's latest reading per id into the temperature table."""
+                       max_files: int | None = None, timeout: float | None = None, url: str | None = None,
+                       table: str = "temperature", properties: dict | None = None) -> DataFrame:
+    """Upsert each batch's latest reading per id into the temperature table.  With
+    ``url`` (and the driver's ``properties``) into ``table`` of that database as
+    well; ``<table>_batches`` (job, batch) must exist there and keeps replays apart."""
     out = _out(spark, output_dir, "stream_jdbc_upsert")
     root = os.path.join(out, "table")
     initial = read_table(spark, tables_dir, "temperature_store")
+    database = jdbc.upsert_jdbc_batches(url, table, properties or {}) if url else None
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=jobs.parsed_batches(jobs.latest_reading_batches(root),
+                        foreach_batch=jobs.parsed_batches(jobs.latest_reading_batches(root, database),
                                                             in_order=os.path.join(out, "state"))),
              timeout)
     return jobs.upserted_table(initial, root)
@@ -248,31 +254,39 @@ def resumable_feed_ingest(spark: SparkSession, tables_dir: str, output_dir: str
 
 def kafka_relay_resumable(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           max_files: int | None = None, timeout: float | None = None,
-                          interval: str | None = None) -> DataFrame:
+                          continuous: bool = False, interval: str = "600 seconds",
+                          brokers: str | None = None, topic: str | None = None) -> DataFrame:
     """The relay with checkpoints: each reading's text is written exactly
     once across restarts.  Output goes to a file sink, whose commit log
-    makes replays idempotent (a Kafka producer sink is at least once).
-    With ``interval`` (say ``"600 seconds"``) it runs continuously and
-    commits progress every interval, until ``timeout``."""
+    makes replays idempotent.  By default the job takes the input present and
+    stops; ``continuous`` runs it until ``timeout``, committing progress every
+    ``interval``.  With ``brokers`` and ``topic`` the texts are then published from
+    there, named by arrival number, so ``sinks.kafka.read_once`` drops repeats."""
     out = _out(spark, output_dir, "kafka_relay_resumable")
     relay = rd.format_readings(_readings(spark, tables_dir, max_files))
     data = os.path.join(out, "data")
-    trigger = {"processingTime": interval} if interval else None
+    trigger = {"processingTime": interval} if continuous else None
     jobs.run(jobs.resumable_stream(relay, data, os.path.join(out, "checkpoint"), trigger=trigger),
-             timeout, continuous=bool(interval))
+             timeout, continuous=continuous)
+    if topic:
+        texts = kafka.with_message_id(spark.readStream.schema(relay.schema).parquet(data), "seq")
+        jobs.run(kafka.write_kafka(texts, brokers, topic, os.path.join(out, "publish-checkpoint"), {"availableNow": True}), timeout)
     return spark.read.schema(relay.schema).parquet(data)
 
 
 def resumable_index_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         max_files: int | None = None, timeout: float | None = None) -> DataFrame:
+                         max_files: int | None = None, timeout: float | None = None,
+                         client_factory=None) -> DataFrame:
     """Index load with document ids = arrival number, so replays and copies
-    overwrite instead of duplicating.  Returns the index's documents."""
+    overwrite instead of duplicating.  ``client_factory`` names the index to send
+    each batch to; a document it rejects fails the job, which then resumes with
+    that batch.  Returns the index's documents."""
     out = _out(spark, output_dir, "resumable_index_load")
-    docs = rd.parse_readings(_feed(spark, tables_dir, max_files)).select(
-        F.col("seq").cast("string").alias("doc_id"), "id", "temperature", "timestamp")
-    written = _to_table(spark, docs, out, timeout)
-    return index_sink.index_documents(
-        written.withColumn("seq", F.col("doc_id")), with_ids=True, order="seq")
+    data = os.path.join(out, "data")
+    jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                        foreach_batch=jobs.parsed_batches(jobs.index_batches(data, client_factory), ("seq",))), timeout)
+    # Copies of a message can arrive in different batches.
+    return tables.read_all(spark, data, jobs.DOCUMENTS).dropDuplicates(["doc_id"])
 
 
 def table_api_sensor_filter(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -286,25 +300,20 @@ def table_api_sensor_filter(spark: SparkSession, tables_dir: str, output_dir: st
 
 def sensor_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      max_files: int | None = None, timeout: float | None = None,
-                     threshold: float = 10.0, print_label: str | None = None) -> DataFrame:
+                     threshold: float = 10.0, show=print_rows) -> DataFrame:
     """Jump alerts on the reading stream: readings more than ``threshold``
     away from the sensor's previous reading.  Each micro-batch runs on the
     JVM with busy sensors split across tasks; each sensor's last
-    temperature is carried between batches in a versioned table.  With
-    ``print_label`` every reading is also printed under that label by a
-    second query on the same source."""
+    temperature is carried between batches in a keyed table.  Every reading
+    is printed under the label ``data`` by the tasks that hold it;
+    ``show(rows, label)`` replaces the printing, and None leaves it out."""
     out = _out(spark, output_dir, "sensor_alert_job")
-    if print_label:
-        from thermoflow.sinks.console import print_stream
-
-        readings = _readings(spark, tables_dir, max_files)
-        printer = print_stream(readings.select("id", "timestamp", "temperature"), print_label,
-                               os.path.join(out, "print-checkpoint"), {"availableNow": True})
-        jobs.run(printer, timeout)
     root = os.path.join(out, "state")
-    writer = jobs.parsed_batches(jobs.jump_alert_batches(root, threshold), ("seq",), root)
+    write = jobs.jump_alert_batches(root, threshold)
+    if show:
+        write = printing_batches(write, lambda batch, _: {"data": batch.select("id", "timestamp", "temperature")}, show)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        foreach_batch=writer), timeout)
+                        foreach_batch=jobs.parsed_batches(write, ("seq",), root)), timeout)
     return jobs.jump_alert_result(spark, root)
 
 
@@ -336,7 +345,7 @@ def arrival_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str
 
 def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          max_files: int | None = None, timeout: float | None = None,
-                         interval: str | None = None) -> DataFrame:
+                         continuous: bool = False, interval: str = "60 seconds", show=print_rows) -> DataFrame:
     """Coldest reading per sensor and 15 s event-time window on the reading
     stream, with a 1 s watermark delay and 10 s lateness: each window fires
     when the watermark passes its end and again for every late row;
@@ -345,19 +354,35 @@ def event_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str |
     firing.  Returns the firings, with windows still open at input end
     fired as a bounded input would fire them.
 
-    By default the job processes the input present and stops; with
-    ``interval`` (say ``"60 seconds"``) it runs continuously, committing a
-    checkpoint every interval, until ``timeout``."""
-    trigger = {"processingTime": interval} if interval else None
+    Each batch's readings, firings and too-late rows are printed under the labels
+    ``data``, ``mintemperature`` and ``side``; ``show(rows, label)`` replaces the
+    printing, and None leaves it out.  By default the job processes the input
+    present and stops; ``continuous`` runs it until ``timeout``, committing a
+    checkpoint every ``interval``."""
     out = _out(spark, output_dir, "event_window_min_job")
     root = os.path.join(out, "state")
+
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        made = {label: spark.read.schema(schema).parquet(tables.version_path(os.path.join(root, name), batch_id))
+                for label, name, schema in (("mintemperature", "firings", jobs.FIRING_SCHEMA), ("side", "side", jobs.TOO_LATE_SCHEMA))}
+        columns = ["id", "timestamp", "temperature"]
+        return {"data": batch.select(columns)} | {label: rows.select(columns) for label, rows in made.items()}
+
+    write = jobs.window_firing_batches(root)
+    if show:
+        write = printing_batches(write, outputs, show)
     jobs.run(jobs.start(_feed(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
-                        trigger=trigger,
-                        foreach_batch=jobs.parsed_batches(jobs.window_firing_batches(root), ("seq",), root)),
-             timeout, continuous=bool(interval))
+                        trigger={"processingTime": interval} if continuous else None,
+                        foreach_batch=jobs.parsed_batches(write, ("seq",), root)), timeout, continuous=continuous)
     return jobs.window_firing_result(spark, root)
 
 
+def _messages(spark, tables_dir, max_files, source) -> DataFrame:
+    if source is None:
+        return stream_table(spark, tables_dir, "sensor_topic", schemas.SENSOR_TOPIC, max_files)
+    return source if "message_id" in source.columns else source.withColumn("message_id", F.lit(None).cast("long"))
+
+
 def topic_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     max_files: int | None = None, timeout: float | None = None, threshold: float = 10.0,
                     source: DataFrame | None = None, publish=None) -> DataFrame:
@@ -377,7 +402,7 @@ def topic_alert_job(spark: SparkSession, tables_dir: str, output_dir: str | None
         stored = read_table(spark, tables_dir, "sensor_topic*")
         tables.write_version(unread_positions(stored, read_table(spark, tables_dir, "group_offsets")), starts, 0)
     begun = tables.read_latest(spark, starts, "partition long, start long")
-    messages = stream_table(spark, tables_dir, "sensor_topic", schemas.SENSOR_TOPIC, max_files) if source is None else source
+    messages = _messages(spark, tables_dir, max_files, source)
     jobs.run(jobs.start(messages, os.path.join(out, "checkpoint"),
                         foreach_batch=topics.alert_batches(root, begun, threshold, publish)), timeout)
     return tables.read_all(spark, os.path.join(root, "alerts"), topics.ALERTS)
@@ -394,6 +419,28 @@ def topic_window_min_job(spark: SparkSession, tables_dir: str, output_dir: str |
     configure(spark)
     out = _out(spark, output_dir, "topic_window_min_job")
     root = os.path.join(out, "state")
-    messages = stream_table(spark, tables_dir, "sensor_topic", schemas.SENSOR_TOPIC, max_files) if source is None else source
+    messages = _messages(spark, tables_dir, max_files, source)
     jobs.run(jobs.start(messages, os.path.join(out, "checkpoint"), foreach_batch=topics.window_batches(root)), timeout)
     return topics.window_result(spark, root)
+
+
+def socket_landing_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                       max_files: int | None = None, timeout: float | None = None,
+                       source: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Store every line of a live feed, numbered in the order received.
+
+    ``source`` is a stream of lines that cannot be read twice, such as one of
+    ``read_socket``; each start goes on with the next number and a checkpoint of its
+    own.  Without it the lines of ``text_lines`` are the feed, in line_id order.
+    ``timeout`` ends a feed that has no end."""
+    configure(spark)
+    out = _out(spark, output_dir, "socket_landing_job")
+    root = os.path.join(out, "store")
+    if source is None:
+        jobs.run(jobs.start(_lines(spark, tables_dir, max_files), os.path.join(out, "checkpoint"),
+                            foreach_batch=landing.landing_batches(root, order="line_id")), timeout)
+    else:
+        writer = landing.landing_batches(root, landing.stored_batches(spark, root))
+        jobs.run(jobs.start(source, os.path.join(out, f"checkpoint-{uuid.uuid4().hex}"), foreach_batch=writer,
+                            trigger=trigger or {"processingTime": "1 second"}), timeout, continuous=trigger is None)
+    return landing.stored_lines(spark, root)

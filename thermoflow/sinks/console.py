@@ -33,6 +33,19 @@ def print_stream(df: DataFrame, label: str | None = None, checkpoint: str | None
     return writer.start()
 
 
+def printing_batches(write, outputs, show=print_rows):
+    """A foreachBatch writer that runs ``write`` and then prints what it got and made.
+
+    ``outputs(batch, batch_id)`` names the tables to print by label; all come from
+    the one micro-batch, so the source is read once.  A batch that is run again
+    after a failure is printed again."""
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        for label, rows in outputs(batch, batch_id).items():
+            show(rows, label)
+    return run_batch
+
+
 def write_console(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
                   trigger: dict | None = None):
     """Print a table now, or start a query printing a stream, under ``label``."""

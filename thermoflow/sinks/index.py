@@ -6,6 +6,7 @@ duplicates; with ids (the arrival number) a replay overwrites.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -30,23 +31,32 @@ def index_documents(readings: DataFrame, with_ids: bool = False, order: str = "s
     return docs.dropDuplicates(["doc_id"])
 
 
+BUSY = (429, 503)  # statuses of documents that may be accepted a moment later
+
+
 class IndexRejected(RuntimeError):
     """The store rejected at least one document of a bulk request."""
 
 
 def write_index(docs: DataFrame, client_factory: Callable[[], object], index: str = INDEX,
-                doc_type: str = DOC_TYPE, batch_size: int = 1000) -> None:
+                doc_type: str = DOC_TYPE, batch_size: int = 1000, retries: int = 3, wait_seconds: float = 1.0) -> None:
     """Send documents in bulk requests from the executors.
 
     ``client_factory`` builds a client with ``bulk(actions)`` returning a
     response dict with ``errors`` and ``items`` (the Elasticsearch bulk API).
-    A rejected document fails the task, so nothing is reported stored that
-    was not."""
-    def send(client, actions):
+    Documents that a busy store turned away are sent again up to ``retries``
+    times, without those it took.  Any other rejected document fails the task, so
+    nothing is reported stored that was not."""
+    def send(client, actions, left=retries):
         response = client.bulk(actions)
-        if response.get("errors"):
-            failed = [i for i in response.get("items", []) if i.get("index", {}).get("error")]
-            raise IndexRejected(f"{len(failed)} documents rejected, first: {failed[:1]}")
+        if not response.get("errors"):
+            return
+        items = [i.get("index", {}) for i in response.get("items", [])]
+        failed = [(action, i) for action, i in zip(actions, items) if i.get("error")]
+        if not failed or not left or any(i.get("status") not in BUSY for _, i in failed):
+            raise IndexRejected(f"{len(failed)} documents rejected, first: {[i for _, i in failed][:1]}")
+        time.sleep(wait_seconds)
+        send(client, [action for action, _ in failed], left - 1)
 
     def write_partition(rows):
         client = client_factory()

@@ -10,7 +10,7 @@ Running the load twice leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -54,49 +54,73 @@ def upsert_statements(url: str, table: str, staging: str, key: str = "id") -> tu
             f"FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same('t')})")
 
 
+def apply_upsert(connection, statements, ledger: str | None = None, job: str = "", batch_id: int = 0) -> bool:
+    """Run ``statements`` on a JDBC ``connection`` in one transaction.
+
+    With ``ledger``, a table (job, batch), the transaction first moves the job's
+    row on to ``batch_id``.  If the row is there already or beyond, the batch was
+    applied before: nothing changes, and the answer is False.  So an old batch that
+    comes late can never overwrite a newer one."""
+    name = job.replace("'", "''")
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        if ledger and not statement.executeUpdate(
+                f"UPDATE {ledger} SET batch = {int(batch_id)} WHERE job = '{name}' AND batch < {int(batch_id)}"):
+            if statement.executeQuery(f"SELECT batch FROM {ledger} WHERE job = '{name}'").next():
+                connection.rollback()
+                return False
+            statement.executeUpdate(f"INSERT INTO {ledger} (job, batch) VALUES ('{name}', {int(batch_id)})")
+        for text in statements:
+            statement.executeUpdate(text)
+        connection.commit()
+        return True
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def connect(spark: SparkSession, url: str, properties: dict):
+    """A JDBC connection opened by the driver."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    if "driver" in properties:
+        jvm.java.lang.Class.forName(properties["driver"])
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
 def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict,
-                      staging: str | None = None, key: str = "id") -> None:
+                      staging: str | None = None, key: str = "id", **ledger) -> bool:
     """Apply one-row-per-id ``latest`` to ``table`` at ``url``.
 
     Rows go in bulk to ``staging`` (replaced each run) from the executors;
     the driver then runs the two set-based statements in one transaction.
+    ``ledger``, ``job`` and ``batch_id`` are as in :func:`apply_upsert`.
     """
     staging = staging or f"{table}_staging"
     (latest.write.mode("overwrite")
      .option("createTableColumnTypes", f"{key} VARCHAR(255)")
      .jdbc(url, staging, properties=properties))
-    jvm = latest.sparkSession.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    if "driver" in properties:
-        jvm.java.lang.Class.forName(properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        conn.setAutoCommit(False)
-        stmt = conn.createStatement()
-        for statement in upsert_statements(url, table, staging, key):
-            stmt.executeUpdate(statement)
-        conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
-    finally:
-        conn.close()
+    return apply_upsert(connect(latest.sparkSession, url, properties), upsert_statements(url, table, staging, key), **ledger)
 
 
 def upsert_jdbc(readings: DataFrame, url: str, table: str, properties: dict,
-                staging: str | None = None, key: str = "id", order: str = "seq") -> None:
+                staging: str | None = None, key: str = "id", order: str = "seq", **ledger) -> bool:
     """Apply readings in arrival order to ``table``: rows of a known id get
     its last reading, unknown ids get one row.  One bulk write and two
     statements, whatever the number of readings."""
-    write_jdbc_upsert(latest_per_id(readings, key, order), url, table, properties, staging, key)
+    return write_jdbc_upsert(latest_per_id(readings, key, order), url, table, properties, staging, key, **ledger)
 
 
-def upsert_jdbc_batches(url: str, table: str, properties: dict, staging: str | None = None):
-    """foreachBatch writer applying each micro-batch with :func:`upsert_jdbc`.
-    Spark replays only the last uncommitted batch, and re-applying it leaves
-    the same table."""
+def upsert_jdbc_batches(url: str, table: str, properties: dict, ledger: str | None = None, job: str = "upsert"):
+    """foreachBatch writer applying each micro-batch with :func:`upsert_jdbc`, and
+    noting it in the table ``ledger`` (job VARCHAR, batch BIGINT; default
+    ``<table>_batches``), which must exist."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_jdbc(batch, url, table, properties, staging or f"{table}_staging_{batch_id % 2}")
+        upsert_jdbc(batch, url, table, properties, f"{table}_staging_{batch_id % 2}",
+                    ledger=ledger or f"{table}_batches", job=job, batch_id=batch_id)
     return write

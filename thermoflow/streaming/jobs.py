@@ -14,12 +14,13 @@ from thermoflow.operators import routing, watermarks as wmk, words
 from thermoflow.operators.alerts import RISING_MESSAGE_SUFFIX
 from thermoflow.operators.sequence import ordered_scan
 from thermoflow.operators.windows import WINDOW_SECONDS, window_start
-from thermoflow.sinks import hash as hash_sink, jdbc
+from thermoflow.sinks import hash as hash_sink, index as index_sink, jdbc
 from thermoflow.streaming import tables
 from thermoflow.streaming.processors import RisingProcessor
 
 RUNNING_COUNT_SCHEMA = "line_id long, position int, word string, count long"
 RISING_SCHEMA = "id string, fired_at timestamp, message string"
+DOCUMENTS = "doc_id string, sensor_id string, temperature string, ts string"
 
 
 # ------------------------------------------------------- per-key state (TWS)
@@ -122,6 +123,19 @@ def freezing_monitor_batches(freezing_path: str, main_path: str):
     return write
 
 
+def index_batches(path: str, client_factory=None):
+    """foreachBatch writer of one document per reading, named by its arrival
+    number.  With ``client_factory`` the batch goes to that index first; a
+    document that it rejects fails the batch, which is then sent again under the
+    same names."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        documents = index_sink.index_documents(batch, with_ids=True)
+        if client_factory is not None:
+            index_sink.write_index(documents, client_factory)
+        tables.write_version(documents, path, batch_id)
+    return write
+
+
 def word_totals_batches(updates_path: str):
     """foreachBatch writer for update-mode word totals: each batch's changed
     totals land in that batch's folder; the current total of a word is the
@@ -138,12 +152,15 @@ def word_totals(spark: SparkSession, updates_path: str) -> DataFrame:
     return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def latest_reading_batches(root: str):
+def latest_reading_batches(root: str, database=None):
     """foreachBatch writer keeping each id's last reading; a batch writes those of
-    its own ids.  Laid over the stored table they give the table after the upsert."""
+    its own ids.  Laid over the stored table they give the table after the upsert.
+    ``database`` is a writer that applies the batch to a database table as well."""
     state = tables.KeyedTable(root, schemas.TEMPERATURE_TABLE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if database is not None:
+            database(batch, batch_id)
         state.write(jdbc.latest_per_id(batch), batch_id)
     return write
 
@@ -319,6 +336,7 @@ FIRING_WINDOWS = T.StructType([
     T.StructField("late_best", BEST), T.StructField("fired", T.LongType()),
     T.StructField("closed", T.BooleanType()),
 ])
+TOO_LATE_SCHEMA = "seq long, id string, timestamp long, temperature double"
 FIRING_SCHEMA = ("id string, window_start long, window_end long, firing int, timestamp long, "
                  "temperature double, seq long")
 
@@ -418,7 +436,7 @@ def window_firing_result(spark: SparkSession, root: str, size: int = WINDOW_SECO
 
 
 def too_late_result(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_all(spark, os.path.join(root, "side"), "seq long, id string, timestamp long, temperature double")
+    return tables.read_all(spark, os.path.join(root, "side"), TOO_LATE_SCHEMA)
 
 
 LAST_TEMPERATURES = T.StructType([T.StructField("id", T.StringType()),

@@ -92,6 +92,11 @@ def value_before(spark: SparkSession, root: str, batch_id: int):
     return _read_value(spark, value_path(root, earlier[-1])) if earlier else None
 
 
+def latest_batch(spark: SparkSession, root: str) -> int:
+    """The last batch that stored a value; -1 if none did."""
+    return max(_value_ids(spark, root), default=-1)
+
+
 def latest_value(spark: SparkSession, root: str):
     found = _value_ids(spark, root)
     return _read_value(spark, value_path(root, found[-1])) if found else None
