@@ -148,3 +148,17 @@ def test_rising_alert_cases(spark):
     assert got == [("a", 10), ("c", 10), ("c", 22), ("d", 13), ("e", 10)]
     msg = alerts.rising_alerts(readings_frame(spark, rows)).filter("id = 'a'").first()["message"]
     assert msg == "sensor a温度10s持续上升"
+
+
+def test_long_rises_are_held_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "RISES_PER_PIECE", 7)
+    rows = [(i, "up", 0, i + 1.0, 3 * i) for i in range(200)]  # rises all the time, a reading every 3 s
+    rows += [(i, "nan", 0, float("nan"), i) for i in range(200, 300)]
+    rows += [(300 + i, "down", 0, float(100 + i if i < 20 else 0), 4 * i) for i in range(25)]
+    found = sorted((r.id, int(r.fired_at.timestamp())) for r in alerts.rising_alerts(readings_frame(spark, rows)).collect())
+    armed, want = None, []
+    for clock in range(0, 600, 3):
+        if armed is None or clock >= armed:
+            armed = clock + 10
+            want.append(("up", armed))
+    assert found == [("down", at) for at in range(10, 80, 12)] + want

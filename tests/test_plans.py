@@ -11,7 +11,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGro
 JVM_ONLY = ["bad_line_report", "ingest_quality_report", "filter_id_prefix", "tag_high_low",
             "co_map_warnings", "union_tagged_streams", "freezing_monitor", "kafka_reading_relay",
             "rolling_reduce", "rolling_max", "sensor_alert_job", "jump_alerts_inclusive",
-            "rising_alerts", "sensor_alert_summary", "window_min_by", "window_reduce",
+            "sensor_alert_summary", "window_min_by", "window_reduce",
             "count_window_min_by", "arrival_window_min_job", "bounded_watermark",
             "event_window_min_job", "late_data_report", "word_count_batch", "top_words",
             "tokenize_lines", "approx_temperature_quantiles", "approx_distinct_sensors_per_minute"]

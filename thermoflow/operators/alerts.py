@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.compare import ge_abs_diff, gt, gt_abs_diff, le
+from thermoflow.operators.folds import rolling_fold
 from thermoflow.operators.sequence import DEFAULT_ROWS_PER_SPLIT, ordered_scan
 
 JUMP_MESSAGE = "change too much"
 JUMP_THRESHOLD = 10.0
 RISING_DELAY_SECONDS = 10
+RISES_PER_PIECE = 1000
 # Alert text of the rising-temperature monitor: 'sensor <id>' followed by
 # "temperature kept rising for 10 s" in Chinese.
 RISING_MESSAGE_SUFFIX = "温度10s持续上升"
@@ -67,10 +69,10 @@ def rising_alerts(readings: DataFrame, clock: str = "arrived_at",
     the sensor's first reading at or after it is applied, and at the end of
     the input.
 
-    The rows of a sensor are cut into segments that end at a fall or equal
-    value.  Within a segment only rises and neutral rows occur, so its
-    firings follow from the sorted clocks alone; a higher-order ``aggregate``
-    folds each segment's rows on the JVM.
+    The rises of a sensor are cut into segments that end at a fall or equal
+    value; other readings neither arm nor disarm and are left out first.  A
+    segment is held in pieces of ``RISES_PER_PIECE`` positions.  One piece is
+    folded as an array; a longer rise streams through a task piece by piece.
     """
     delay_us = int(delay_seconds) * 1_000_000
     base = readings.select(order, key, F.unix_micros(F.col(clock)).alias("_clock"), "temperature")
@@ -80,30 +82,33 @@ def rising_alerts(readings: DataFrame, clock: str = "arrived_at",
         order, "_pos", key, "_clock",
         gt(F.col("temperature"), p).alias("_rise"),
         le(F.col("temperature"), p).alias("_brk"),
-    )
+    ).where("_rise OR _brk")
     # Segment number: the count of falls strictly before the row, so a fall
     # closes its own segment.
     seg = ordered_scan(flagged, [key], [order, "_pos"], flags=["_brk"], rows_per_split=rows_per_split)
     seg = seg.withColumn("_seg", F.col("_cum__brk") - F.col("_brk").cast("long"))
-    segments = seg.groupBy(key, "_seg").agg(
-        F.array_sort(F.collect_list(F.struct(order, "_pos", "_clock", "_rise", "_brk"))).alias("_rows"))
-    state0 = F.struct(F.lit(None).cast("long").alias("armed"),
-                      F.array().cast("array<long>").alias("fired"))
-
-    def step(state, row):
-        armed = state["armed"]
-        due = armed.isNotNull() & (row["_clock"] >= armed)
-        fired = F.when(due, F.array_append(state["fired"], armed)).otherwise(state["fired"])
-        after_fire = F.when(due, F.lit(None).cast("long")).otherwise(armed)
-        new_armed = (F.when(row["_rise"] & after_fire.isNull(), row["_clock"] + F.lit(delay_us))
-                     .when(row["_brk"], F.lit(None).cast("long"))
-                     .otherwise(after_fire))
-        return F.struct(new_armed.alias("armed"), fired.alias("fired"))
-
-    def finish(state):
-        return F.when(state["armed"].isNotNull(), F.array_append(state["fired"], state["armed"])) \
-                .otherwise(state["fired"])
-
-    fires = segments.select(key, F.explode(F.aggregate("_rows", state0, step, finish)).alias("_at"))
+    pieces = seg.groupBy(key, "_seg", F.expr(f"_pos div {RISES_PER_PIECE}").alias("_piece")).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_rise"), F.col("_clock")))).alias("_rises"),
+        F.max(F.when(F.col("_brk"), F.col("_clock"))).alias("_end"))
+    whole = Window.partitionBy(key, "_seg")
+    pieces = pieces.select("*", F.count(F.lit(1)).over(whole).alias("_pieces"), F.max("_end").over(whole).alias("_until"))
+
+    # The deadlines armed in a piece: its first rise, then each first rise at or after the last deadline.
+    step = lambda armed, at: F.when((F.size(armed) == 0) | (at >= F.try_element_at(armed, F.lit(-1))),
+                                    F.array_append(armed, at + delay_us)).otherwise(armed)
+    short = pieces.where("_pieces = 1").select(key, "_until", F.aggregate("_rises", F.array().cast("array<long>"), step).alias("_armed"))
+
+    def next_deadlines(state, rises):
+        last, armed = (state["last"] if state else None), []
+        for at in rises:
+            if last is None or at >= last:
+                last = at + delay_us
+                armed.append(last)
+        return {"last": last, "armed": armed}
+
+    long = rolling_fold(pieces.where("_pieces > 1"), next_deadlines, "_state struct<last:long,armed:array<long>>",
+                        [key, "_seg"], ["_piece"], ["_rises"]).select(key, "_until", F.col("_state.armed").alias("_armed"))
+    # A deadline fires unless the segment's fall came before it.
+    fires = short.unionByName(long).select(key, "_until", F.explode("_armed").alias("_at")).where("_until IS NULL OR _until >= _at")
     return fires.select(key, F.timestamp_micros("_at").alias("fired_at"),
                         rising_message(F.col(key)).alias("message"))

@@ -201,8 +201,12 @@ def jump_alerts_inclusive(spark: SparkSession, tables_dir: str, threshold: float
 
 
 def rising_alerts(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
-    """Alerts for sensors that keep rising for ``delay_seconds`` of arrival time without a fall or an equal value."""
-    return alerts.rising_alerts(readings(spark, tables_dir), delay_seconds=delay_seconds)
+    """Alerts for sensors that keep rising for ``delay_seconds`` of arrival time without a fall or an equal value.
+
+    The typed readings are stored first, as the two ordered scans read them four times."""
+    parsed, out = readings(spark, tables_dir), run_folder(spark, "rising_alerts")
+    files.write_table(parsed, out)
+    return alerts.rising_alerts(spark.read.schema(parsed.schema).parquet(out), delay_seconds=delay_seconds)
 
 
 def sensor_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
