@@ -317,3 +317,21 @@ def test_quality_without_labels_accepts_every_text(spark):
     for given in (labels, labels.limit(0)):
         ranker = quality.fit(frame(spark, ODD), given)
         assert quality.keep_good(frame(spark, ODD), ranker).count() == len(ODD)
+
+
+def test_languages_are_judged_alike_in_groups(spark, monkeypatch):
+    texts = [(i, text, f"l{i % 7}") for i, text in enumerate(sentences(9, 70) + [t.upper() for t in sentences(10, 7)])]
+    documents = spark.createDataFrame([*texts, (99, "few words", "zz"), (100, None, None)], "doc_id long, text string, lang string")
+    together = sorted(map(str, perplexity_rules.judge(documents).collect()))
+    monkeypatch.setattr(perplexity_rules, "LANGUAGES_AT_ONCE", 3)
+    assert sorted(map(str, perplexity_rules.judge(documents).collect())) == together and len(together) == 79
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    # Made-up languages: each says its own three words.
+    draw = random.Random(11)
+    words = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(900)]
+    rows = [(i, " ".join(words[3 * i:3 * i + 3] * 5), f"l{i:03}") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in language_id.identify(documents, language_id.learn(documents)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
