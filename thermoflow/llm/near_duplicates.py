@@ -3,10 +3,9 @@
 Every document becomes a set of word shingles.  One hash per shingle fills the
 bins of a signature; empty bins borrow from full ones chosen by a hash of the
 bin (optimal densification), so short documents keep unbiased signatures.
-Bands of the signature are buckets.  Every document is compared with the least one
-of a bucket first; buckets in which several components still meet are compared
-in small random parts, those of a few bands before the others.  Every link is
-confirmed on the full sets, and a part keeps just enough of them to join
+Bands of the signature are buckets, which are compared in small random parts: a
+few bands first, then the others where several components still meet.  Every
+link is confirmed on the full sets, and a part keeps just enough of them to join
 what they join, a forest of stars around its components, instead of all pairs.
 What stays apart even then in a large bucket meets the other components around
 it by shared shingles, so no link is lost to the choice of the parts.
@@ -113,14 +112,16 @@ def _scanner(width: int, bands: int, rows: int, sets: bool):
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b and more) whose full sets share ``percent`` of their union.
 
-    Only the sets of documents in ``pairs`` are moved where their ids, at most two
-    for each of ``BROADCAST_PAIRS`` pairs, are few enough to send to all tasks."""
+    Only the sets that a side of ``pairs`` names are moved where their ids, at most
+    one for each of ``BROADCAST_PAIRS`` pairs, are few enough to send to all tasks."""
     pairs = kept(pairs)
-    if pairs.count() <= BROADCAST_PAIRS:
-        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = sets.join(F.broadcast(named), "doc_id", "left_semi")
-    left = sets.selectExpr("doc_id AS a", "shingles AS sa")
-    right = sets.selectExpr("doc_id AS b", "shingles AS sb")
+    few = pairs.count() <= BROADCAST_PAIRS
+
+    def side(name: str) -> DataFrame:
+        named = sets.selectExpr(f"doc_id AS {name}", f"shingles AS s{name}")
+        return named.join(F.broadcast(pairs.select(name).distinct()), name, "left_semi") if few else named
+
+    left, right = side("a"), side("b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b")
             .where(F.least(F.size("sa"), F.size("sb")) * 100 >= F.greatest(F.size("sa"), F.size("sb")) * percent)
@@ -175,9 +176,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = kept(scanned.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "d1", "d2")
                    .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")))
     members = classes.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").select("bucket", "centre"))
-    buckets = kept(members.join(centres, "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = kept(members.join(shared, "bucket"))
     sets = kept(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
                 .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<long>"))
     found = kept(buckets.select("doc_id", F.col("doc_id").alias("component")).distinct())
@@ -201,11 +201,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         return kept(found.join(renamed, F.col("component") == F.col("node"), "left")
                     .select("doc_id", F.coalesce("into", "component").alias("component")))
 
-    # One comparison per document joins most copies that are alike.
-    stars = buckets.where("centre < doc_id").groupBy("doc_id").agg(F.min("centre").alias("b")).selectExpr("doc_id AS a", "b")
-    found = merged(confirmed(stars, sets, percent))
-
-    # Small parts of the first bands join most others, so that few are compared in the other bands.
+    # Small parts of the first bands join most copies, so that few are compared in the others.
     for chosen in (f"band < {FIRST_BANDS}", f"band >= {FIRST_BANDS}"):
         mixed = apart(buckets.where(chosen)).withColumn("at", F.expr("xxhash64(bucket, pmod(xxhash64(doc_id, bucket), parts))"))
         left, right = (mixed.selectExpr("at", f"doc_id AS {n}", f"size AS {n}_size", f"component AS {n}_part") for n in "ab")
