@@ -75,7 +75,9 @@ def signatures(docs: np.ndarray, values: np.ndarray, count: int, bins: int) -> n
 
 
 def _scanner(width: int, bands: int, rows: int, sets: bool):
-    """Task function: documents to set digests and band keys, or to their sets."""
+    """Task function: documents to set digests and band keys, or to their sets.
+    Sets hold half of each hash, which halves what is moved.  Two shingles that
+    are not the same then count as shared once in 4 billion."""
     @no_overflow
     def scan(batches):
         hasher, table = WordHasher(), blank_separated()
@@ -89,7 +91,7 @@ def _scanner(width: int, bands: int, rows: int, sets: bool):
                 cuts = np.concatenate([[0], np.cumsum(sizes)])
                 ids = batch.column(0).slice(first, n)
                 if sets:
-                    lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values.view(np.int64)))
+                    lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values.astype(np.uint32).view(np.int32)))
                     yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "shingles"])
                     continue
                 totals = [np.concatenate([[0], np.cumsum(x)]).astype(np.uint64)
@@ -169,7 +171,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = kept(members.join(shared, "bucket"))
     sets = kept(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
-                .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<long>"))
+                .mapInArrow(_scanner(width, bands, rows, True), f"doc_id {id_type}, shingles array<int>"))
     found = kept(buckets.select("doc_id", F.col("doc_id").alias("component")).distinct())
 
     def apart(held: DataFrame) -> DataFrame:
