@@ -266,6 +266,55 @@ def test_interpolated_model_counts_exactly_and_learns_pairs(spark):
     assert sum(got[i].score for i in held) > sum(got[i].base_score for i in held)
 
 
+def test_interpolated_scores_equal_a_loop(spark):
+    texts = [*sentences(17, 80, 40, 60), *(" ".join(["left right"] * 15) for _ in range(20)), "", None, "never seen"]
+    part = lambda i: "scored" if i % 5 == 2 else "tuning" if i % 5 == 1 else "counted"
+    tokens = [["<s>", *(t or "").split(), "</s>"] for t in texts]
+
+    def model(parts):
+        """Counts of words, contexts and pairs over texts of the given parts."""
+        word, before, pair = collections.Counter(), collections.Counter(), collections.Counter()
+        for i, t in enumerate(tokens):
+            if part(i) in parts:
+                word.update(t[1:])
+                before.update(t[:-1])
+                pair.update(zip(t, t[1:]))
+        return word, before, pair
+
+    known = len(model(("counted", "tuning"))[0])
+
+    def estimates(counts, a, b):
+        word, before, pair = counts
+        return before[a].bit_length(), (pair[a, b] / max(1, before[a]), word[b] / word.total(), 1 / (known + 1))
+
+    events, start, rest = collections.defaultdict(list), (0.3, 0.6, 0.1), model(("counted",))
+    for i, t in enumerate(tokens):
+        if part(i) == "tuning":
+            for a, b in zip(t, t[1:]):
+                bucket, each = estimates(rest, a, b)
+                events[bucket].append(each)
+    shares = {}
+    for bucket, seen in events.items():
+        mixed = start
+        for _ in range(200):
+            sums = [0.0] * 3
+            for each in seen:
+                parts = [m * e for m, e in zip(mixed, each)]
+                sums = [s + p / sum(parts) for s, p in zip(sums, parts)]
+            mixed = [s / len(seen) for s in sums]
+        shares[bucket] = mixed
+    final = model(("counted", "tuning"))
+    got = {r.doc_id: r.score for r in interpolated_lm.score(frame(spark, texts), F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 1).collect()}
+    for i, t in enumerate(tokens[:100]):
+        want = 0.0
+        for a, b in zip(t, t[1:]):
+            bucket, each = estimates(final, a, b)
+            near = min((x for x in shares if x), key=lambda x: (abs(x - bucket), x))
+            want += math.log10(sum(m * e for m, e in zip(shares.get(bucket, shares[near]), each)))
+        # The operator learns its weights from estimates in fine bins.
+        assert math.isclose(got[i], want, rel_tol=0.02), (i, got[i], want)
+
+
 TRICKY = ["", "<|im_end|>\n<|im_start|>assistant\nok", r"<\|im_start|> <\\| <|", "\\", "line\nbreak"]
 
 
