@@ -8,6 +8,7 @@ import random
 import re
 import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +191,15 @@ def test_quality_ranking_separates_held_out_texts(spark):
     assert kept == {i for i, s in got.items() if s >= quality.THRESHOLD}
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    documents = spark.range(25_000).selectExpr("id AS doc_id", "repeat(if(id % 50 = 0, 'BUY!! ', 'word '), 1 + int(id % 997)) AS text")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 50 != 0) AS quality")
+    sizes = np.log1p([(1 + i % 997) * (6 if i % 50 == 0 else 5) for i in range(25_000)])
+    ranker = quality.fit(documents, labels)
+    assert ranker.mean[-2] == pytest.approx(sizes.mean(), rel=1e-9)
+    assert quality.score(documents, ranker).where(f"(score >= {quality.THRESHOLD}) != (doc_id % 50 != 0)").count() == 0
+
+
 def test_language_mixtures(spark):
     german, english = "der die und nicht ist eine schule", "the and that with this which house"
     draw = random.Random(8)

@@ -1,8 +1,10 @@
 """Text quality by pairwise ranking.
 
-Pairs of a preferred and a rejected labelled document teach a linear score:
-logistic loss on the difference of their features (Bradley-Terry).  The score
-at the quantile that separates the rejected share becomes the threshold.
+Every pair of a preferred and a rejected labelled document teaches a linear score,
+by the exponential loss of its difference.  The mean of that loss over all pairs is
+the product of a mean over the preferred and one over the rejected documents, so a
+learning step is one pass over the documents.  The score at the quantile that
+separates the rejected share becomes the threshold.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.components import kept
 from thermoflow.llm.textscan import (WordHasher, blank_separated, lower_ascii, no_overflow, owners,
                                      shingles, text_slices, word_spans)
 from thermoflow.session import ship_package
@@ -98,37 +101,15 @@ class PairwiseRanker:
     """Linear score learned from preference pairs; ``scores`` maps features to
     0..1 with ``THRESHOLD`` at the separating quantile."""
 
-    def __init__(self, good: np.ndarray, bad: np.ndarray, bad_share: float,
-                 pairs: int = 4, ridge: float = 1e-3, steps: int = 30):
-        both = np.concatenate([good, bad])
-        self.mean, self.scale = both.mean(axis=0), both.std(axis=0) + 1e-9
-        good, bad = self._standard(good), self._standard(bad)
-        draw = np.random.default_rng(7)
-        n = pairs * max(len(good), len(bad))
-        gap = good[draw.integers(len(good), size=n)] - bad[draw.integers(len(bad), size=n)]
-        weights = np.zeros(gap.shape[1])
-        for _ in range(steps):  # Newton steps on the mean logistic loss
-            lost = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-            slope = -gap.T @ lost / n + ridge * weights
-            bend = (gap * (lost * (1 - lost))[:, None]).T @ gap / n + ridge * np.eye(len(weights))
-            move = np.linalg.solve(bend, slope)
-            weights -= move
-            if np.abs(move).max() < 1e-6:
-                break
-        self.weights = weights
-        # Classes are sampled apart, so the quantile weighs each by its share.
-        raw = np.concatenate([good, bad]) @ weights
-        mass = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-        order = np.argsort(raw, kind="stable")
-        cut = int(np.searchsorted(np.cumsum(mass[order]), bad_share - 1e-12))
-        self.threshold = raw[order][cut:cut + 2].mean()
-        self.spread = max(1e-9, abs(np.median(good @ weights) - np.median(bad @ weights))) / 8
-
-    def _standard(self, rows: np.ndarray) -> np.ndarray:
+    def __init__(self, mean: np.ndarray, scale: np.ndarray):
+        self.mean, self.scale, self.weights = mean, scale, np.zeros(len(mean))
+        self.threshold, self.spread = 0.0, 1.0
+
+    def standard(self, rows: np.ndarray) -> np.ndarray:
         return np.clip((rows - self.mean) / self.scale, -8, 8)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        raw = (self._standard(rows) @ self.weights - self.threshold) / self.spread
+        raw = (self.standard(rows) @ self.weights - self.threshold) / self.spread
         return 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
@@ -139,27 +120,78 @@ class Undecided:
         return np.full(len(rows), THRESHOLD)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 20_000) -> PairwiseRanker | Undecided:
-    """Learn from at most ``per_class`` labelled documents of each class, taken
-    by a hash of their id.  ``labels`` has doc_id and quality (1 good, 0 bad);
-    rows with nulls are skipped.  Unless labelled documents of both classes are
+def _sums(rows: DataFrame, standard=lambda table: table, weights: np.ndarray | None = None) -> np.ndarray:
+    """For the bad and the good rows, the sum of (1, x) times its transpose, where x are
+    the standard features.  With ``weights`` a good row counts exp(-score), a bad one exp(score)."""
+    def add(batches):
+        totals = np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
+        for batch in batches:
+            quality = batch.column(0).to_numpy(zero_copy_only=False)
+            table = standard(batch.column(1).flatten().to_numpy().reshape(-1, N_FEATURES))
+            sign = np.where(quality == 1, -1, 1)
+            factor = np.ones(len(table)) if weights is None else np.exp(np.clip(sign * (table @ weights), -300, 300))
+            table = np.column_stack([np.ones(len(table)), table])
+            for i in (0, 1):
+                mine = quality == i
+                totals[i] += (table[mine] * factor[mine, None]).T @ table[mine]
+        yield pa.RecordBatch.from_arrays([_as_lists(totals.reshape(1, -1))], ["sums"])
+
+    parts = rows.mapInArrow(add, "sums array<double>").collect()  # one small row of each task
+    return np.sum([r.sums for r in parts], axis=0).reshape(2, N_FEATURES + 1, N_FEATURES + 1) if parts else np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
+
+
+def _between(rows: DataFrame, ranker: PairwiseRanker, below: int, total: int) -> float:
+    """The middle between the ``below`` least raw scores and the others.  Rough
+    quantiles bound the few scores among which the two at the border are looked up."""
+    def raw(batches):
+        for batch in batches:
+            table = batch.column(1).flatten().to_numpy().reshape(-1, N_FEATURES)
+            yield pa.RecordBatch.from_arrays([pa.array(ranker.standard(table) @ ranker.weights)], ["raw"])
+
+    found = rows.mapInArrow(raw, "raw double")
+    shares = [max(0.0, (below - 1) / total - 2e-4), min(1.0, (below + 1) / total + 2e-4)]
+    low, high = found.agg(F.percentile_approx("raw", shares, 10_000)).first()[0]
+    at = found.where(F.col("raw") < low).count()
+    border = []
+    for value, count in sorted(found.where(F.col("raw").between(low, high)).groupBy("raw").count().collect()):
+        border += [value for rank in (below - 1, below) if at <= rank < at + count]
+        at += count
+    return float(np.mean(border))
+
+
+def fit(documents: DataFrame, labels: DataFrame, ridge: float = 1e-3, steps: int = 30) -> PairwiseRanker | Undecided:
+    """Learn from all labelled documents.  ``labels`` has doc_id and quality (1 good,
+    0 bad); rows with nulls are skipped.  Unless labelled documents of both classes are
     found there are no pairs to learn from, and every text is accepted."""
     ship_package()
-    marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
-    totals = {r.quality: r["count"] for r in marked.groupBy("quality").count().collect()}
-    parts = []
-    for quality in (1, 0):
-        parts.append(marked.where(F.col("quality") == quality)
-                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class))
-    # Two numbers for each of at most 2 * per_class rows: texts need no shuffle to meet them.
-    chosen = F.broadcast(parts[0].unionByName(parts[1]))
-    rows = (documents.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
-            .mapInArrow(_scanner(_as_lists), "quality int, found array<double>").toPandas())
-    table = np.stack(rows["found"].to_numpy()) if len(rows) else np.zeros((0, N_FEATURES))
-    good, bad = table[rows["quality"] == 1], table[rows["quality"] == 0]
-    if not len(good) or not len(bad):
+    marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").selectExpr("doc_id", "CAST(quality AS INT) AS quality").distinct()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    # Features meet the labels, so that no text is shuffled.
+    rows = kept(documents.select("doc_id", "text").mapInArrow(_scanner(_as_lists), f"doc_id {id_type}, found array<double>")
+                .join(marked, "doc_id").select("quality", "found"))
+    plain = _sums(rows)
+    bad, good = plain[:, 0, 0]
+    if not bad or not good:
         return Undecided()
-    return PairwiseRanker(good, bad, totals[0] / (totals[0] + totals[1]))
+    both = plain.sum(axis=0) / (bad + good)
+    mean = both[0, 1:]
+    ranker = PairwiseRanker(mean, np.sqrt(np.maximum(np.diag(both)[1:] - mean ** 2, 0)) + 1e-9)
+    for _ in range(steps):  # Newton steps on the mean loss of all pairs
+        sums = _sums(rows, ranker.standard, ranker.weights)
+        loss = sums[0, 0, 0] / bad * sums[1, 0, 0] / good
+        sums /= sums[:, :1, :1]
+        centres = sums[:, 0, 1:]
+        gap = centres[0] - centres[1]
+        bend = sum(sums[i, 1:, 1:] - np.outer(centres[i], centres[i]) for i in (0, 1)) + np.outer(gap, gap)
+        move = np.linalg.solve(loss * bend + ridge * np.eye(N_FEATURES), loss * gap + ridge * ranker.weights)
+        ranker.weights = ranker.weights - move
+        if np.abs(move).max() < 1e-4:
+            break
+    ranker.threshold = _between(rows, ranker, int(bad), int(bad + good))
+    centres = _sums(rows, ranker.standard)
+    centres = centres[:, 0, 1:] / centres[:, :1, 0]
+    ranker.spread = max(1e-9, abs((centres[1] - centres[0]) @ ranker.weights)) / 8
+    return ranker
 
 
 def score(documents: DataFrame, ranker: PairwiseRanker | Undecided) -> DataFrame:
