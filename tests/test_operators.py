@@ -4,6 +4,7 @@ import math
 
 from tests.conftest import readings_frame
 from thermoflow.operators import alerts, rolling, routing, watermarks, windows
+from thermoflow.operators.sequence import with_ranges
 
 ONE_SENSOR = [(1, "s", 1, 20.0), (2, "s", 2, 30.0), (3, "s", 3, 40.5), (4, "s", 4, 32.0), (5, "s", 5, 31.5)]
 
@@ -162,3 +163,11 @@ def test_long_rises_are_held_in_bounded_pieces(spark, monkeypatch):
             armed = clock + 10
             want.append(("up", armed))
     assert found == [("down", at) for at in range(10, 80, 12)] + want
+
+
+def test_ranges_follow_the_number_of_rows(spark):
+    """Arrival numbers may lie far apart; a range still holds about so many rows."""
+    rows = spark.range(1000).selectExpr("IF(id < 900, 'busy', concat('rare', id)) AS id", "id * 1000000007 AS seq")
+    for keys, ranges in (([], 11), (["id"], 10 + 100)):  # the last row begins a range
+        split = with_ranges(rows, keys, "seq", 100)
+        assert split.count() == 1000 and split.select(*keys, "_split").distinct().count() == ranges

@@ -79,13 +79,13 @@ def rising_alerts(readings: DataFrame, clock: str = "arrived_at",
     prev = with_previous(base, key, order, rows_per_split)
     p = F.coalesce(F.col("previous"), F.lit(float(initial)))
     flagged = prev.select(
-        order, "_pos", key, "_clock",
+        "_pos", key, "_clock",
         gt(F.col("temperature"), p).alias("_rise"),
         le(F.col("temperature"), p).alias("_brk"),
     ).where("_rise OR _brk")
     # Segment number: the count of falls strictly before the row, so a fall
     # closes its own segment.
-    seg = ordered_scan(flagged, [key], [order, "_pos"], flags=["_brk"], rows_per_split=rows_per_split)
+    seg = ordered_scan(flagged, [key], ["_pos"], flags=["_brk"], numbered=True, rows_per_split=rows_per_split)
     seg = seg.withColumn("_seg", F.col("_cum__brk") - F.col("_brk").cast("long"))
     pieces = seg.groupBy(key, "_seg", F.expr(f"_pos div {RISES_PER_PIECE}").alias("_piece")).agg(
         F.array_sort(F.collect_list(F.when(F.col("_rise"), F.col("_clock")))).alias("_rises"),

@@ -46,8 +46,8 @@ def reporting_sessions(readings: DataFrame, gap: int = SESSION_GAP_SECONDS, key:
     timed = (ordered_scan(seconds, [key], [time], lag_of=time, rows_per_split=rows_per_split)
              .withColumn("_silence", F.col(time) - F.col("_prev"))
              .withColumn("_starts", F.col("_prev").isNull() | (F.col("_silence") > gap))
-             .drop("_n", "_prev"))
-    scan = ordered_scan(timed, [key], [time], flags=["_starts"], rows_per_split=rows_per_split)
+             .withColumnRenamed("_n", "_place").drop("_prev"))
+    scan = ordered_scan(timed, [key], ["_place"], flags=["_starts"], numbered=True, rows_per_split=rows_per_split)
     return (scan.groupBy(key, "_cum__starts")
             .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"),
                  F.sum("_readings").alias("readings"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from thermoflow.operators.sequence import DEFAULT_ROWS_PER_SPLIT
+from thermoflow.operators.sequence import DEFAULT_ROWS_PER_SPLIT, with_ranges
 from thermoflow.session import ship_package
 
 
@@ -66,8 +66,8 @@ def smoothed_temperature(readings: DataFrame, alpha: float = 0.1, key: str = "id
         raise ValueError("alpha must be above 0 and at most 1")
     part = [key, "_split"]
     in_order = Window.partitionBy(*part).orderBy(order)
-    finite = (readings.where("NOT isnan(temperature) AND abs(temperature) < double('Infinity')").select(key, order, "temperature")
-              .withColumn("_split", F.floor(F.col(order) / rows_per_split)).withColumn("_place", F.row_number().over(in_order)))
+    finite = readings.where("NOT isnan(temperature) AND abs(temperature) < double('Infinity')").select(key, order, "temperature")
+    finite = with_ranges(finite, [key], order, rows_per_split).withColumn("_place", F.row_number().over(in_order))
     ranges = finite.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"), F.min_by("temperature", "_place").alias("_first"))
     last = F.col("_rows") - F.col("_place")
     ranges = (finite.join(ranges, part).groupBy(*part, "_rows", "_first")

@@ -3,10 +3,11 @@
 Rolling aggregates, jump alerts and watermarks all walk a key's rows in
 arrival order.  A plain ``Window.partitionBy(key).orderBy(seq)`` puts every
 row of a key in one task, and a key may hold a third of the data.  Instead,
-the order column is cut into fixed ranges of ``rows_per_split`` values.  Each
-(key, range) is scanned as its own window partition, a small summary of each
-carries counts, last values and maxima across range borders, and one join on
-(key, range) stitches the two together.  The plan is the same at every size.
+the order column of a key with more than ``rows_per_split`` rows is cut into
+ranges of about that many.  Each (key, range) is scanned as its own window
+partition, a small summary of each carries counts, last values and maxima across
+range borders, and one join on (key, range) stitches the two together.  The plan
+is the same at every size.
 """
 
 from __future__ import annotations
@@ -16,18 +17,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values of the order column in one range, and so at most about as many rows
-# (copies aside) in one window partition.
-DEFAULT_ROWS_PER_SPLIT = 1_000_000
+# Rows in one range of a busy key, where its rows are spread evenly.
+DEFAULT_ROWS_PER_SPLIT = 100_000
 
 SPLIT = "_split"
 
 
+def with_ranges(df: DataFrame, keys: Sequence[str], order: str,
+                rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Add ``_split``, the number of the row's range in its key's order.
+
+    Ranges follow from the number of rows, not from the values of ``order``, which
+    may lie far apart: keys of up to ``rows_per_split`` rows have one range, others
+    ranges of equal width.  Rows tied on ``order`` share a range."""
+    at = F.col(order).cast("double")
+    busy = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_low"), F.max(at).alias("_high"))
+            .where(F.col("_rows") > rows_per_split)
+            .select(*keys, "_low", F.greatest((F.col("_high") - F.col("_low")) * rows_per_split / F.col("_rows"), F.lit(1.0)).alias("_width")))
+    # At most one busy key for every ``rows_per_split`` rows.
+    placed = df.join(F.broadcast(busy), list(keys) if keys else F.lit(True), "left")
+    number = F.coalesce(F.floor((at - F.col("_low")) / F.col("_width")), F.lit(0)).cast("long")
+    return placed.withColumn(SPLIT, number).drop("_low", "_width")
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                  lag_of: str | None = None, max_of: str | None = None,
                  first_of: Sequence[str] = (), flags: Sequence[str] = (),
                  sums: Sequence[str] = (),
-                 exclusive_max: bool = False, copy_numbers: bool = False,
+                 exclusive_max: bool = False, copy_numbers: bool = False, numbered: bool = False,
                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Walk each key's rows in ``order_cols`` order and add:
 
@@ -43,9 +60,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     * ``_cum_<flag>``: running count of true ``flag`` values, this row included;
     * ``_sum_<c>``: running sum of numeric column ``c``, this row included.
 
-    ``order_cols[0]`` must be numeric; later columns only break ties.
+    ``order_cols[0]`` must be numeric; later columns only break ties.  With
+    ``numbered`` it is a position such as ``_n`` of an earlier scan, from which the
+    ranges follow without counting rows.
     """
-    split_df = df.withColumn(SPLIT, F.floor(F.col(order_cols[0]) / F.lit(rows_per_split)).cast("long"))
+    split_df = (df.withColumn(SPLIT, F.expr(f"`{order_cols[0]}` div {int(rows_per_split)}")) if numbered
+                else with_ranges(df, keys, order_cols[0], rows_per_split))
     part = list(keys) + [SPLIT]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
