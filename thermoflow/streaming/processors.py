@@ -13,12 +13,13 @@ import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 
-def _sorted_rows(rows, order: str) -> pd.DataFrame:
-    chunks = [c for c in rows if len(c)]
+def _in_order(rows, order: str) -> np.ndarray:
+    """The temperatures of a key's rows by arrival number; ids are not held."""
+    chunks = [(c[order].to_numpy(), c["temperature"].to_numpy(float)) for c in rows if len(c)]
     if not chunks:
-        return pd.DataFrame()
-    batch = pd.concat(chunks, ignore_index=True)
-    return batch.sort_values(order, kind="stable", ignore_index=True)
+        return np.zeros(0)
+    at, values = (np.concatenate(x) for x in zip(*chunks))
+    return values if (at[1:] >= at[:-1]).all() else values[np.argsort(at, kind="stable")]
 
 
 class RisingProcessor(StatefulProcessor):
@@ -40,26 +41,28 @@ class RisingProcessor(StatefulProcessor):
         self.state = handle.getValueState("rising", "previous double, previous_nan boolean, armed long")
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = _sorted_rows(rows, self.order)
-        if batch.empty:
-            return
-        now = timerValues.getCurrentProcessingTimeInMs()
+        values = _in_order(rows, self.order)
+        if not len(values):
+            return iter([])
         saved = self.state.get()
         if saved is not None:
-            value, was_nan, armed = saved
+            value, was_nan, before = saved
             prev = float("nan") if was_nan else value
         else:
-            prev, armed = self.initial, None
-        for v in batch["temperature"].tolist():
-            if not (np.isnan(v) or np.isnan(prev)):
-                if v > prev and armed is None:
-                    armed = now + self.delay_ms
-                    self.handle.registerTimer(armed)
-                elif v <= prev and armed is not None:
-                    self.handle.deleteTimer(armed)
-                    armed = None
-            prev = v
-        self._save(prev, armed)
+            prev, before = self.initial, None
+        # All rows of a batch have one clock, so only what follows the last fall counts.
+        earlier = np.concatenate([[prev], values[:-1]])
+        falls = np.flatnonzero(values <= earlier)
+        armed = None if len(falls) else before
+        since = falls[-1] + 1 if len(falls) else 0
+        if armed is None and (values[since:] > earlier[since:]).any():
+            armed = timerValues.getCurrentProcessingTimeInMs() + self.delay_ms
+        if armed != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            if armed is not None:
+                self.handle.registerTimer(armed)
+        self._save(float(values[-1]), armed)
         return iter([])
 
     def _save(self, prev: float, armed) -> None:
