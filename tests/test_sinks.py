@@ -222,3 +222,13 @@ def test_jobs_print_their_labelled_outputs(spark, small_tables, tmp_path):
     shown.clear()
     streams.sensor_alert_job(spark, small_tables, show=show)
     assert set(shown) == {"data"} and len(shown["data"]) == readings.count()
+
+
+def test_rows_are_printed_by_batch(capsys):
+    import pyarrow as pa
+
+    from thermoflow.sinks.console import _printer
+
+    batch = pa.RecordBatch.from_pydict({"id": ["a", None], "temperature": [20.0, 1e-5]})
+    assert sum(b.num_rows for b in _printer("data")([batch])) == 0
+    assert capsys.readouterr().out == "data> (a,20.0)\ndata> (,1e-05)\n"

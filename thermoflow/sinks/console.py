@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from thermoflow.session import ship_package
+
 
 def _printer(label: str | None):
-    def print_partition(rows):
-        for row in rows:
-            text = "(" + ",".join("" if v is None else str(v) for v in row) + ")"
-            print(f"{label}> {text}" if label else text, flush=True)
-    return print_partition
+    start = f"{label}> (" if label else "("
+
+    def print_batches(batches):
+        for batch in batches:
+            columns = [["" if v is None else str(v) for v in column.to_pylist()] for column in batch.columns]
+            if batch.num_rows:
+                print("\n".join([f"{start}{','.join(row)})" for row in zip(*columns)]), flush=True)
+            yield batch.slice(0, 0)
+    return print_batches
 
 
 def print_rows(df: DataFrame, label: str | None = None) -> None:
     """Print every row as ``label> (v1,v2,...)`` from the executors, never
     collecting the rows on the driver."""
-    df.foreachPartition(_printer(label))
+    ship_package()
+    df.mapInArrow(_printer(label), df.schema).write.format("noop").mode("overwrite").save()
 
 
 def print_stream(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
