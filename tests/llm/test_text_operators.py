@@ -249,14 +249,29 @@ def test_texts_of_a_language_full_of_symbols_stay(spark):
     assert sum(r.kept for r in perplexity_rules.judge(frame(spark, code)).collect()) >= 98
 
 
+def test_perplexity_tells_every_letter_apart(spark):
+    # Made up: in the strange text, every other letter is one 26 places before it in the alphabet's code.
+    good = [t.translate({ord(c): chr(0x430 + i) for i, c in enumerate("abcdefghij")}) for t in sentences(18, 200, 80)]
+    strange = "".join(chr(ord(c) - 26) if c != " " and i % 2 else c for i, c in enumerate(good[0]))
+    got = {r.doc_id: r.perplexity for r in perplexity_rules.judge(frame(spark, [*good, strange])).collect()}
+    assert got[200] > 1.1 * max(got[i] for i in range(200))
+
+
+def test_models_in_many_groups_give_equal_verdicts(spark, monkeypatch):
+    texts = [*sentences(19, 40), *sentences(19, 3), "few words", None]
+    together = sorted(map(str, perplexity_rules.judge(frame(spark, texts)).collect()))
+    monkeypatch.setattr(perplexity_rules, "GRAMS_AT_ONCE", 1000)
+    assert sorted(map(str, perplexity_rules.judge(frame(spark, texts)).collect())) == together and len(together) == 45
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     import numpy as np
 
     draw = np.random.default_rng(12)
-    keys, counts = np.unique(draw.integers(0, 1 << 20, 4000) & 0b00111_00111_00111_00111, return_counts=True)
+    keys, counts = np.unique(draw.integers(0, 1 << 32, 4000) & 0x07070707, return_counts=True)
     model = perplexity_rules.kneser_ney(keys, counts)
-    for context in (0, int(keys[0]) >> 5, 0b11111_11111_11111):
-        total = np.exp(perplexity_rules.log_probabilities(model, (context << 5) + np.arange(32))).sum()
+    for context in (0, int(keys[0]) >> 8, 0xFFFFFF):
+        total = np.exp(perplexity_rules.log_probabilities(model, (context << 8) + np.arange(256))).sum()
         assert abs(total - 1) < 1e-9
 
 
