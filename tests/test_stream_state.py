@@ -6,6 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import feed_frame
+from thermoflow import schemas
 from thermoflow.streaming import jobs, tables
 
 TOTALS = "id string, total long"
@@ -53,3 +55,20 @@ def test_a_batch_leaves_as_many_state_files_as_the_one_before(spark, scratch, wr
         write(readings.withColumn("seq", F.col("seq") + 6 * batch_id), batch_id)
         found.append(sum(1 for d, _, _ in os.walk(scratch) if os.path.basename(d).startswith(("changes-", "merged-"))))
     assert max(found) <= 12
+
+
+def test_a_batch_in_order_is_read_once_and_checked_before_it_is_written(spark, scratch):
+    read, written = spark.sparkContext.accumulator(0), []
+
+    def batch(start, lines):
+        feed = feed_frame(spark, lines, start)
+        return spark.createDataFrame(feed.rdd.map(lambda row: (read.add(1), row)[1]), feed.schema)
+
+    write = jobs.parsed_batches(lambda readings, _: written.append((readings.count(), readings.distinct().count())), ("seq",), scratch)
+    write(batch(5, ["a, 1, 2.5", "a, 2", "a, 3, 4.5", None]), 0)
+    assert read.value == 4 and written == [(2, 2)]
+    write(spark.createDataFrame([], schemas.SENSOR_FEED), 1)
+    # The invalid message is older than the last one of the first batch, which was invalid too.
+    with pytest.raises(ValueError, match="starts at seq 7, but earlier batches reached 8"):
+        write(batch(7, ["a, 4", "a, 5, 1.5"]), 2)
+    assert written == [(2, 2), (0, 0)]
