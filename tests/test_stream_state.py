@@ -72,3 +72,21 @@ def test_a_batch_in_order_is_read_once_and_checked_before_it_is_written(spark, s
     with pytest.raises(ValueError, match="starts at seq 7, but earlier batches reached 8"):
         write(batch(7, ["a, 4", "a, 5, 1.5"]), 2)
     assert written == [(2, 2), (0, 0)]
+
+
+def test_late_rows_are_joined_with_their_windows_only_once(spark, scratch, monkeypatch):
+    plans, replace = [], tables.replace_version
+
+    def noted(rows, *where):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        replace(rows, *where)
+
+    monkeypatch.setattr(tables, "replace_version", noted)
+    write = jobs.parsed_batches(jobs.window_firing_batches(scratch), ("seq",), scratch)
+    # The first window gets a late NaN, a late copy and a late row in the next batch; the second has late rows only.
+    write(feed_frame(spark, ["a, 1, 5", "b, 20, 1", "a, 2, NaN", "c, 3, 7", "c, 3, 6"]), 0)
+    write(feed_frame(spark, ["a, 4, 2", "b, 50, 3", "a, 5, 1"], 6), 1)
+    fired = jobs.window_firing_result(spark, scratch).where("window_start = 0").select("id", "firing", "seq").collect()
+    assert sorted(map(tuple, fired)) == [("a", 1, 1), ("a", 2, 1), ("a", 3, 6), ("c", 1, 4), ("c", 2, 5)]
+    assert [r.seq for r in jobs.too_late_result(spark, scratch).collect()] == [8]
+    assert all("Join" not in plan.partition("InMemoryRelation")[0] for plan in plans)
