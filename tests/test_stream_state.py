@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import feed_frame
 from thermoflow import schemas
+from thermoflow.operators.reports import sensor_alert_summary
 from thermoflow.streaming import jobs, tables
 
 TOTALS = "id string, total long"
@@ -90,3 +91,23 @@ def test_late_rows_are_joined_with_their_windows_only_once(spark, scratch, monke
     assert sorted(map(tuple, fired)) == [("a", 1, 1), ("a", 2, 1), ("a", 3, 6), ("c", 1, 4), ("c", 2, 5)]
     assert [r.seq for r in jobs.too_late_result(spark, scratch).collect()] == [8]
     assert all("Join" not in plan.partition("InMemoryRelation")[0] for plan in plans)
+
+
+def test_sensor_totals_read_a_batch_no_more_than_its_summary_and_the_state(spark, scratch, monkeypatch):
+    extra, keep = [], tables.KeyedTable.write
+    scans = lambda rows: rows._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation")
+    totals = jobs.sensor_total_batches(scratch)
+
+    def write(batch, batch_id):
+        monkeypatch.setattr(tables.KeyedTable, "write", lambda table, changes, at: (
+            extra.append(scans(changes) - scans(sensor_alert_summary(batch))), keep(table, changes, at)))
+        totals(batch, batch_id)
+
+    feed = jobs.parsed_batches(write, ("seq",), scratch)
+    feed(feed_frame(spark, ["a, 1, 5", "a, 2, 40", "b, 3, NaN", "c, 4, 20"]), 0)
+    # A jump from the last batch counts, one from or to NaN doesn't, Infinity does.
+    feed(feed_frame(spark, ["a, 5, 20", "b, 6, 50", "a, 7, 21", "c, 8, Infinity", "d, 9, NaN"], 5), 1)
+    got = tables.KeyedTable(scratch, jobs.SENSOR_TOTALS).latest(spark).select("id", "readings", "jumps", "min_temperature", "max_temperature")
+    assert sorted(map(tuple, got.collect())) == [("a", 4, 2, 5.0, 40.0), ("b", 2, 0, 50.0, 50.0),
+                                                 ("c", 2, 1, 20.0, float("inf")), ("d", 1, 0, None, None)]
+    assert extra == [0, 1]

stream_sensor_alert_summary: take a sensor's first and last reading from its summary

Symptom: The streaming totals go over every batch an extra time only to find each sensor's first and last temperature, and then join them to the totals.
Evidence: Over 4,040,365 messages the plan had 6 scans of the cached batch, 10 exchanges and 2 sort-merge joins, and shuffled 111 MB.
Fix: The summary can now give the first and last temperature along with its counts, from the rows it already has in order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 873 -> 788 s, shuffle 1.06 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 6.66 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 404 -> 403 MB; at 6 GB of input CPU 4336 -> 3897 s, shuffle 7.58 -> 5.82 GB, spill 1.75 -> 0.90 GB, read 61.62 -> 38.74 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 438 -> 437 MB; with hot keys, at 1 GB of input CPU 1152 -> 732 s, shuffle 1.06 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 6.66 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 404 -> 403 MB.

@@ -19,12 +19,15 @@ def _count_if(cond) -> F.Column:
 def sensor_alert_summary(readings: DataFrame, high: float = HIGH_THRESHOLD,
                          freezing: float = FREEZING_THRESHOLD, jump: float = JUMP_THRESHOLD,
                          key: str = "id", order: str = "seq",
-                         rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                         rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, ends: bool = False) -> DataFrame:
     """Per sensor: readings, high readings, freezing readings, jump alerts,
-    and the least and greatest non-NaN temperature."""
+    and the least and greatest non-NaN temperature.  With ``ends`` also ``first``
+    and ``last``, its temperatures at either end of the input, with which the
+    totals of successive inputs can be added up."""
     prev = with_previous(readings.select(order, key, "temperature"), key, order, rows_per_split)
     t = F.col("temperature")
     number = F.when(~F.isnan(t), t)
+    borders = [F.min_by(t, "_pos").alias("first"), F.max_by(t, "_pos").alias("last")] if ends else []
     return prev.groupBy(key).agg(
         F.count(F.lit(1)).alias("readings"),
         _count_if(gt(t, high)).alias("high"),
@@ -32,6 +35,7 @@ def sensor_alert_summary(readings: DataFrame, high: float = HIGH_THRESHOLD,
         _count_if(F.col("previous").isNotNull() & gt_abs_diff(t, F.col("previous"), jump)).alias("jumps"),
         F.min(number).alias("min_temperature"),
         F.max(number).alias("max_temperature"),
+        *borders,
     )
 
 

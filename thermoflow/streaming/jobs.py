@@ -507,9 +507,7 @@ def sensor_total_batches(root: str, threshold: float = 10.0):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before = state.before(batch.sparkSession, batch_id, batch)
-        ends = batch.groupBy("id").agg(F.min_by("temperature", "seq").alias("first"),
-                                       F.max_by("temperature", "seq").alias("last"))
-        new, old = sensor_alert_summary(batch, jump=threshold).join(ends, "id").alias("new"), before.alias("old")
+        new, old = sensor_alert_summary(batch, jump=threshold, ends=True).alias("new"), before.alias("old")
         border = F.coalesce(gt_abs_diff(F.col("new.first"), F.col("old.last"), threshold), F.lit(False)).cast("long")
 
         def total(name: str) -> F.Column:
