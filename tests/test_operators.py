@@ -1,10 +1,11 @@
 """Threshold, tie and lateness boundaries of the reading operators."""
 
 import math
+import re
 
 from tests.conftest import readings_frame
 from thermoflow.operators import alerts, rolling, routing, watermarks, windows
-from thermoflow.operators.sequence import with_ranges
+from thermoflow.operators.sequence import ordered_scan, with_ranges
 
 ONE_SENSOR = [(1, "s", 1, 20.0), (2, "s", 2, 30.0), (3, "s", 3, 40.5), (4, "s", 4, 32.0), (5, "s", 5, 31.5)]
 
@@ -171,3 +172,19 @@ def test_ranges_follow_the_number_of_rows(spark):
     for keys, ranges in (([], 11), (["id"], 10 + 100)):  # the last row begins a range
         split = with_ranges(rows, keys, "seq", 100)
         assert split.count() == 1000 and split.select(*keys, "_split").distinct().count() == ranges
+
+
+def test_only_keys_with_several_ranges_are_summed_up(spark):
+    rows = spark.createDataFrame([("busy", i, float(i % 7)) for i in range(40)] + [(f"rare{i % 30}", i, float(i)) for i in range(60)]
+                                 + [(None, 1, 1.0), (None, 2, 2.0), ("busy", None, 9.0)], "id string, seq long, temperature double")
+    scan = ordered_scan(rows, ["id"], ["seq"], lag_of="temperature", max_of="temperature", first_of=["temperature"],
+                        sums=["temperature"], rows_per_split=10)
+    got = {(r.id, r.seq): (r._n, r._prev, r._max, r._first_temperature, r._sum_temperature) for r in scan.collect()}
+    want, seen = {}, {}
+    for key, seq, t in sorted(((r.id, r.seq, r.temperature) for r in rows.collect() if r.id), key=lambda r: (r[1] is not None, r[1])):
+        before = seen.setdefault(key, [])
+        want[key, seq] = (len(before) + 1, before[-1] if before else None, max([*before, t]), (before or [t])[0], sum(before) + t)
+        before.append(t)
+    assert got == want  # rows without a key are left out and one without a number comes first
+    plan = scan._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join (\w+)", plan)[1] == "LeftOuter"  # rows of the other keys need no summary to be kept

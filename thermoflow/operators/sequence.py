@@ -6,8 +6,9 @@ row of a key in one task, and a key may hold a third of the data.  Instead,
 the order column of a key with more than ``rows_per_split`` rows is cut into
 ranges of about that many.  Each (key, range) is scanned as its own window
 partition, a small summary of each carries counts, last values and maxima across
-range borders, and one join on (key, range) stitches the two together.  The plan
-is the same at every size.
+range borders, and one join on (key, range) stitches the two together.  Keys that
+fit in one range carry nothing and have no summary.  The plan is the same at every
+size.
 """
 
 from __future__ import annotations
@@ -28,16 +29,16 @@ def with_ranges(df: DataFrame, keys: Sequence[str], order: str,
     """Add ``_split``, the number of the row's range in its key's order.
 
     Ranges follow from the number of rows, not from the values of ``order``, which
-    may lie far apart: keys of up to ``rows_per_split`` rows have one range, others
-    ranges of equal width.  Rows tied on ``order`` share a range."""
+    may lie far apart: keys of up to ``rows_per_split`` rows have one range, number -1,
+    others ranges of equal width from 0 on.  Rows tied on ``order`` share a range."""
     at = F.col(order).cast("double")
     busy = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_low"), F.max(at).alias("_high"))
             .where(F.col("_rows") > rows_per_split)
             .select(*keys, "_low", F.greatest((F.col("_high") - F.col("_low")) * rows_per_split / F.col("_rows"), F.lit(1.0)).alias("_width")))
     # At most one busy key for every ``rows_per_split`` rows.
     placed = df.join(F.broadcast(busy), list(keys) if keys else F.lit(True), "left")
-    number = F.coalesce(F.floor((at - F.col("_low")) / F.col("_width")), F.lit(0)).cast("long")
-    return placed.withColumn(SPLIT, number).drop("_low", "_width")
+    number = F.coalesce(F.floor((at - F.col("_low")) / F.col("_width")), F.lit(0))
+    return placed.withColumn(SPLIT, F.when(F.col("_width").isNotNull(), number).otherwise(-1).cast("long")).drop("_low", "_width")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
@@ -67,6 +68,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     split_df = (df.withColumn(SPLIT, F.expr(f"`{order_cols[0]}` div {int(rows_per_split)}")) if numbered
                 else with_ranges(df, keys, order_cols[0], rows_per_split))
     part = list(keys) + [SPLIT]
+    for c in part:
+        split_df = split_df.where(F.col(c).isNotNull())
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(*part).orderBy(order_cols[0]).rangeBetween(
@@ -87,6 +90,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         local = local.withColumn("_lmax", F.max(max_of).over(before if exclusive_max else upto))
         agg.append(F.max(max_of).alias("_smax"))
     if first_of:
+        for c in first_of:
+            local = local.withColumn(f"_lfirst_{c}", F.first(c).over(upto))
         agg.append(F.min_by(F.struct(*[F.col(c) for c in first_of]), order_key).alias("_sfirst"))
     for flag in flags:
         local = local.withColumn(f"_lcum_{flag}", F.sum(F.col(flag).cast("long")).over(upto))
@@ -95,11 +100,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         local = local.withColumn(f"_lsum_{c}", F.sum(c).over(upto))
         agg.append(F.sum(c).alias(f"_ss_{c}"))
 
-    summary = local.groupBy(*part).agg(*agg)
+    # Only a key with several ranges has something to carry from one to the next.
+    summary = (local if numbered else local.where(F.col(SPLIT) >= 0)).groupBy(*part).agg(*agg)
     sw = Window.partitionBy(*keys).orderBy(SPLIT) if keys else Window.orderBy(SPLIT)
     prior = sw.rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.col(c) for c in part]
-    carried.append(F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_before"))
+    carried.append(F.sum("_cnt").over(prior).alias("_before"))
     if lag_of is not None:
         carried.append(F.lag("_last").over(sw).alias("_plast"))
     if max_of is not None:
@@ -108,12 +114,12 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         whole = sw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried.append(F.first("_sfirst").over(whole).alias("_kfirst"))
     for flag in flags:
-        carried.append(F.coalesce(F.sum(f"_s_{flag}").over(prior), F.lit(0)).alias(f"_p_{flag}"))
+        carried.append(F.sum(f"_s_{flag}").over(prior).alias(f"_p_{flag}"))
     for c in sums:
-        carried.append(F.coalesce(F.sum(f"_ss_{c}").over(prior), F.lit(0)).alias(f"_ps_{c}"))
+        carried.append(F.sum(f"_ss_{c}").over(prior).alias(f"_ps_{c}"))
     summary = summary.select(*carried)
 
-    out = local.join(summary, part, "inner").withColumn("_n", F.col("_before") + F.col("_ln"))
+    out = local.join(summary, part, "left").withColumn("_n", F.coalesce("_before", F.lit(0)) + F.col("_ln"))
     drop = ["_before", "_ln", SPLIT]
     if lag_of is not None:
         out = out.withColumn("_prev", F.when(F.col("_ln") == 1, F.col("_plast"))
@@ -124,12 +130,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         drop += ["_lmax", "_pmax"]
     if first_of:
         for c in first_of:
-            out = out.withColumn(f"_first_{c}", F.col("_kfirst")[c])
+            out = out.withColumn(f"_first_{c}", F.when(F.col("_kfirst").isNull(), F.col(f"_lfirst_{c}")).otherwise(F.col("_kfirst")[c]))
+            drop.append(f"_lfirst_{c}")
         drop.append("_kfirst")
     for flag in flags:
-        out = out.withColumn(f"_cum_{flag}", F.col(f"_lcum_{flag}") + F.col(f"_p_{flag}"))
+        out = out.withColumn(f"_cum_{flag}", F.col(f"_lcum_{flag}") + F.coalesce(f"_p_{flag}", F.lit(0)))
         drop += [f"_lcum_{flag}", f"_p_{flag}"]
     for c in sums:
-        out = out.withColumn(f"_sum_{c}", F.col(f"_lsum_{c}") + F.col(f"_ps_{c}"))
+        out = out.withColumn(f"_sum_{c}", F.col(f"_lsum_{c}") + F.coalesce(f"_ps_{c}", F.lit(0)))
         drop += [f"_lsum_{c}", f"_ps_{c}"]
     return out.drop(*drop)
